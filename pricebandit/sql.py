@@ -83,14 +83,278 @@ SELECT adunit, list_sort(list(DISTINCT upr)) AS prices, CAST(count(DISTINCT upr)
 FROM ({USABLE}) GROUP BY adunit
 """
 
+PLACEMENT = """
+  CASE WHEN n = 5 THEN parts[-2]
+       WHEN n BETWEEN 2 AND 4 THEN
+         CASE WHEN substr(parts[-2], 1, 2) IN ('AT', 'BT', 'AA') THEN parts[-2] ELSE 'not_available' END
+  END AS page_type,
+  CASE WHEN n = 5 THEN parts[-1]
+       WHEN n BETWEEN 2 AND 4 THEN
+         CASE WHEN lower(parts[-1]) IN ('left', 'feed', 'right', 'bottom', 'gallery', 'top', 'partnership',
+                                        'right1', 'header', 'belly', 'map', 'mid', 'bot', 'img')
+              THEN parts[-1] ELSE 'not_available' END
+  END AS ad_position
+"""
+
+PARSE_ADUNIT = f"""
+SELECT adunit, CAST(n AS INT) AS pieces, {PLACEMENT}
+FROM (SELECT adunit, string_split(adunit, '/') AS parts, len(string_split(adunit, '/')) - 1 AS n
+      FROM (SELECT DISTINCT adunit FROM feedback_log WHERE adunit IS NOT NULL))
+"""
+
+TRAINING_ROWS = f"""
+  SELECT * FROM (
+    SELECT r.*, {PLACEMENT}
+    FROM (SELECT *, string_split(adunit, '/') AS parts, len(string_split(adunit, '/')) - 1 AS n
+          FROM ({CONTEXT_ROWS})) r)
+  WHERE page_type IS NOT NULL AND ad_position IS NOT NULL
+"""
+
+PROPENSITY_ROWS = """
+  SELECT *, CAST(count(*) OVER (PARTITION BY adunit, hour, day_num, is_holiday, is_weekend, upr) AS DOUBLE)
+            / count(*) OVER (PARTITION BY adunit, hour, day_num, is_holiday, is_weekend) AS p
+  FROM ({0})
+"""
+
+CALENDAR_FLAGS = """
+SELECT l.*, CAST(isodow(date) - 1 AS INT) AS day_num,
+       CASE WHEN date IS NULL THEN NULL WHEN isodow(date) - 1 > 5 THEN 'yes' ELSE 'no' END AS is_weekend,
+       CASE WHEN date IN (SELECT date FROM public_holidays) THEN 'yes' ELSE 'no' END AS is_holiday
+FROM feedback_log l
+"""
+
+ACTION_PROBABILITY = f"""
+SELECT log_id, adunit, hour, day_num AS day, is_holiday, is_weekend, upr, cost_e4 / 10000.0 AS cost, p AS action_probability
+FROM ({PROPENSITY_ROWS.format(CONTEXT_ROWS)})
+"""
+
+IPS_COST_CELLS = f"""
+SELECT day_num AS day, hour, is_holiday, is_weekend, page_type, ad_position, upr, count(*) AS n,
+       sum(1 / p) AS weight, sum((cost_e4 / 10000.0) / p) / sum(1 / p) AS est_cost
+FROM ({PROPENSITY_ROWS.format(TRAINING_ROWS)}) r
+GROUP BY ALL
+"""
+
+TABLE_POLICY_CHOICES = f"""
+WITH cells AS ({IPS_COST_CELLS}),
+best AS (
+  SELECT day, hour, is_holiday, is_weekend, page_type, ad_position, upr, est_cost, weight FROM cells
+  QUALIFY row_number() OVER (PARTITION BY day, hour, is_holiday, is_weekend, page_type, ad_position
+                             ORDER BY est_cost, upr) = 1
+),
+per_price AS (
+  SELECT upr, sum(est_cost * weight) / sum(weight) AS est_cost, sum(weight) AS weight FROM cells GROUP BY upr
+),
+fallback AS (
+  SELECT CAST(NULL AS INT) AS day, CAST(NULL AS INT) AS hour, CAST(NULL AS VARCHAR) AS is_holiday,
+         CAST(NULL AS VARCHAR) AS is_weekend, CAST(NULL AS VARCHAR) AS page_type, CAST(NULL AS VARCHAR) AS ad_position,
+         upr, est_cost, weight
+  FROM per_price QUALIFY row_number() OVER (ORDER BY est_cost, upr) = 1
+)
+SELECT * FROM best UNION ALL SELECT * FROM fallback
+"""
+
+BEST_PRICE_PER_SLOT = f"""
+WITH r AS (SELECT * EXCLUDE (day), CAST(isodow(date) - 1 AS INT) AS day FROM ({USABLE})),
+cells AS (
+  SELECT adunit, day, hour, upr, count(*) AS n, CAST(sum(cost_e4) AS DOUBLE) / count(*) AS m,
+         sum(reward) / count(*) AS mean_reward
+  FROM r GROUP BY ALL
+)
+SELECT adunit, day, hour, upr, mean_reward, n,
+       count(*) OVER (PARTITION BY adunit, day, hour) AS prices_tried
+FROM cells
+QUALIFY row_number() OVER (PARTITION BY adunit, day, hour ORDER BY m, upr) = 1
+"""
+
+PRICE_RESPONSE_CURVE = f"""
+SELECT adunit, upr, count(*) AS rows, avg(fill_rate) AS mean_fill, avg(yield) AS mean_yield,
+       avg(reward) AS mean_reward,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY adunit) AS share
+FROM ({USABLE}) GROUP BY adunit, upr
+"""
+
+PLACEMENT_SUMMARY = f"""
+WITH usable AS ({USABLE}),
+parsed AS (
+  SELECT l.adunit, l.log_id IN (SELECT log_id FROM usable) AS ok, l.yield * l.fill_rate AS reward, {PLACEMENT}
+  FROM (SELECT *, string_split(adunit, '/') AS parts, len(string_split(adunit, '/')) - 1 AS n
+        FROM feedback_log WHERE adunit IS NOT NULL) l
+)
+SELECT page_type, ad_position, count(*) AS rows, count(*) FILTER (WHERE ok) AS usable_rows,
+       count(DISTINCT adunit) AS adunits, coalesce(sum(reward) FILTER (WHERE ok), 0.0) AS total_reward
+FROM parsed GROUP BY ALL
+"""
+
+FEEDBACK_NULL_COUNTS = """
+WITH t AS (SELECT count(*) AS rows,
+  count(*) FILTER (WHERE log_id IS NULL) AS log_id,
+  count(*) FILTER (WHERE date IS NULL) AS date,
+  count(*) FILTER (WHERE day IS NULL) AS day,
+  count(*) FILTER (WHERE hour IS NULL) AS hour,
+  count(*) FILTER (WHERE adunit IS NULL) AS adunit,
+  count(*) FILTER (WHERE upr IS NULL OR isnan(upr)) AS upr,
+  count(*) FILTER (WHERE yield IS NULL OR isnan(yield)) AS yield,
+  count(*) FILTER (WHERE fill_rate IS NULL OR isnan(fill_rate)) AS fill_rate,
+  count(*) FILTER (WHERE loaded_at IS NULL) AS loaded_at
+FROM feedback_log)
+SELECT column_name, nulls, rows, CAST(nulls AS DOUBLE) / rows AS share FROM (
+  SELECT 'log_id' AS column_name, log_id AS nulls, rows FROM t UNION ALL
+  SELECT 'date', date, rows FROM t UNION ALL SELECT 'day', day, rows FROM t UNION ALL
+  SELECT 'hour', hour, rows FROM t UNION ALL SELECT 'adunit', adunit, rows FROM t UNION ALL
+  SELECT 'upr', upr, rows FROM t UNION ALL SELECT 'yield', yield, rows FROM t UNION ALL
+  SELECT 'fill_rate', fill_rate, rows FROM t UNION ALL SELECT 'loaded_at', loaded_at, rows FROM t)
+"""
+
+LATE_ROWS_REPORT = """
+WITH r AS (
+  SELECT CAST(loaded_at AS DATE) AS load_day, date,
+         CAST(floor(date_diff('microsecond', CAST(date AS TIMESTAMP) + to_hours(hour + 1), loaded_at) / 3600000000.0) AS BIGINT) AS delay
+  FROM feedback_log WHERE date IS NOT NULL AND hour IS NOT NULL
+)
+SELECT load_day, count(*) AS rows, count(*) FILTER (WHERE delay >= 48) AS late_rows,
+       max(delay) AS max_delay_hours, min(date) AS oldest_event_date
+FROM r GROUP BY load_day
+"""
+
+DATE_RANGE = """
+SELECT (SELECT min(date) FROM feedback_log) AS log_start, (SELECT max(date) FROM feedback_log) AS log_end,
+       (SELECT count(*) FROM feedback_log) AS log_rows,
+       (SELECT min(date) FROM scoring_contexts) AS context_start, (SELECT max(date) FROM scoring_contexts) AS context_end,
+       (SELECT count(*) FROM scoring_contexts) AS context_rows
+"""
+
+DISTINCT_LOG_ROWS = "SELECT DISTINCT * FROM feedback_log"
+
+ENCODE_ACTIONS = f"""
+WITH v AS ({ACTION_VOCABULARY})
+SELECT u.log_id, u.upr, v.action_id FROM ({USABLE}) u JOIN v ON u.upr = v.upr
+"""
+
+DECODE_ACTIONS = f"SELECT action_id, upr FROM ({ACTION_VOCABULARY})"
+
+HOT_ADUNIT_SHARE = """
+SELECT adunit, count(*) AS rows, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share,
+       row_number() OVER (ORDER BY count(*) DESC, adunit ASC NULLS LAST) AS rank
+FROM feedback_log GROUP BY adunit
+"""
+
+PRICE_COVERAGE_PER_CONTEXT = f"""
+WITH c AS ({CONTEXT_COUNTS})
+SELECT adunit, hour, day, is_holiday, is_weekend, max(n_context) AS rows, count(*) AS prices_tried,
+       CAST(max(n_price) AS DOUBLE) / max(n_context) AS top_share, count(*) = 1 AS single_price
+FROM c GROUP BY ALL
+"""
+
+FEATURE_VOCABULARY = f"""
+WITH t AS ({TRAINING_ROWS}),
+v AS (
+  SELECT DISTINCT 'page_type' AS feature, page_type AS value FROM t UNION
+  SELECT DISTINCT 'ad_position', ad_position FROM t UNION
+  SELECT DISTINCT 'is_holiday', is_holiday FROM t UNION
+  SELECT DISTINCT 'is_weekend', is_weekend FROM t
+)
+SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "C") - 1 AS INT) AS code FROM v
+"""
+
+VECTORIZE_FEATURES = f"""
+SELECT day_num AS day, hour, is_holiday, is_weekend, page_type, ad_position,
+       ['day=' || day_num, 'hour=' || hour, 'is_holiday=' || is_holiday, 'is_weekend=' || is_weekend,
+        'page_type=' || page_type, 'ad_position=' || ad_position] AS tokens,
+       count(*) AS rows
+FROM ({TRAINING_ROWS}) GROUP BY ALL
+"""
+
+APPROX_TOP_ADUNITS = """
+SELECT adunit, count(*) AS approx_rows FROM feedback_log WHERE adunit IS NOT NULL GROUP BY adunit
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM feedback_log WHERE adunit IS NOT NULL)
+"""
+
+STREAM_LATE_ROW_QUARANTINE = f"""
+SELECT log_id, adunit, date, hour, loaded_at,
+       CAST(floor(date_diff('microsecond', CAST(date AS TIMESTAMP) + to_hours(hour + 1), loaded_at) / 3600000000.0) AS BIGINT) AS lateness_hours
+FROM ({USABLE})
+WHERE hour BETWEEN 0 AND 23 AND loaded_at > CAST(date AS TIMESTAMP) + to_hours(hour + 49)
+"""
+
+STREAM_HOURLY_REWARD = f"""
+SELECT adunit, CAST(date AS TIMESTAMP) + to_hours(hour) AS event_start, count(*) AS rows, sum(reward) AS total_reward
+FROM ({USABLE})
+WHERE hour BETWEEN 0 AND 23 AND loaded_at <= CAST(date AS TIMESTAMP) + to_hours(hour + 49)
+GROUP BY ALL
+"""
+
+STREAM_CONTEXT_PRICE_STATS = f"""
+WITH r AS ({CONTEXT_ROWS}),
+c AS (
+  SELECT adunit, hour, day_num AS day, is_holiday, is_weekend, upr, count(*) AS n, sum(cost_e4) AS s
+  FROM r GROUP BY adunit, hour, day_num, is_holiday, is_weekend, upr
+)
+SELECT adunit, hour, day, is_holiday, is_weekend, upr, n,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY adunit, hour, day, is_holiday, is_weekend) AS action_probability,
+       CAST(s AS DOUBLE) / n / 10000 AS mean_cost
+FROM c
+"""
+
+RESUME_COST_CELLS = f"""
+WITH r AS ({CONTEXT_ROWS})
+SELECT adunit, hour, day_num AS day, is_holiday, is_weekend, upr, count(*) AS n, sum(cost_e4) AS sum_cost_e4,
+       max(loaded_at) AS last_loaded_at
+FROM r GROUP BY ALL
+"""
+
+MERGE_NEW_FEEDBACK = """
+SELECT DISTINCT *,
+  CASE WHEN log_id IN (SELECT log_id FROM feedback_log WHERE loaded_at < TIMESTAMP '2024-06-01')
+        AND log_id IN (SELECT log_id FROM feedback_log WHERE loaded_at >= TIMESTAMP '2024-06-01') THEN 'updated'
+       WHEN log_id IN (SELECT log_id FROM feedback_log WHERE loaded_at >= TIMESTAMP '2024-06-01') THEN 'inserted'
+       ELSE 'history' END AS merge_action
+FROM feedback_log
+"""
+
+HOLIDAY_FLAGS = """
+WITH d AS (SELECT date, count(*) AS rows FROM feedback_log WHERE date IS NOT NULL GROUP BY date),
+h AS (SELECT date, list_sort(list(DISTINCT upper(trim(holiday)))) AS names FROM public_holidays GROUP BY date)
+SELECT d.date, CASE WHEN h.names IS NULL THEN 'no' ELSE 'yes' END AS is_holiday,
+       coalesce(h.names, []) AS holiday_names, d.rows
+FROM d LEFT JOIN h ON d.date = h.date
+"""
+
 ORACLE_SQL = {
     "reward_cost": REWARD_COST,
+    "calendar_flags": CALENDAR_FLAGS,
+    "holiday_flags": HOLIDAY_FLAGS,
+    "parse_adunit": PARSE_ADUNIT,
     "context_counts": CONTEXT_COUNTS,
+    "action_probability": ACTION_PROBABILITY,
+    "price_coverage_per_context": PRICE_COVERAGE_PER_CONTEXT,
     "action_vocabulary": ACTION_VOCABULARY,
     "action_count": ACTION_COUNT,
+    "encode_actions": ENCODE_ACTIONS,
+    "decode_actions": DECODE_ACTIONS,
+    "feature_vocabulary": FEATURE_VOCABULARY,
     "weekday_mismatch_rows": WEEKDAY_MISMATCH_ROWS,
     "union_calendars": UNION_CALENDARS,
     "distinct_contexts": DISTINCT_CONTEXTS,
+    "distinct_log_rows": DISTINCT_LOG_ROWS,
     "best_price_per_context": BEST_PRICE_PER_CONTEXT,
+    "best_price_per_slot": BEST_PRICE_PER_SLOT,
     "logged_price_list": LOGGED_PRICE_LIST,
+    "price_response_curve": PRICE_RESPONSE_CURVE,
+    "placement_summary": PLACEMENT_SUMMARY,
+    "feedback_null_counts": FEEDBACK_NULL_COUNTS,
+    "late_rows_report": LATE_ROWS_REPORT,
+    "date_range": DATE_RANGE,
+    "hot_adunit_share": HOT_ADUNIT_SHARE,
+    "ips_cost_cells": IPS_COST_CELLS,
+    "table_policy_choices": TABLE_POLICY_CHOICES,
+    "vectorize_features": VECTORIZE_FEATURES,
+    "approx_top_adunits": APPROX_TOP_ADUNITS,
+    "stream_late_row_quarantine": STREAM_LATE_ROW_QUARANTINE,
+    "stream_hourly_reward": STREAM_HOURLY_REWARD,
+    "stream_context_price_stats": STREAM_CONTEXT_PRICE_STATS,
+    "stream_dedupe_feedback": DISTINCT_LOG_ROWS,
+    "stream_price_schedule": BEST_PRICE_PER_SLOT,
+    "resume_cost_cells": RESUME_COST_CELLS,
+    "merge_new_feedback": MERGE_NEW_FEEDBACK,
 }
