@@ -226,7 +226,7 @@ def load_feedback_csv(spark: SparkSession, d: str) -> DataFrame:
     """Typed rows of the raw exports; rejects are quarantined beside them."""
     out = fresh_dir(spark, "csv_load")
     accepted, _ = csv_lines.load_export(read_log_lines(spark, d), out)
-    return spark.read.parquet(accepted)
+    return spark.read.parquet(accepted).select("file_name", "line_no", *csv_lines.OUTPUT_COLUMNS)
 
 
 def csv_reject_summary(spark: SparkSession, d: str) -> DataFrame:

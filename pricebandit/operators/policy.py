@@ -229,25 +229,61 @@ def fit_ridge(cells: DataFrame, features: list[str] | None = None, penalty: floa
     return stats.groupBy("upr").applyInPandas(_solve_price(penalty), schema=_COEF_SCHEMA)
 
 
+def coefficient_arrays(coefs: DataFrame) -> DataFrame:
+    """Reshape ``(upr, feature, value, coef)`` into one array per feature value.
+
+    Returns ``(feature, value, prices, coefs)`` where ``prices`` lists every price
+    of the model in ascending order and ``coefs`` holds the value's coefficient
+    for each price (0 where the price has none).  Both dimensions are fixed by
+    the vocabularies, so the table is small and its size does not grow with the log.
+    """
+    prices = coefs.agg(F.array_sort(F.collect_set("upr")).alias("prices")).withColumn("_ck", F.lit(0))
+    per_value = coefs.groupBy("feature", "value").agg(
+        F.map_from_entries(F.collect_list(F.struct("upr", "coef"))).alias("_m")
+    ).withColumn("_ck", F.lit(0))
+    both = per_value.join(F.broadcast(prices), "_ck")
+    return both.select(
+        "feature",
+        "value",
+        "prices",
+        F.transform("prices", lambda p: F.coalesce(F.try_element_at(F.col("_m"), p), F.lit(0.0))).alias("coefs"),
+    )
+
+
 def score_linear(
     contexts: DataFrame, coefs: DataFrame, features: list[str] | None = None
 ) -> DataFrame:
     """Price each context with the linear policy: the price of lowest predicted cost.
 
-    Scoring runs once per distinct feature combination; every price enters
-    through its intercept, and a feature value without a coefficient (or a null
-    value) adds nothing.  Adds ``upr`` and ``predicted_cost``.
+    Scoring runs once per distinct feature combination: the coefficient arrays
+    of its feature values (plus the intercept) are summed element-wise, giving
+    the predicted cost of every price at once, and the first minimum (the lower
+    price on ties) is chosen.  A feature value without a coefficient, or a null
+    value, adds nothing.  Adds ``upr`` and ``predicted_cost``.
     """
     features = features or FEATURES
+    arrays = coefficient_arrays(coefs)
     combos = contexts.select(*features).distinct()
     tokens = combos.select(*features, F.explode(_feature_tokens(features)).alias("t")).select(
         *features, F.col("t.feature").alias("feature"), F.col("t.value").alias("value")
     )
-    terms = tokens.join(coefs, on=["feature", "value"], how="inner")
-    scores = terms.groupBy(*features, "upr").agg(F.sum("coef").alias("predicted_cost"))
-    best = scores.groupBy(*features).agg(
-        F.min_by(F.struct("upr", "predicted_cost"), F.struct("predicted_cost", "upr")).alias("b")
-    ).select(*features, "b.*")
+    # One row per feature value of the model: bounded by the vocabularies.
+    terms = tokens.join(F.broadcast(arrays), on=["feature", "value"], how="inner")
+    summed = terms.groupBy(*features).agg(
+        F.first("prices").alias("prices"), F.collect_list("coefs").alias("_parts")
+    )
+    total = F.aggregate(
+        F.col("_parts"),
+        F.transform(F.col("prices"), lambda p: F.lit(0.0)),
+        lambda acc, part: F.zip_with(acc, part, lambda a, b: a + b),
+    )
+    scored = summed.select(*features, "prices", total.alias("_pred"))
+    best_at = F.array_position(F.col("_pred"), F.array_min(F.col("_pred"))).cast("int")
+    best = scored.select(
+        *features,
+        F.element_at(F.col("prices"), best_at).alias("upr"),
+        F.array_min(F.col("_pred")).alias("predicted_cost"),
+    )
     return join_null_safe(contexts, best, features, "left")
 
 

@@ -24,8 +24,10 @@ INTEGER_FIELDS = ["day", "hour"]
 NUMBER_FIELDS = ["upr", "yield", "fill_rate"]
 NULL_TOKENS = ["NA", "NaN", "null", ""]
 
-# A comma that is outside double quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field: a double-quoted run (commas allowed inside) or a run without commas,
+# preceded by the start of the line or a comma.  Matching fields left to right is
+# linear in the line length.
+_FIELD = r'(?:^|,)("[^"]*"|[^,]*)'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -58,7 +60,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     # One header per file: a table that grows with the number of files, not lines.
     data = data.join(headers, "file_name", "inner")
     data = data.withColumn(
-        "_fields", F.transform(F.split(F.col("line"), _FIELD_SPLIT), _unquote)
+        "_fields", F.transform(F.regexp_extract_all(F.col("line"), F.lit(_FIELD), 1), _unquote)
     )
     raw = {c: _field(c) for c in OUTPUT_COLUMNS}
     trimmed = {c: F.trim(raw[c]) for c in INTEGER_FIELDS + NUMBER_FIELDS}
@@ -110,12 +112,22 @@ def reject_summary(rejected: DataFrame) -> DataFrame:
 
 
 def load_export(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write accepted rows and quarantined lines as two tables below ``out_dir``."""
+    """Parse once and write accepted rows and quarantined lines in one job.
+
+    The result is one table below ``out_dir`` partitioned by ``outcome``; the
+    returned paths are its ``accepted`` and ``rejected`` partitions.  Accepted
+    rows carry the typed columns; rejected lines their reason and raw text.
+    """
     parsed = parse_export_lines(lines)
-    accepted_path, rejected_path = f"{out_dir}/accepted", f"{out_dir}/rejected"
-    accepted_rows(parsed).write.mode("errorifexists").parquet(accepted_path)
-    rejected_lines(parsed).write.mode("errorifexists").parquet(rejected_path)
-    return accepted_path, rejected_path
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    (
+        parsed.select("file_name", "line_no", *OUTPUT_COLUMNS, "reason",
+                      F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), outcome.alias("outcome"))
+        .write.mode("errorifexists")
+        .partitionBy("outcome")
+        .parquet(out_dir)
+    )
+    return f"{out_dir}/outcome=accepted", f"{out_dir}/outcome=rejected"
 
 
 def lexical_action_vocabulary(parsed: DataFrame) -> DataFrame:
