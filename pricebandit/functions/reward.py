@@ -52,3 +52,20 @@ def with_reward(df: DataFrame) -> DataFrame:
 def usable_rows(log: DataFrame) -> DataFrame:
     """Usable rows of a feedback log, repeats kept, with reward and cost."""
     return with_reward(log.where(is_usable()))
+
+
+def distinct_observations(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per observation: repeated deliveries removed.
+
+    Copies of an observation share its ``log_id`` and are identical in every
+    column, so a distinct over ``log_id`` plus the columns a job needs equals
+    removing exact repeats.  Naming the columns keeps the others out of the
+    shuffle, and the distinct is a keys-only hash aggregation.
+    """
+    if columns is None:
+        return log.dropDuplicates(["log_id"])
+    keep = ["log_id", *[c for c in columns if c != "log_id"]]
+    return log.select(*keep).distinct()
+
+
+TRAINING_COLUMNS = ["log_id", "date", "hour", "adunit", "upr", "yield", "fill_rate"]

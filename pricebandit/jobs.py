@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricebandit.functions.adunit import parse_adunit_cols
 from pricebandit.functions.calendar import add_calendar_features, holiday_calendar, years_spanned
-from pricebandit.functions.reward import usable_rows
+from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
 from pricebandit.operators import context as ctx
 from pricebandit.operators import policy as pol
 from pricebandit.operators import profile as prof
@@ -336,7 +336,7 @@ def model_round_trip(spark: SparkSession, d: str) -> DataFrame:
 
 def _priced(spark: SparkSession, d: str) -> DataFrame:
     log, hol = _log(spark, d), _hol(spark, d)
-    cells = training.placed_cells(add_calendar_features(usable_rows(log.distinct()), hol))
+    cells = training.placed_cells(add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), hol))
     policy = pol.table_policy(pol.ips_cells(training._parsed(cells)))
     return recommend.price_contexts(read_scoring_contexts(spark, d), hol, policy)
 

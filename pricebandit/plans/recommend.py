@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebandit.functions.calendar import add_calendar_features
-from pricebandit.functions.reward import usable_rows
+from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
 from pricebandit.operators.policy import FEATURES, choose_prices, ips_cells, table_policy
 from pricebandit.operators.schedule import collate_schedule, contexts_to_price, dedupe_slots, schedule_json
 from pricebandit.operators.vocab import encode_features, fit_feature_vocabulary
@@ -36,7 +36,7 @@ class Recommendation:
 
 def fit_recommendation_model(spark: SparkSession, log: DataFrame, holidays: DataFrame, model_root: str) -> str:
     """Fit vocabularies and the table policy on the deduplicated log; publish them."""
-    rows = add_calendar_features(usable_rows(log.distinct()), holidays)
+    rows = add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), holidays)
     cells = cut_lineage(placed_cells(rows))
     train = _parsed(cells)
     return save_model(
@@ -78,9 +78,11 @@ def recommend(
 ) -> Recommendation:
     fit_recommendation_model(spark, log, holidays, model_root)
     model = load_model(spark, model_root)
-    priced = cut_lineage(price_contexts(contexts, holidays, model["policy"]))
+    # Both are read again by the run summary; cached, and recomputed from their
+    # short lineage if an executor holding blocks is lost.
+    priced = price_contexts(contexts, holidays, model["policy"]).persist()
     slots = dedupe_slots(priced)
-    schedule = cut_lineage(collate_schedule(slots))
+    schedule = collate_schedule(slots).persist()
     period = contexts.agg(F.min("date").alias("start_date"), F.max("date").alias("end_date")).first()
     start, end = period["start_date"], period["end_date"]
     destination = f"{out_dir.rstrip('/')}/floor_prices_{start}_{end}.json"

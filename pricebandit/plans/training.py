@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricebandit.functions.adunit import add_placement
 from pricebandit.functions.calendar import add_calendar_features
-from pricebandit.functions.reward import usable_rows
+from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
 from pricebandit.operators.context import CONTEXT_COLS, context_cells, with_propensity
 from pricebandit.operators.policy import FEATURES, choose_prices, fit_ridge, ips_cells, table_policy
 from pricebandit.operators.vocab import encode_features, fit_action_vocabulary, fit_feature_vocabulary
@@ -84,14 +84,14 @@ def coded_cells(log: DataFrame, holidays: DataFrame, codes: DataFrame) -> DataFr
     Propensities are counted over the distinct rows.  A value the codes do not
     know gets a null code and stays.
     """
-    rows = add_calendar_features(usable_rows(log.distinct()), holidays)
+    rows = add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), holidays)
     cells = _parsed(placed_cells(rows))
     return encode_features(cells, codes)
 
 
 def prepare_training_set(log: DataFrame, holidays: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per distinct usable log row: coded features, action, cost, propensity."""
-    rows = add_calendar_features(usable_rows(log.distinct()), holidays)
+    rows = add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), holidays)
     cells = coded_cells(log, holidays, codes)
     vocab = fit_action_vocabulary_from_cells(cells)
     keyed = cells.select(
