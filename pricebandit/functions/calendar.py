@@ -74,6 +74,16 @@ def add_calendar_features(
     return add_holiday_flag(out, holidays)
 
 
+def stack_calendars(*calendars: DataFrame) -> DataFrame:
+    """Stack holiday tables (for example one per year) by column name, keeping duplicates."""
+    if not calendars:
+        raise ValueError("no calendar given")
+    out = calendars[0].select("date", "holiday")
+    for cal in calendars[1:]:
+        out = out.unionByName(cal.select("date", "holiday"))
+    return out
+
+
 def easter_sunday(year: Column) -> Column:
     """Gregorian Easter Sunday of ``year`` (anonymous Gregorian computus)."""
     y = year.cast("int")

@@ -82,13 +82,19 @@ def training_feature_rows(log: DataFrame, holidays: DataFrame) -> DataFrame:
     return rows.where(F.col("page_type").isNotNull() & F.col("ad_position").isNotNull())
 
 
-def encode_features(df: DataFrame, codes: DataFrame, features: list[str] | None = None) -> DataFrame:
+def encode_features(
+    df: DataFrame, codes: DataFrame, features: list[str] | None = None, on_unseen: str = "null"
+) -> DataFrame:
     """Add ``<feature>_code`` for each feature from a saved vocabulary.
 
-    Matching is exact (case and spaces count).  A value the vocabulary does not
-    know, or a null value, gets a null code and the row is kept.  The vocabulary
-    is a small dimension table; Spark sizes the join from its statistics.
+    Matching is exact (case and spaces count).  With ``on_unseen='null'`` a value
+    the vocabulary does not know, or a null value, gets a null code and the row is
+    kept; with ``on_unseen='error'`` such a row stops the job with the feature and
+    value named.  The vocabulary is a small dimension table; Spark sizes the join
+    from its statistics.
     """
+    if on_unseen not in ("null", "error"):
+        raise ValueError("on_unseen must be 'null' or 'error'")
     features = features or CODED_FEATURES
     out = df
     for f in features:
@@ -96,6 +102,14 @@ def encode_features(df: DataFrame, codes: DataFrame, features: list[str] | None
             F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"{f}_code")
         )
         out = out.join(vocab, out[f].cast("string") == F.col(f"_v_{f}"), "left").drop(f"_v_{f}")
+        if on_unseen == "error":
+            out = out.withColumn(
+                f"{f}_code",
+                F.when(
+                    F.col(f"{f}_code").isNull(),
+                    F.raise_error(F.concat(F.lit(f"unseen {f} value: "), F.coalesce(F.col(f).cast("string"), F.lit("null")))),
+                ).otherwise(F.col(f"{f}_code")),
+            )
     return out
 
 

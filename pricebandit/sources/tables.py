@@ -89,3 +89,11 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feature_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_codes")
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables as temporary views named after them, for Spark SQL users."""
+    names = names or list(SCHEMAS)
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names
