@@ -210,6 +210,11 @@ def distinct_contexts(spark: SparkSession, d: str) -> DataFrame:
     return sched.distinct_contexts(read_scoring_contexts(spark, d))
 
 
+def adunit_monthly_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly rows, mean price and mean reward per ad unit, with the change in reward."""
+    return prof.monthly_trend(_log(spark, d))
+
+
 def best_price_per_context(spark: SparkSession, d: str) -> DataFrame:
     return prof.best_price_per_context(_log(spark, d), _hol(spark, d))
 

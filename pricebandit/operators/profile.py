@@ -306,3 +306,22 @@ def best_from_slot_cells(cells: DataFrame) -> DataFrame:
 def best_price_per_slot(log: DataFrame) -> DataFrame:
     rows = usable_rows(log).withColumn("day", weekday_of(F.col("date")))
     return best_from_slot_cells(slot_cells(rows))
+
+
+def monthly_trend(log: DataFrame) -> DataFrame:
+    """Per ad unit and month of the date: usable rows, mean price, mean reward.
+
+    Drift in these is the signal to retrain: the policy prices from history, so a
+    placement whose prices or revenue move month over month needs a new model.
+    ``reward_change`` is the mean reward minus that of the ad unit's previous
+    month with traffic.
+    """
+    rows = usable_rows(log).withColumn("month", F.trunc("date", "month"))
+    per_month = rows.groupBy("adunit", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("upr").alias("mean_upr"),
+        F.avg("reward").alias("mean_reward"),
+        F.count_distinct("upr").alias("prices_tried"),
+    )
+    prev = F.lag("mean_reward").over(Window.partitionBy("adunit").orderBy("month"))
+    return per_month.withColumn("reward_change", F.col("mean_reward") - prev)

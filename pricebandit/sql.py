@@ -607,6 +607,15 @@ WHERE NOT EXISTS (SELECT 1 FROM feature_codes f WHERE f.feature = s.feature AND
 GROUP BY source, feature, value
 """
 
+ADUNIT_MONTHLY_TREND = f"""
+SELECT adunit, month, rows, mean_upr, mean_reward, prices_tried,
+       mean_reward - lag(mean_reward) OVER (PARTITION BY adunit ORDER BY month) AS reward_change
+FROM (
+  SELECT adunit, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows, avg(upr) AS mean_upr,
+         avg(reward) AS mean_reward, count(DISTINCT upr) AS prices_tried
+  FROM ({USABLE}) GROUP BY ALL)
+"""
+
 ORACLE_SQL = {
     "reward_cost": REWARD_COST,
     "calendar_flags": CALENDAR_FLAGS,
@@ -665,4 +674,5 @@ ORACLE_SQL = {
     "holiday_calendar_for_log": HOLIDAY_CALENDAR_FOR_LOG,
     "unseen_feature_values": UNSEEN_FEATURE_VALUES,
     "model_round_trip": DECODE_ACTIONS,
+    "adunit_monthly_trend": ADUNIT_MONTHLY_TREND,
 }
