@@ -41,7 +41,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and forget its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    The result no longer depends on the plan that produced it: a lost executor
+    costs re-reading files, not recomputing the upstream stages.  The table is
+    computed once, and its file statistics let the planner size later joins.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
