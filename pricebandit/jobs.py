@@ -32,7 +32,6 @@ from pricebandit.sources.tables import (
     read_holidays,
     read_log_lines,
     read_scoring_contexts,
-    table_path,
 )
 from pricebandit.streaming import feedback_streams as streams
 

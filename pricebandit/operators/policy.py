@@ -32,6 +32,9 @@ from pricebandit.operators.keys import join_null_safe
 
 FEATURES = ["day", "hour", "is_holiday", "is_weekend", "page_type", "ad_position"]
 
+# Largest action vocabulary that is broadcast to every task (a few MB at most).
+MAX_BROADCAST_ACTIONS = 100_000
+
 
 def training_context_cells(rows: DataFrame) -> DataFrame:
     """Context cells of usable rows whose placement parses, with placement columns."""
@@ -267,8 +270,9 @@ def score_linear(
     tokens = combos.select(*features, F.explode(_feature_tokens(features)).alias("t")).select(
         *features, F.col("t.feature").alias("feature"), F.col("t.value").alias("value")
     )
-    # One row per feature value of the model: bounded by the vocabularies.
-    terms = tokens.join(F.broadcast(arrays), on=["feature", "value"], how="inner")
+    # One row per feature value of the model.  Parsed page types and positions are
+    # free text, so the size is left to Spark's statistics and adaptive execution.
+    terms = tokens.join(arrays, on=["feature", "value"], how="inner")
     summed = terms.groupBy(*features).agg(
         F.first("prices").alias("prices"), F.collect_list("coefs").alias("_parts")
     )
@@ -309,8 +313,9 @@ def explore(
     pick = F.pmod(F.xxhash64(F.lit(seed), F.lit("action"), *keys), F.lit(k)).cast("int")
     out = contexts.withColumns({"explored": draw < F.lit(epsilon), "_pick": pick})
     prices = vocab.select(F.col("action_id").alias("_pick"), F.col("upr").alias("_random_upr"))
-    # The vocabulary has k rows, counted by the caller: a bounded broadcast.
-    out = out.join(F.broadcast(prices), "_pick", "left")
+    # The vocabulary has k rows, counted by the caller; broadcast only when that
+    # count is small, otherwise let Spark plan the join.
+    out = out.join(F.broadcast(prices) if k <= MAX_BROADCAST_ACTIONS else prices, "_pick", "left")
     return out.withColumn(
         "upr", F.when(F.col("explored"), F.col("_random_upr")).otherwise(F.col(greedy_col))
     ).drop("_pick", "_random_upr")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebandit.functions.adunit import add_placement, parse_adunit_cols
-from pricebandit.functions.calendar import add_calendar_features, weekday_of
+from pricebandit.functions.calendar import weekday_of
 from pricebandit.functions.reward import is_usable, usable_rows
 from pricebandit.operators.context import CONTEXT_COLS, context_cells, usable_with_context
 from pricebandit.operators.keys import dense_positions, with_total

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pricebandit.functions.adunit import add_placement
 from pricebandit.functions.calendar import add_calendar_features
 from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
-from pricebandit.operators.context import CONTEXT_COLS, context_cells, with_propensity
+from pricebandit.operators.context import CONTEXT_COLS, context_cells
 from pricebandit.operators.policy import FEATURES, choose_prices, fit_ridge, ips_cells, table_policy
-from pricebandit.operators.vocab import encode_features, fit_action_vocabulary, fit_feature_vocabulary
+from pricebandit.operators.vocab import encode_features, fit_feature_vocabulary
 from pricebandit.session import cut_lineage
 from pricebandit.sources.model_store import load_model, save_model
 

@@ -31,16 +31,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/pricebandit/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write into the shared folder."""
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        return
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd")
-
-
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -190,7 +190,7 @@ def policy_from_state(state: DataFrame) -> DataFrame:
     policy is re-derived from the cells (bounded by contexts times prices), so
     the log is never re-read.
     """
-    from pricebandit.operators.policy import FEATURES, ips_cells, table_policy, training_context_cells
+    from pricebandit.operators.policy import FEATURES, ips_cells, table_policy
 
     cells = state.select(
         *CONTEXT_COLS, "upr",
