@@ -88,6 +88,7 @@ def recommend(
     destination = f"{out_dir.rstrip('/')}/floor_prices_{start}_{end}.json"
     schedule_json(schedule).write.mode("errorifexists").text(destination)
     summary = run_summary(contexts, priced, schedule, destination)
+    summary.write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/run_summary_{start}_{end}.json")
     return Recommendation(priced, slots, schedule, summary, destination)
 
 

@@ -151,6 +151,8 @@ def retrain(
         policy=table_policy(ips, CODED_FEATURES),
         coefficients=fit_ridge(ips, CODED_FEATURES),
     )
+    # The values the saved codes do not know, published beside the model version.
+    unseen.write.mode("errorifexists").parquet(f"{model_root}/unseen_values/{version}")
     model = load_model(spark, model_root, version)
     combos = cells.select(*CODED_FEATURES).distinct()
     chosen = choose_prices(combos, model["policy"], CODED_FEATURES)

@@ -118,22 +118,29 @@ def _deadline() -> F.Column:
     return F.col("event_start") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS + 1))
 
 
-def hourly_reward(stream: DataFrame, state_hours: int = 24 * 7) -> DataFrame:
+def hourly_reward(stream: DataFrame) -> DataFrame:
     """Reward per ad unit and event hour from rows that arrived in time.
 
     A row counts when ``loaded_at <= event_start + 49 hours`` (48 hours after its
-    hour ends).  The watermark keeps an event hour's state for ``state_hours``
-    beyond the newest event seen, which covers the lateness limit plus the span
-    of one arrival batch.
+    hour ends).  Each event hour is closed 48 hours after it ends: the watermark
+    runs 49 hours behind the newest event time seen, taken as the earlier of the
+    event start and the arrival, so a row dated in the future cannot close hours
+    early.  Rows of one hour can thus fall into groups with different watermark
+    times; :func:`hourly_reward_view` adds them up.
     """
     rows = _valid_hour_rows(stream).where(F.col("loaded_at") <= _deadline())
-    # Watermarks need a session-zone timestamp; it only decides when state is dropped.
-    rows = rows.withColumn("_event_ts", F.col("event_start").cast("timestamp"))
-    rows = rows.withWatermark("_event_ts", f"{state_hours} hours")
-    out = rows.groupBy("adunit", "event_start", "_event_ts").agg(
+    # Watermarks need a session-zone timestamp; it only decides when state closes.
+    rows = rows.withColumn("_close_ts", F.least(F.col("event_start"), F.col("loaded_at")).cast("timestamp"))
+    rows = rows.withWatermark("_close_ts", f"{LATE_AFTER_HOURS + 1} hours")
+    return rows.groupBy("adunit", "event_start", "_close_ts").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("reward").alias("total_reward")
     )
-    return out.drop("_event_ts")
+
+
+def hourly_reward_view(state: DataFrame) -> DataFrame:
+    return state.groupBy("adunit", "event_start").agg(
+        F.sum("rows").alias("rows"), F.sum("total_reward").alias("total_reward")
+    )
 
 
 def late_rows(stream: DataFrame) -> DataFrame:

@@ -71,3 +71,19 @@ def test_merge_keeps_history_on_failure(spark, data_root):
     merged = feedback_merge.read_part(spark, root, "feedback")
     assert merged.count() == log.select("log_id").distinct().count()
     assert merged.groupBy("log_id").count().where("count > 1").count() == 0
+
+
+def test_hourly_reward_stream_closes_hours_and_matches_batch(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    log = read_feedback_log(spark, d)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pattern = landing(spark, log, f"{base}/in")
+    sink, chk = f"{base}/sink", f"{base}/chk"
+    streams.run_to_end(streams.start_changelog(streams.hourly_reward(streams.read_log_stream(spark, pattern, 1)), sink, chk))
+    got = streams.hourly_reward_view(streams.read_changelog(spark, sink, ["adunit", "event_start", "_close_ts"]))
+    from pricebandit.functions.reward import usable_rows
+
+    rows = usable_rows(log).where(F.col("hour").between(0, 23)).withColumn("event_start", profile.event_start())
+    rows = rows.where(F.col("loaded_at") <= F.col("event_start") + F.make_dt_interval(F.lit(0), F.lit(49)))
+    want = rows.groupBy("adunit", "event_start").agg(F.count(F.lit(1)).alias("rows"), F.sum("reward").alias("total_reward"))
+    assert_same_rows(got.collect(), want.collect())
