@@ -54,6 +54,14 @@ def test_resume_equals_uninterrupted(spark, data_root):
     resume.run_batches(spark, log, hol, b)
     assert_same_rows(resume.current_cells(spark, a).collect(), resume.current_cells(spark, b).collect())
 
+    # A run that wrote its cells but stopped before publishing them is never read.
+    c = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    resume.run_batches(spark, log, hol, c, until=stop)
+    orphan = resume.current_cells(spark, c).withColumn("load_day", F.lit(dt.date(2030, 1, 1)))
+    orphan.write.parquet(f"{c}/cells/run=zzz-unpublished")
+    resume.run_batches(spark, log, hol, c)
+    assert_same_rows(resume.current_cells(spark, c).collect(), resume.current_cells(spark, b).collect())
+
 
 def test_merge_keeps_history_on_failure(spark, data_root):
     d = os.path.join(data_root, "odd")
