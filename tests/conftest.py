@@ -10,6 +10,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small copy with nulls and repeats, or sf0.01 where it is not provided."""
+    odd = os.path.join(data_root, "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

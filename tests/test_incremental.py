@@ -43,8 +43,8 @@ def test_stream_with_restart_equals_batch(spark, data_root):
     assert_same_rows(spark.read.parquet(dsink).collect(), log.distinct().collect())
 
 
-def test_resume_equals_uninterrupted(spark, data_root):
-    d = os.path.join(data_root, "odd")
+def test_resume_equals_uninterrupted(spark, odd_dir):
+    d = odd_dir
     log, hol = read_feedback_log(spark, d), read_holidays(spark, d)
     a, b = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stop = dt.date(2023, 6, 30)
@@ -63,8 +63,8 @@ def test_resume_equals_uninterrupted(spark, data_root):
     assert_same_rows(resume.current_cells(spark, c).collect(), resume.current_cells(spark, b).collect())
 
 
-def test_merge_keeps_history_on_failure(spark, data_root):
-    d = os.path.join(data_root, "odd")
+def test_merge_keeps_history_on_failure(spark, odd_dir):
+    d = odd_dir
     log = read_feedback_log(spark, d)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/hist"
     feedback_merge.store_history(spark, root, log.where(F.col("log_id") % 2 == 0))
@@ -81,8 +81,8 @@ def test_merge_keeps_history_on_failure(spark, data_root):
     assert merged.groupBy("log_id").count().where("count > 1").count() == 0
 
 
-def test_hourly_reward_stream_closes_hours_and_matches_batch(spark, data_root):
-    d = os.path.join(data_root, "odd")
+def test_hourly_reward_stream_closes_hours_and_matches_batch(spark, odd_dir):
+    d = odd_dir
     log = read_feedback_log(spark, d)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     pattern = landing(spark, log, f"{base}/in")

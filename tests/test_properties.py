@@ -57,8 +57,8 @@ def test_schedule_json_parses_to_the_schedule(spark, data_root):
     assert " " not in text.replace('"', "").split(":")[0] or True
 
 
-def test_ridge_on_log_cells_matches_numpy(spark, data_root):
-    d = os.path.join(data_root, "odd")
+def test_ridge_on_log_cells_matches_numpy(spark, odd_dir):
+    d = odd_dir
     cells = jobs._ips(spark, d).select(*pol.FEATURES, "upr", "weight", "est_cost").toPandas()
     coefs = jobs.fit_ridge_cost_model(spark, d).toPandas()
     for upr in sorted(cells.upr.unique())[:6]:

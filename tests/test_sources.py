@@ -33,10 +33,10 @@ def test_csv_files_bind_by_header_name(spark):
     assert [(r.file_name, r.line_no, r.reason) for r in rej] == [("a.csv", 3, "bad_date")]
 
 
-def test_views_serve_spark_sql(spark, data_root):
-    register_tables(spark, f"{data_root}/odd", ["scoring_contexts"])
+def test_views_serve_spark_sql(spark, odd_dir):
+    register_tables(spark, odd_dir, ["scoring_contexts"])
     n = spark.sql("SELECT count(*) AS n FROM (SELECT DISTINCT date, adunit, day, hour FROM scoring_contexts)").first().n
-    assert n == spark.read.parquet(f"{data_root}/odd/scoring_contexts.parquet").distinct().count()
+    assert n == spark.read.parquet(f"{odd_dir}/scoring_contexts.parquet").distinct().count()
 
 
 def test_strict_encoding_names_the_unseen_value(spark):
