@@ -20,6 +20,8 @@ Two policies are learned from the cells:
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -97,9 +99,8 @@ def choose_prices(
     fewer than contexts; the fallback is one row and is broadcast.
     """
     features = features or FEATURES
-    seen = policy.where(
-        F.coalesce(*[F.col(f).isNotNull() for f in features], F.lit(False))
-    ).select(*features, F.col("upr").alias("_chosen"))
+    any_feature = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in features])
+    seen = policy.where(any_feature).select(*features, F.col("upr").alias("_chosen"))
     fallback_cond = F.lit(True)
     for f in features:
         fallback_cond = fallback_cond & F.col(f).isNull()
@@ -306,6 +307,8 @@ def explore(
     it explores (probability ``epsilon``), another picks a price uniformly among
     the ``k`` prices of ``vocab``.
     """
+    if k <= 0:
+        raise ValueError("exploration needs at least one logged price")
     key_cols = key_cols or ["date", "adunit", "hour"]
     keys = [F.col(c) for c in key_cols]
     scale = float(2**53)
