@@ -470,14 +470,13 @@ def stream_dedupe_feedback(spark: SparkSession, d: str) -> DataFrame:
 def stream_price_schedule(spark: SparkSession, d: str) -> DataFrame:
     sink, chk = _stream_dirs(spark, "stream_price_schedule")
     stream = streams.read_log_stream(spark, _log_files(d))
-    streams.run_to_end(streams.start_changelog(streams.slot_price_state(stream), sink, chk))
-    return streams.slot_schedule_view(streams.read_changelog(spark, sink, ["adunit", "day", "hour", "upr"]))
+    streams.run_to_end(streams.start_slot_schedule(stream, sink, chk))
+    return streams.read_slot_schedule(spark, sink)
 
 
 def online_policy_update(spark: SparkSession, d: str) -> DataFrame:
     """The table policy kept current from streamed context cells, without re-reading the log."""
     sink, chk = _stream_dirs(spark, "online_policy")
     stream = streams.read_log_stream(spark, _log_files(d))
-    streams.run_to_end(streams.start_changelog(streams.context_price_state(stream, _hol(spark, d)), sink, chk))
-    state = streams.read_changelog(spark, sink, [*ctx.CONTEXT_COLS, "upr"])
-    return streams.policy_from_state(state)
+    streams.run_to_end(streams.start_online_policy(stream, _hol(spark, d), sink, chk))
+    return streams.read_online_policy(spark, sink)

@@ -61,12 +61,61 @@ def start_changelog(agg: DataFrame, sink: str, checkpoint: str, available_now: b
     return writer.start()
 
 
+def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row per key of a changelog (largest ``_batch``)."""
+    values = [c for c in changes.columns if c not in keys and c != "_batch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("v"))
+    return latest.select(*keys, "v.*")
+
+
 def read_changelog(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Latest row per key of a changelog sink."""
-    log = spark.read.parquet(sink)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("v"))
-    return latest.select(*keys, "v.*")
+    return latest_rows(spark.read.parquet(sink), keys)
+
+
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_batch")
+        .parquet(path)
+    )
+
+
+def _derived_table_writer(cells_path: str, table_path: str, cell_keys: list[str], group_keys: list[str] | None, derive):
+    """Record a micro-batch's cell updates, then update the derived table.
+
+    With ``group_keys`` only the groups the batch touched are re-derived from
+    their current cells; without, the whole table is re-derived from the cell
+    state (never from the log).  Both writes replace the batch's own partition,
+    so a replayed batch rewrites rather than duplicates.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _write_batch_partition(batch, cells_path, batch_id)
+        cells = latest_rows(spark.read.parquet(cells_path), cell_keys)
+        if group_keys is not None:
+            touched = batch.select(*group_keys).distinct()
+            cells = cells.join(touched, group_keys, "left_semi")
+        _write_batch_partition(derive(cells), table_path, batch_id)
+
+    return write
+
+
+def start_derived(
+    agg: DataFrame, sink: str, checkpoint: str, cell_keys: list[str], group_keys: list[str] | None, derive
+) -> StreamingQuery:
+    """Run an update-mode aggregation whose cells feed a table updated after each batch."""
+    writer = _derived_table_writer(f"{sink}/cells", f"{sink}/table", cell_keys, group_keys, derive)
+    return (
+        agg.writeStream.outputMode("update")
+        .foreachBatch(writer)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -209,3 +258,31 @@ def policy_from_state(state: DataFrame) -> DataFrame:
 
     placed = add_placement(cells).where(F.col("page_type").isNotNull() & F.col("ad_position").isNotNull())
     return table_policy(ips_cells(placed, FEATURES), FEATURES).select(*FEATURES, "upr", "est_cost", "weight")
+
+
+SLOT_KEYS = ["adunit", "day", "hour"]
+
+
+def start_slot_schedule(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep the best price per slot, re-deriving only the slots each batch touched."""
+    return start_derived(
+        slot_price_state(stream), sink, checkpoint, [*SLOT_KEYS, "upr"], SLOT_KEYS, best_from_slot_cells
+    )
+
+
+def read_slot_schedule(spark: SparkSession, sink: str) -> DataFrame:
+    return read_changelog(spark, f"{sink}/table", SLOT_KEYS)
+
+
+def start_online_policy(stream: DataFrame, holidays: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Republish the table policy after each batch from the streamed context cells."""
+    return start_derived(
+        context_price_state(stream, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], None, policy_from_state
+    )
+
+
+def read_online_policy(spark: SparkSession, sink: str) -> DataFrame:
+    """The policy published by the newest batch."""
+    table = spark.read.parquet(f"{sink}/table")
+    newest = table.agg(F.max("_batch").alias("_batch"))
+    return table.join(newest, "_batch", "left_semi").drop("_batch")

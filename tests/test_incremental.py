@@ -38,6 +38,21 @@ def test_stream_with_restart_equals_batch(spark, data_root):
     got = streams.slot_schedule_view(streams.read_changelog(spark, sink, ["adunit", "day", "hour", "upr"]))
     assert_same_rows(got.collect(), profile.best_price_per_slot(log).collect())
 
+    # The slot table updated batch by batch, touching only the slots a batch changed.
+    ssink, schk = f"{base}/ssink", f"{base}/schk"
+    streams.run_to_end(streams.start_slot_schedule(streams.read_log_stream(spark, pattern, 2), ssink, schk))
+    assert spark.read.parquet(f"{ssink}/table").select("_batch").distinct().count() > 1
+    assert_same_rows(streams.read_slot_schedule(spark, ssink).collect(), profile.best_price_per_slot(log).collect())
+
+    # The online policy after the last batch equals the batch table policy.
+    from pricebandit import jobs
+    from pricebandit.operators import policy as pol
+
+    psink, pchk = f"{base}/psink", f"{base}/pchk"
+    streams.run_to_end(streams.start_online_policy(streams.read_log_stream(spark, pattern, 3), hol, psink, pchk))
+    want = pol.table_policy(jobs._ips(spark, d)).select(*pol.FEATURES, "upr", "est_cost", "weight")
+    assert_same_rows(streams.read_online_policy(spark, psink).collect(), want.collect())
+
     dsink, dchk = f"{base}/dsink", f"{base}/dchk"
     streams.run_to_end(streams.start_append(streams.dedupe(streams.read_log_stream(spark, pattern, 3)), dsink, dchk))
     assert_same_rows(spark.read.parquet(dsink).collect(), log.distinct().collect())
