@@ -56,3 +56,22 @@ def with_total(df: DataFrame, col: str, name: str) -> DataFrame:
     """
     total = df.agg(F.sum(col).alias(name)).withColumn("_tk", F.lit(0))
     return df.withColumn("_tk", F.lit(0)).join(F.broadcast(total), "_tk").drop("_tk")
+
+
+def number_rows(
+    df: DataFrame, order_cols: list[str], name: str, group_cols: list[str] | None = None, start: int = 0
+) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in ``order_cols`` order, restarting per group.
+
+    Built on :func:`dense_positions`, so neither a large group nor the whole
+    table is gathered into one task: each row's number is its global position
+    minus the first position of its group.
+    """
+    group_cols = group_cols or []
+    ordered = dense_positions(df, [F.col(c) for c in [*group_cols, *order_cols]], "_pos")
+    if group_cols:
+        firsts = ordered.groupBy(*group_cols).agg(F.min("_pos").alias("_first"))
+        ordered = ordered.join(firsts, group_cols)
+    else:
+        ordered = ordered.withColumn("_first", F.lit(1))
+    return ordered.withColumn(name, (F.col("_pos") - F.col("_first") + start).cast("int")).drop("_pos", "_first")

@@ -3,30 +3,27 @@
 Action ids number the distinct logged prices 0..K-1 in ascending numeric order
 (doubles that differ in any bit are different prices).  Feature codes number each
 feature's distinct values from 0 in code-point order.  Both are fitted with a
-distributed aggregation; the numbering itself runs over the aggregated
-vocabulary, which has one row per distinct price or value.
+distributed aggregation, and the numbering is range-partitioned, so neither the
+log nor a large vocabulary passes through a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebandit.functions.adunit import add_placement
 from pricebandit.functions.calendar import add_calendar_features
 from pricebandit.functions.reward import is_usable, usable_rows
+from pricebandit.operators.keys import number_rows
 
 CODED_FEATURES = ["page_type", "ad_position", "is_holiday", "is_weekend"]
 
 
 def fit_action_vocabulary(rows: DataFrame, price_col: str = "upr") -> DataFrame:
     """``(upr, action_id, rows)`` over the given rows (usable rows, repeats counted)."""
-    counted = rows.groupBy(price_col).agg(F.count(F.lit(1)).alias("rows"))
-    return counted.select(
-        F.col(price_col).alias("upr"),
-        (F.row_number().over(Window.orderBy(price_col)) - 1).cast("int").alias("action_id"),
-        "rows",
-    )
+    counted = rows.groupBy(F.col(price_col).alias("upr")).agg(F.count(F.lit(1)).alias("rows"))
+    return number_rows(counted, ["upr"], "action_id").select("upr", "action_id", "rows")
 
 
 def action_count(log: DataFrame) -> DataFrame:
@@ -71,9 +68,7 @@ def fit_feature_vocabulary(rows: DataFrame, features: list[str] | None = None) -
         ).alias("fv")
     ).select("fv.feature", "fv.value")
     distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    return distinct.withColumn(
-        "code", (F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1).cast("int")
-    )
+    return number_rows(distinct, ["value"], "code", group_cols=["feature"]).select("feature", "value", "code")
 
 
 def training_feature_rows(log: DataFrame, holidays: DataFrame) -> DataFrame:

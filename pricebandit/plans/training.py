@@ -19,6 +19,7 @@ from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations
 from pricebandit.operators.context import CONTEXT_COLS, context_cells
 from pricebandit.operators.policy import FEATURES, choose_prices, fit_ridge, ips_cells, table_policy
 from pricebandit.operators.vocab import encode_features, fit_feature_vocabulary
+from pricebandit.operators.keys import number_rows
 from pricebandit.session import cut_lineage
 from pricebandit.sources.model_store import load_model, save_model
 
@@ -70,12 +71,8 @@ def initial_training(spark: SparkSession, log: DataFrame, holidays: DataFrame, m
 
 def fit_action_vocabulary_from_cells(cells: DataFrame) -> DataFrame:
     """Action vocabulary from cells: rows per price are the summed cell counts."""
-    from pyspark.sql import Window
-
     per_price = cells.groupBy("upr").agg(F.sum("n_price").alias("rows"))
-    return per_price.select(
-        "upr", (F.row_number().over(Window.orderBy("upr")) - 1).cast("int").alias("action_id"), "rows"
-    )
+    return number_rows(per_price, ["upr"], "action_id").select("upr", "action_id", "rows")
 
 
 def coded_cells(log: DataFrame, holidays: DataFrame, codes: DataFrame) -> DataFrame:

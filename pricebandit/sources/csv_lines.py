@@ -135,13 +135,8 @@ def lexical_action_vocabulary(parsed: DataFrame) -> DataFrame:
 
     Over accepted lines with a price; '1.5' and '1.50' are different texts.
     """
-    from pyspark.sql import Window
+    from pricebandit.operators.keys import number_rows
 
     ok = parsed.where(F.col("reason").isNull() & F.col("upr_text").isNotNull())
     counted = ok.groupBy("upr_text").agg(F.count(F.lit(1)).alias("rows"), F.first("upr").alias("upr_value"))
-    return counted.select(
-        "upr_text",
-        "upr_value",
-        (F.row_number().over(Window.orderBy("upr_text")) - 1).cast("int").alias("action_id"),
-        "rows",
-    )
+    return number_rows(counted, ["upr_text"], "action_id").select("upr_text", "upr_value", "action_id", "rows")
