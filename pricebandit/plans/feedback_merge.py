@@ -17,14 +17,15 @@ LOG_COLUMNS = ["log_id", "date", "day", "hour", "adunit", "upr", "yield", "fill_
 
 
 def store_history(spark: SparkSession, root: str, history: DataFrame) -> str:
-    rows = history.dropDuplicates(["log_id"]).withColumn("merge_action", F.lit("history"))
+    # Copies of an id are identical in every column: a keys-only distinct keeps one.
+    rows = history.select(*LOG_COLUMNS).distinct().withColumn("merge_action", F.lit("history"))
     return write_version(spark, root, {"feedback": rows.repartition("log_id")})
 
 
 def upsert(spark: SparkSession, root: str, batch: DataFrame) -> str:
     """Upsert ``batch`` into the latest history version; publish the result."""
     current = read_part(spark, root, "feedback").select(*LOG_COLUMNS, F.lit(True).alias("_old"))
-    new = batch.dropDuplicates(["log_id"]).select(*LOG_COLUMNS, F.lit(True).alias("_new"))
+    new = batch.select(*LOG_COLUMNS).distinct().withColumn("_new", F.lit(True))
     joined = current.alias("h").join(new.alias("b"), "log_id", "full_outer")
     values = [F.when(F.col("b._new"), F.col(f"b.{c}")).otherwise(F.col(f"h.{c}")).alias(c) for c in LOG_COLUMNS[1:]]
     action = (
