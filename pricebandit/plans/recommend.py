@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pricebandit.functions.calendar import add_calendar_features
 from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
-from pricebandit.operators.policy import FEATURES, choose_prices, ips_cells, table_policy
+from pricebandit.operators.keys import join_null_safe
+from pricebandit.operators.policy import FEATURES, choose_prices, fit_ridge, ips_cells, score_linear, table_policy
 from pricebandit.operators.schedule import collate_schedule, contexts_to_price, dedupe_slots, schedule_json
 from pricebandit.operators.vocab import encode_features, fit_feature_vocabulary
 from pricebandit.plans.training import _parsed, fit_action_vocabulary_from_cells, placed_cells
@@ -34,23 +35,44 @@ class Recommendation:
     destination: str
 
 
-def fit_recommendation_model(spark: SparkSession, log: DataFrame, holidays: DataFrame, model_root: str) -> str:
-    """Fit vocabularies and the table policy on the deduplicated log; publish them."""
+def fit_recommendation_model(
+    spark: SparkSession, log: DataFrame, holidays: DataFrame, model_root: str, linear: bool = False
+) -> str:
+    """Fit vocabularies and the table policy on the deduplicated log; publish them.
+
+    With ``linear=True`` the linear policy's coefficients are fitted and saved too.
+    """
     rows = add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), holidays)
     cells = cut_lineage(placed_cells(rows))
     train = _parsed(cells)
-    return save_model(
-        spark,
-        model_root,
+    ips = ips_cells(train, FEATURES)
+    parts = dict(
         action_vocabulary=fit_action_vocabulary_from_cells(cells),
         feature_vocabulary=fit_feature_vocabulary(train),
-        policy=table_policy(ips_cells(train, FEATURES), FEATURES),
+        policy=table_policy(ips, FEATURES),
     )
-
-
-def price_contexts(contexts: DataFrame, holidays: DataFrame, policy: DataFrame) -> DataFrame:
-    """Distinct complete contexts with the policy's price (or the fallback)."""
-    return choose_prices(contexts_to_price(contexts, holidays), policy, FEATURES)
+    if linear:
+        parts["coefficients"] = fit_ridge(ips, FEATURES)
+    return save_model(spark, model_root, **parts)
+
+
+def price_contexts(
+    contexts: DataFrame, holidays: DataFrame, policy: DataFrame, coefficients: DataFrame | None = None
+) -> DataFrame:
+    """Distinct complete contexts with the policy's price.
+
+    A feature combination the table policy has seen gets its choice.  An unseen
+    one gets the fallback price, or, when ``coefficients`` are given, the linear
+    policy's choice for exactly that combination.
+    """
+    featured = contexts_to_price(contexts, holidays)
+    if coefficients is None:
+        return choose_prices(featured, policy, FEATURES)
+    seen = policy.where(F.col("day").isNotNull()).select(*FEATURES, F.lit(True).alias("_seen"))
+    marked = join_null_safe(featured, seen, FEATURES, "left")
+    known = choose_prices(marked.where(F.col("_seen")).drop("_seen"), policy, FEATURES)
+    unknown = score_linear(marked.where(F.col("_seen").isNull()).drop("_seen"), coefficients, FEATURES)
+    return known.unionByName(unknown.drop("predicted_cost"))
 
 
 def scoring_set(contexts: DataFrame, holidays: DataFrame, codes: DataFrame) -> DataFrame:
@@ -75,12 +97,20 @@ def recommend(
     contexts: DataFrame,
     model_root: str,
     out_dir: str,
+    unseen: str = "fallback",
 ) -> Recommendation:
-    fit_recommendation_model(spark, log, holidays, model_root)
+    """Fit and publish the model, score the contexts with it and publish the schedule.
+
+    ``unseen`` decides how feature combinations the log never showed are priced:
+    ``'fallback'`` (one price for all of them) or ``'linear'`` (the linear policy).
+    """
+    if unseen not in ("fallback", "linear"):
+        raise ValueError("unseen must be 'fallback' or 'linear'")
+    fit_recommendation_model(spark, log, holidays, model_root, linear=unseen == "linear")
     model = load_model(spark, model_root)
     # Both are read again by the run summary; cached, and recomputed from their
     # short lineage if an executor holding blocks is lost.
-    priced = price_contexts(contexts, holidays, model["policy"]).persist()
+    priced = price_contexts(contexts, holidays, model["policy"], model.get("coefficients")).persist()
     slots = dedupe_slots(priced)
     schedule = collate_schedule(slots).persist()
     period = contexts.agg(F.min("date").alias("start_date"), F.max("date").alias("end_date")).first()

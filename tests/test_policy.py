@@ -134,3 +134,27 @@ def test_initial_training_agrees_with_table_policy(spark, data_root):
     joined = choices.join(table.select(*FEATS, F.col("upr").alias("t")), FEATS)
     assert joined.where(F.col("upr") != F.col("t")).count() == 0
     assert choices.where(F.col("action_id").isNull()).count() == 0
+
+
+def test_recommendation_can_price_unseen_combinations_linearly(spark, data_root):
+    from pricebandit.operators.schedule import contexts_to_price
+    from pricebandit.plans import recommend
+    from pricebandit.session import fresh_dir
+    from pricebandit.sources.model_store import load_model
+    from pricebandit.sources.tables import read_feedback_log, read_holidays, read_scoring_contexts
+
+    d = os.path.join(data_root, "sf0.01")
+    log, hol, ctx = read_feedback_log(spark, d), read_holidays(spark, d), read_scoring_contexts(spark, d)
+    root = fresh_dir(spark, "m")
+    run = recommend.recommend(spark, log, hol, ctx, root, fresh_dir(spark, "s"), unseen="linear")
+    model = load_model(spark, root)
+    keys = ["date", "adunit", "hour"]
+    table = pol.choose_prices(contexts_to_price(ctx, hol), model["policy"]).select(*keys, F.col("upr").alias("t"))
+    linear = pol.score_linear(contexts_to_price(ctx, hol), model["coefficients"]).select(*keys, F.col("upr").alias("l"))
+    seen = model["policy"].where(F.col("day").isNotNull()).select(*FEATS, F.lit(True).alias("seen"))
+    both = run.priced.join(table, keys).join(linear, keys)
+    both = both.join(seen, [both[f].eqNullSafe(seen[f]) for f in FEATS], "left")
+    assert run.priced.count() == table.count()
+    assert both.where(F.col("seen") & (F.col("upr") != F.col("t"))).count() == 0
+    assert both.where(F.col("seen").isNull() & (F.col("upr") != F.col("l"))).count() == 0
+    assert both.where(F.col("seen").isNull()).count() > 0
