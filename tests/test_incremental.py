@@ -110,3 +110,19 @@ def test_hourly_reward_stream_closes_hours_and_matches_batch(spark, odd_dir):
     rows = rows.where(F.col("loaded_at") <= F.col("event_start") + F.make_dt_interval(F.lit(0), F.lit(49)))
     want = rows.groupBy("adunit", "event_start").agg(F.count(F.lit(1)).alias("rows"), F.sum("reward").alias("total_reward"))
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_stream_dedupe_drops_redeliveries_in_later_files(spark, odd_dir):
+    log = read_feedback_log(spark, odd_dir)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = log.where(F.col("loaded_at") < F.lit("2023-01-01").cast("timestamp_ntz"))
+    later = log.where(F.col("loaded_at") >= F.lit("2023-01-01").cast("timestamp_ntz"))
+    first.coalesce(1).write.parquet(f"{base}/in/part-1")
+    later.coalesce(1).write.parquet(f"{base}/in/part-2")
+    # Re-deliveries of early observations arrive again in a much later file.
+    first.sample(fraction=0.2, seed=3).coalesce(1).write.parquet(f"{base}/in/part-3")
+    sink, chk = f"{base}/sink", f"{base}/chk"
+    streams.run_to_end(streams.start_append(streams.dedupe(streams.read_log_stream(spark, f"{base}/in/part-*/*.parquet", 1)), sink, chk))
+    out = spark.read.parquet(sink)
+    assert out.count() == out.select("log_id").distinct().count()
+    assert_same_rows(out.collect(), log.distinct().collect())
