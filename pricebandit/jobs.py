@@ -65,6 +65,7 @@ def calendar_flags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def holiday_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct log dates with a holiday flag and their normalised holiday names."""
     return prof.holiday_flags(_log(spark, d), _hol(spark, d))
 
 
@@ -74,24 +75,29 @@ def holiday_calendar_for_log(spark: SparkSession, d: str) -> DataFrame:
 
 
 def union_calendars(spark: SparkSession, d: str) -> DataFrame:
+    """Calendar rows grouped by exact (date, name) with their number of copies and the year."""
     return prof.calendar_copies(_hol(spark, d))
 
 
 def parse_adunit(spark: SparkSession, d: str) -> DataFrame:
+    """Every distinct ad-unit path with its piece count, page type and ad position."""
     units = _log(spark, d).select("adunit").where(F.col("adunit").isNotNull()).distinct()
     pieces, page_type, ad_position = parse_adunit_cols(F.col("adunit"))
     return units.select("adunit", pieces.cast("int").alias("pieces"), page_type.alias("page_type"), ad_position.alias("ad_position"))
 
 
 def context_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rows per pricing context and per context and price: the counts behind the propensity."""
     return ctx.context_counts(_log(spark, d), _hol(spark, d))
 
 
 def action_probability(spark: SparkSession, d: str) -> DataFrame:
+    """Each usable row with the in-sample frequency of its price in its context."""
     return ctx.action_probability(_log(spark, d), _hol(spark, d))
 
 
 def price_coverage_per_context(spark: SparkSession, d: str) -> DataFrame:
+    """Per context, how many prices were tried and how concentrated the trials were."""
     return ctx.price_coverage(_log(spark, d), _hol(spark, d))
 
 
@@ -100,32 +106,39 @@ def price_coverage_per_context(spark: SparkSession, d: str) -> DataFrame:
 
 
 def action_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct logged prices numbered 0..K-1 in ascending order, with their row counts."""
     return vocab.fit_action_vocabulary(usable_rows(_log(spark, d)))
 
 
 def action_count(spark: SparkSession, d: str) -> DataFrame:
+    """K, the number of distinct prices among usable rows, with usable and total row counts."""
     return vocab.action_count(_log(spark, d))
 
 
 def encode_actions(spark: SparkSession, d: str) -> DataFrame:
+    """Each usable row's price replaced by its action id."""
     rows = usable_rows(_log(spark, d))
     return vocab.encode_actions(rows, vocab.fit_action_vocabulary(rows)).select("log_id", "upr", "action_id")
 
 
 def decode_actions(spark: SparkSession, d: str) -> DataFrame:
+    """Every action id of the fitted vocabulary with its price; unknown ids raise."""
     fitted = vocab.fit_action_vocabulary(usable_rows(_log(spark, d)))
     return vocab.decode_actions(fitted.select("action_id"), fitted).select("action_id", "upr")
 
 
 def feature_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """Codes for page type, ad position and the two flags, numbered per feature in text order."""
     return vocab.fit_feature_vocabulary(vocab.training_feature_rows(_log(spark, d), _hol(spark, d)))
 
 
 def action_vocabulary_lexical(spark: SparkSession, d: str) -> DataFrame:
+    """Price texts from the raw exports numbered in text order, for string-typed inputs."""
     return csv_lines.lexical_action_vocabulary(csv_lines.parse_export_lines(read_log_lines(spark, d)))
 
 
 def encode_with_saved_vocab(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct scoring contexts with feature values and their saved codes (null when unknown)."""
     coded = recommend.scoring_set(read_scoring_contexts(spark, d), _hol(spark, d), read_feature_codes(spark, d))
     return coded.select(
         "date", "adunit", "hour", "day", "page_type", "ad_position", "is_holiday", "is_weekend",
@@ -134,6 +147,7 @@ def encode_with_saved_vocab(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unseen_feature_values(spark: SparkSession, d: str) -> DataFrame:
+    """Feature values in the log and the contexts that the saved codes do not know."""
     hol, codes = _hol(spark, d), read_feature_codes(spark, d)
     from pricebandit.functions.adunit import add_placement
 
@@ -150,62 +164,77 @@ def unseen_feature_values(spark: SparkSession, d: str) -> DataFrame:
 
 
 def feedback_null_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Missing values per log column (NaN counts as missing), in table order."""
     return prof.null_counts(_log(spark, d))
 
 
 def feedback_quality_report(spark: SparkSession, d: str) -> DataFrame:
+    """Rows failing each data-quality check, from one pass over the log."""
     return prof.quality_report(_log(spark, d))
 
 
 def weekday_mismatch_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Dates whose exported weekday disagrees with the calendar, with the shift."""
     return prof.weekday_mismatches(_log(spark, d))
 
 
 def late_rows_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per arrival day: rows, rows at least 48 hours late, the largest delay and oldest date."""
     return prof.late_rows(_log(spark, d))
 
 
 def hot_adunit_share(spark: SparkSession, d: str) -> DataFrame:
+    """Ad units ranked by their share of log rows, exposing skew."""
     return prof.hot_adunits(_log(spark, d))
 
 
 def price_response_curve(spark: SparkSession, d: str) -> DataFrame:
+    """Per ad unit and price: rows, mean fill rate, yield and reward, and share of trials."""
     return prof.price_response(_log(spark, d))
 
 
 def placement_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Traffic, usable rows, ad units and reward per page type and position."""
     return prof.placement_summary(_log(spark, d))
 
 
 def calendar_reward_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Mean reward, fill rate and price per page type, weekday, hour and holiday state."""
     return prof.calendar_reward_profile(_log(spark, d), _hol(spark, d))
 
 
 def approx_distinct_contexts(spark: SparkSession, d: str) -> DataFrame:
+    """Per ad unit, usable rows and an estimate of its distinct date-hour contexts."""
     return prof.approx_distinct_contexts(_log(spark, d))
 
 
 def approx_reward_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Per ad unit, approximate median and 90th percentile of reward."""
     return prof.approx_reward_quantiles(_log(spark, d))
 
 
 def approx_top_adunits(spark: SparkSession, d: str) -> DataFrame:
+    """Ad units holding at least 1% of log rows, with their row counts."""
     return prof.top_adunits(_log(spark, d))
 
 
 def logged_price_list(spark: SparkSession, d: str) -> DataFrame:
+    """Per ad unit, the sorted distinct prices it was tried at."""
     return prof.logged_prices(_log(spark, d))
 
 
 def date_range(spark: SparkSession, d: str) -> DataFrame:
+    """First and last date and row counts of the log and of the contexts, before cleaning."""
     return prof.date_range(_log(spark, d), read_scoring_contexts(spark, d))
 
 
 def distinct_log_rows(spark: SparkSession, d: str) -> DataFrame:
+    """The log with exact repeats removed."""
     return prof.distinct_rows(_log(spark, d))
 
 
 def distinct_contexts(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct scoring-export lines with the number of lines behind each."""
     return sched.distinct_contexts(read_scoring_contexts(spark, d))
 
 
@@ -215,10 +244,12 @@ def adunit_monthly_trend(spark: SparkSession, d: str) -> DataFrame:
 
 
 def best_price_per_context(spark: SparkSession, d: str) -> DataFrame:
+    """Per context, the price with the lowest mean cost and its share of trials."""
     return prof.best_price_per_context(_log(spark, d), _hol(spark, d))
 
 
 def best_price_per_slot(spark: SparkSession, d: str) -> DataFrame:
+    """Per ad unit, weekday and hour (holidays ignored), the best-earning price."""
     return prof.best_price_per_slot(_log(spark, d))
 
 
@@ -234,6 +265,7 @@ def load_feedback_csv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def csv_reject_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Quarantined export lines per file and reason, with the first line number."""
     parsed = csv_lines.parse_export_lines(read_log_lines(spark, d))
     return csv_lines.reject_summary(csv_lines.rejected_lines(parsed))
 
@@ -247,26 +279,32 @@ def _ips(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ips_cost_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Per feature combination and price: rows, inverse-propensity weight and cost estimate."""
     return pol.ips_report(_ips(spark, d))
 
 
 def table_policy_choices(spark: SparkSession, d: str) -> DataFrame:
+    """The lowest-cost price per feature combination, plus the fallback price."""
     return pol.table_policy(_ips(spark, d)).select(*pol.FEATURES, "upr", "est_cost", "weight")
 
 
 def policy_value_estimate(spark: SparkSession, d: str) -> DataFrame:
+    """Self-normalised inverse-propensity value of the table policy against the logged cost."""
     return evaluation.policy_value_estimate(_log(spark, d), _hol(spark, d))
 
 
 def holdout_policy_evaluation(spark: SparkSession, d: str) -> DataFrame:
+    """The table policy trained before a date and evaluated on the traffic after it."""
     return evaluation.holdout_evaluation(_log(spark, d), _hol(spark, d), HOLDOUT_FROM)
 
 
 def fit_ridge_cost_model(spark: SparkSession, d: str) -> DataFrame:
+    """Per-price ridge coefficients of the linear cost model."""
     return pol.fit_ridge(_ips(spark, d))
 
 
 def vectorize_features(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct training feature combinations as named tokens, with their rows."""
     cells = _ips(spark, d)
     combos = cells.groupBy(*pol.FEATURES).agg(F.sum("n").alias("rows"))
     tokens = F.array(*[F.concat(F.lit(f + "="), F.col(f).cast("string")) for f in pol.FEATURES])
@@ -278,12 +316,14 @@ def _scoring_features(spark: SparkSession, d: str) -> DataFrame:
 
 
 def score_linear_policy(spark: SparkSession, d: str) -> DataFrame:
+    """Every distinct scoring context priced by the linear policy, unseen ones included."""
     coefs = pol.fit_ridge(_ips(spark, d))
     scored = pol.score_linear(_scoring_features(spark, d), coefs)
     return scored.select("date", "adunit", "hour", "day", "upr", "predicted_cost")
 
 
 def epsilon_exploration(spark: SparkSession, d: str) -> DataFrame:
+    """Greedy prices with a reproducible share of contexts priced uniformly at random."""
     log = _log(spark, d)
     policy = pol.table_policy(_ips(spark, d))
     greedy = pol.choose_prices(_scoring_features(spark, d), policy, price_col="greedy_upr")
@@ -298,11 +338,13 @@ def epsilon_exploration(spark: SparkSession, d: str) -> DataFrame:
 
 
 def initial_training(spark: SparkSession, d: str) -> DataFrame:
+    """First training run: fit and publish a model; the chosen price per feature combination."""
     run = training.initial_training(spark, _log(spark, d), _hol(spark, d), fresh_dir(spark, "models"))
     return run.choices
 
 
 def retrain_policy(spark: SparkSession, d: str) -> DataFrame:
+    """Retraining on the deduplicated log with the saved codes; the choice per coded combination."""
     run, _ = training.retrain(
         spark, _log(spark, d), _hol(spark, d), read_feature_codes(spark, d), fresh_dir(spark, "models")
     )
@@ -310,11 +352,13 @@ def retrain_policy(spark: SparkSession, d: str) -> DataFrame:
 
 
 def prepare_training_set(spark: SparkSession, d: str) -> DataFrame:
+    """Deduplicated usable rows with coded features, action id, cost and propensity."""
     out = training.prepare_training_set(_log(spark, d), _hol(spark, d), read_feature_codes(spark, d))
     return out.drop("cost_e4", "n_price", "n_context")
 
 
 def export_training_examples(spark: SparkSession, d: str) -> DataFrame:
+    """Fully coded training rows as text learning examples."""
     rows = training.prepare_training_set(_log(spark, d), _hol(spark, d), read_feature_codes(spark, d))
     return training.training_example_lines(rows)
 
@@ -350,30 +394,37 @@ def _slots(spark: SparkSession, d: str) -> DataFrame:
 
 
 def attach_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Every distinct scoring context with the policy's price, joined on its keys."""
     return _priced(spark, d).select("date", "adunit", "day", "hour", "upr")
 
 
 def dedupe_slots(spark: SparkSession, d: str) -> DataFrame:
+    """One priced context per ad unit, weekday and hour: the earliest date wins."""
     return _slots(spark, d)
 
 
 def hourly_price_lists(spark: SparkSession, d: str) -> DataFrame:
+    """Per ad unit and weekday, the slot hours and their prices in hour order."""
     return sched.hourly_price_lists(_slots(spark, d))
 
 
 def price_schedule_json(spark: SparkSession, d: str) -> DataFrame:
+    """The whole schedule as the single JSON object the ad server imports."""
     return sched.schedule_json(sched.collate_schedule(_slots(spark, d)))
 
 
 def dense_price_schedule(spark: SparkSession, d: str) -> DataFrame:
+    """The schedule as a fixed 7 x 24 grid per ad unit, gaps left null."""
     return sched.dense_schedule(_slots(spark, d))
 
 
 def sort_slots(spark: SparkSession, d: str) -> DataFrame:
+    """Slot prices numbered in ad unit, weekday and hour order."""
     return sched.sort_slots(_slots(spark, d))
 
 
 def preview_slots(spark: SparkSession, d: str) -> DataFrame:
+    """The first twenty slots in schedule order."""
     return sched.preview_slots(_slots(spark, d))
 
 
@@ -385,14 +436,17 @@ def _recommend_run(spark: SparkSession, d: str) -> recommend.Recommendation:
 
 
 def recommend_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Fit, publish and apply the model; the nested schedule per ad unit (also written as JSON)."""
     return _recommend_run(spark, d).schedule
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Period, contexts priced, ad units, status and the path the schedule was written to."""
     return _recommend_run(spark, d).summary
 
 
 def prepare_scoring_set(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct scoring contexts with weekday, hour and the four saved feature codes."""
     coded = recommend.scoring_set(read_scoring_contexts(spark, d), _hol(spark, d), read_feature_codes(spark, d))
     return coded.select(
         "date", "adunit", "day", "hour", "is_holiday_code", "is_weekend_code", "page_type_code", "ad_position_code"
@@ -400,6 +454,7 @@ def prepare_scoring_set(spark: SparkSession, d: str) -> DataFrame:
 
 
 def export_scoring_examples(spark: SparkSession, d: str) -> DataFrame:
+    """Fully coded scoring contexts as text examples."""
     coded = recommend.scoring_set(read_scoring_contexts(spark, d), _hol(spark, d), read_feature_codes(spark, d))
     return recommend.scoring_example_lines(coded)
 
@@ -409,6 +464,7 @@ def export_scoring_examples(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_new_feedback(spark: SparkSession, d: str) -> DataFrame:
+    """Stored history upserted with a newer batch by log_id, with the action per id."""
     log = _log(spark, d)
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
     history, batch = log.where(F.col("loaded_at") < cutoff), log.where(F.col("loaded_at") >= cutoff)
@@ -439,6 +495,7 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def stream_context_price_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Streamed counts, propensities and mean costs per context and price."""
     sink, chk = _stream_dirs(spark, "stream_context_price_stats")
     stream = streams.read_log_stream(spark, _log_files(d))
     streams.run_to_end(streams.start_changelog(streams.context_price_state(stream, _hol(spark, d)), sink, chk))
@@ -447,6 +504,7 @@ def stream_context_price_stats(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_hourly_reward(spark: SparkSession, d: str) -> DataFrame:
+    """Streamed reward per ad unit and event hour, counting rows up to 48 hours late."""
     sink, chk = _stream_dirs(spark, "stream_hourly_reward")
     stream = streams.read_log_stream(spark, _log_files(d))
     streams.run_to_end(streams.start_changelog(streams.hourly_reward(stream), sink, chk))
@@ -454,6 +512,7 @@ def stream_hourly_reward(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_late_row_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Streamed rows that arrived after their event hour closed, with their lateness."""
     sink, chk = _stream_dirs(spark, "stream_late_rows")
     stream = streams.read_log_stream(spark, _log_files(d))
     streams.run_to_end(streams.start_append(streams.late_rows(stream), sink, chk))
@@ -461,6 +520,7 @@ def stream_late_row_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_dedupe_feedback(spark: SparkSession, d: str) -> DataFrame:
+    """The streamed log with every observation passed exactly once."""
     sink, chk = _stream_dirs(spark, "stream_dedupe")
     stream = streams.read_log_stream(spark, _log_files(d))
     streams.run_to_end(streams.start_append(streams.dedupe(stream), sink, chk))
@@ -468,6 +528,7 @@ def stream_dedupe_feedback(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_price_schedule(spark: SparkSession, d: str) -> DataFrame:
+    """The best price per slot, kept current batch by batch from the stream."""
     sink, chk = _stream_dirs(spark, "stream_price_schedule")
     stream = streams.read_log_stream(spark, _log_files(d))
     streams.run_to_end(streams.start_slot_schedule(stream, sink, chk))
