@@ -118,7 +118,13 @@ def recommend(
     destination = f"{out_dir.rstrip('/')}/floor_prices_{start}_{end}.json"
     schedule_json(schedule).write.mode("errorifexists").text(destination)
     summary = run_summary(contexts, priced, schedule, destination)
-    summary.write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/run_summary_{start}_{end}.json")
+    summary_path = f"{out_dir.rstrip('/')}/run_summary_{start}_{end}.json"
+    summary.write.mode("errorifexists").json(summary_path)
+    # Outputs are published; release the cache.  The returned frames recompute
+    # from the published model if read again, and the summary is read back.
+    schedule.unpersist()
+    priced.unpersist()
+    summary = spark.read.schema(summary.schema).json(summary_path)
     return Recommendation(priced, slots, schedule, summary, destination)
 
 
