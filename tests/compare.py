@@ -20,7 +20,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, float) else f"{v:.6e}") for v in row)
+    """Sort key: exact, so distinct prices that differ in the last bits never tie."""
+    return tuple((0, 0.0, "") if v is None else (1, v, "") if isinstance(v, (int, float)) and not isinstance(v, bool)
+                 else (2, 0.0, repr(v)) for v in row)
 
 
 def _close(a, b, tol):
