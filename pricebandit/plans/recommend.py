@@ -128,6 +128,16 @@ def recommend(
     return Recommendation(priced, slots, schedule, summary, destination)
 
 
+def write_schedule_records(schedule: DataFrame, path: str) -> str:
+    """Write the schedule as JSON lines, one record per ad unit, by many tasks.
+
+    This form grows with the number of ad units without ever gathering them in
+    one task; the single JSON object is the import format of the ad server.
+    """
+    schedule.select("adunit", "collated_uprs").write.mode("errorifexists").json(path)
+    return path
+
+
 def run_summary(contexts: DataFrame, priced: DataFrame, schedule: DataFrame, destination: str) -> DataFrame:
     """One row: the period covered, contexts priced, ad units, status and path."""
     period = contexts.agg(

@@ -59,3 +59,14 @@ def test_positions(spark):
     assert [(r.adunit, r.day, r.hour) for r in rows] == [("/a", 0, 2), ("/a", 0, 10), ("/a", 2, 0), ("/b", 1, 23), ('/c "q"', 1, 24)]
     top = preview_slots(slots, 2).orderBy("position").collect()
     assert [(r.position, r.hour) for r in top] == [(1, 2), (2, 10)]
+
+
+def test_schedule_records_round_trip(spark):
+    import tempfile
+
+    from pricebandit.plans.recommend import write_schedule_records
+
+    schedule = collate_schedule(dedupe_slots(priced(spark)))
+    path = write_schedule_records(schedule, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/records")
+    back = {r.adunit: [list(d) for d in r.collated_uprs] for r in spark.read.schema(schedule.schema).json(path).collect()}
+    assert back == {r.adunit: [list(d) for d in r.collated_uprs] for r in schedule.collect()}
