@@ -18,6 +18,9 @@ from pricebandit.operators.keys import dense_positions, with_total
 
 NAN_AS_NULL = ("upr", "yield", "fill_rate")
 
+# Characters removed when text is trimmed of white space.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def null_counts(log: DataFrame) -> DataFrame:
     """Per column, in table order: nulls (NaN counts for the metrics), rows, share."""
@@ -51,7 +54,7 @@ def quality_report(log: DataFrame) -> DataFrame:
         "hour_out_of_range": F.col("hour").isNotNull() & ~F.col("hour").between(0, 23),
         "null_key": F.col("date").isNull() | F.col("hour").isNull() | F.col("adunit").isNull() | F.col("upr").isNull(),
         "adunit_unparsed": F.col("adunit").isNotNull() & page_type.isNull(),
-        "adunit_untrimmed": F.col("adunit") != F.trim(F.col("adunit"), F.lit(" \t\n\r\f\u000b")),
+        "adunit_untrimmed": F.col("adunit") != F.trim(F.col("adunit"), F.lit(WHITE_SPACE)),
         "day_mismatch": F.col("day").isNotNull() & F.col("date").isNotNull() & (F.col("day") != weekday_of(F.col("date"))),
     }
     one = log.agg(
@@ -250,7 +253,7 @@ def holiday_flags(log: DataFrame, holidays: DataFrame) -> DataFrame:
     per_date = log.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     names = (
         holidays.where(F.col("date").isNotNull())
-        .select("date", F.upper(F.trim(F.col("holiday"))).alias("name"))
+        .select("date", F.upper(F.trim(F.col("holiday"), F.lit(WHITE_SPACE))).alias("name"))
         .groupBy("date")
         .agg(F.sort_array(F.collect_set("name")).alias("holiday_names"))
     )

@@ -314,7 +314,7 @@ FROM feedback_log
 
 HOLIDAY_FLAGS = """
 WITH d AS (SELECT date, count(*) AS rows FROM feedback_log WHERE date IS NOT NULL GROUP BY date),
-h AS (SELECT date, list_sort(list(DISTINCT upper(trim(holiday)))) AS names FROM public_holidays GROUP BY date)
+h AS (SELECT date, list_sort(list(DISTINCT upper(trim(holiday, E' \t\n\r\x0B\x0C')))) AS names FROM public_holidays GROUP BY date)
 SELECT d.date, CASE WHEN h.names IS NULL THEN 'no' ELSE 'yes' END AS is_holiday,
        coalesce(h.names, []) AS holiday_names, d.rows
 FROM d LEFT JOIN h ON d.date = h.date

@@ -116,3 +116,16 @@ def test_easter_and_calendar(spark):
 def test_json_number(spark, value, text):
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(json_number(F.col("x")).alias("t")).first().t == text
+
+
+def test_holiday_names_are_trimmed_and_merged(spark):
+    from pricebandit.operators.profile import holiday_flags
+
+    rows = [(1, D(2024, 12, 25), 2, 1.0, 1.0, 1.0), (2, D(2024, 12, 25), 2, 1.0, 1.0, 1.0), (3, D(2024, 12, 27), 2, 1.0, 1.0, 1.0)]
+    hol = spark.createDataFrame(
+        [(D(2024, 12, 25), "Christmas Day"), (D(2024, 12, 25), "CHRISTMAS DAY \t"), (D(2024, 12, 25), "Christmas Day")],
+        HOLIDAYS_SCHEMA,
+    )
+    got = {r.date: r for r in holiday_flags(log_df(spark, rows), hol).collect()}
+    assert (got[D(2024, 12, 25)].is_holiday, got[D(2024, 12, 25)].holiday_names, got[D(2024, 12, 25)].rows) == ("yes", ["CHRISTMAS DAY"], 2)
+    assert (got[D(2024, 12, 27)].is_holiday, got[D(2024, 12, 27)].holiday_names) == ("no", [])
