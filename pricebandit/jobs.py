@@ -498,9 +498,8 @@ def stream_context_price_stats(spark: SparkSession, d: str) -> DataFrame:
     """Streamed counts, propensities and mean costs per context and price."""
     sink, chk = _stream_dirs(spark, "stream_context_price_stats")
     stream = streams.read_log_stream(spark, _log_files(d))
-    streams.run_to_end(streams.start_changelog(streams.context_price_state(stream, _hol(spark, d)), sink, chk))
-    state = streams.read_changelog(spark, sink, [*ctx.CONTEXT_COLS, "upr"])
-    return streams.context_price_view(state)
+    streams.run_to_end(streams.start_context_stats(stream, _hol(spark, d), sink, chk))
+    return streams.read_context_stats(spark, sink)
 
 
 def stream_hourly_reward(spark: SparkSession, d: str) -> DataFrame:

@@ -286,3 +286,15 @@ def read_online_policy(spark: SparkSession, sink: str) -> DataFrame:
     table = spark.read.parquet(f"{sink}/table")
     newest = table.agg(F.max("_batch").alias("_batch"))
     return table.join(newest, "_batch", "left_semi").drop("_batch")
+
+
+def start_context_stats(stream: DataFrame, holidays: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep counts, propensities and mean costs current for every context a batch touched."""
+    return start_derived(
+        context_price_state(stream, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], CONTEXT_COLS,
+        context_price_view,
+    )
+
+
+def read_context_stats(spark: SparkSession, sink: str) -> DataFrame:
+    return read_changelog(spark, f"{sink}/table", [*CONTEXT_COLS, "upr"])

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from pricebandit.operators import profile
+from pricebandit.operators import context, profile
 from pricebandit.plans import feedback_merge, resume
 from pricebandit.sources.tables import read_feedback_log, read_holidays
 from pricebandit.streaming import feedback_streams as streams
@@ -44,6 +44,13 @@ def test_stream_with_restart_equals_batch(spark, data_root):
     assert spark.read.parquet(f"{ssink}/table").select("_batch").distinct().count() > 1
     assert_same_rows(streams.read_slot_schedule(spark, ssink).collect(), profile.best_price_per_slot(log).collect())
 
+    # Context statistics kept current batch by batch equal the batch statistics.
+    csink, cchk = f"{base}/csink", f"{base}/cchk"
+    streams.run_to_end(streams.start_context_stats(streams.read_log_stream(spark, pattern, 2), hol, csink, cchk))
+    want_stats = streams.context_price_view(context.context_cells(context.usable_with_context(log, hol)).select(
+        *context.CONTEXT_COLS, "upr", F.col("n_price").alias("n"), "sum_cost_e4"))
+    assert_same_rows(streams.read_context_stats(spark, csink).collect(), want_stats.collect())
+
     # The online policy after the last batch equals the batch table policy.
     from pricebandit import jobs
     from pricebandit.operators import policy as pol
