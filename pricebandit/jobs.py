@@ -40,6 +40,12 @@ MERGE_CUTOFF = _dt.datetime(2024, 6, 1)
 RESUME_STOP_AFTER = _dt.date(2023, 6, 30)
 EPSILON = 0.1
 EXPLORATION_SEED = 20240101
+CHANGE_WINDOW_DAYS = 28
+
+
+def _ntz(moment: _dt.datetime):
+    """A TIMESTAMP_NTZ literal, built from text so no time zone is applied."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _log(spark, d):
@@ -382,17 +388,37 @@ def model_round_trip(spark: SparkSession, d: str) -> DataFrame:
 # Recommendation and the schedule
 
 
-def _priced(spark: SparkSession, d: str) -> DataFrame:
-    log, hol = _log(spark, d), _hol(spark, d)
+def _priced_with(log: DataFrame, hol: DataFrame, contexts: DataFrame) -> DataFrame:
     cells = training.placed_cells(add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), hol))
     policy = pol.table_policy(pol.ips_cells(training._parsed(cells)))
-    return recommend.price_contexts(read_scoring_contexts(spark, d), hol, policy)
+    return recommend.price_contexts(contexts, hol, policy)
+
+
+def _priced(spark: SparkSession, d: str) -> DataFrame:
+    return _priced_with(_log(spark, d), _hol(spark, d), read_scoring_contexts(spark, d))
 
 
 def _slots(spark: SparkSession, d: str) -> DataFrame:
     return sched.dedupe_slots(_priced(spark, d))
 
 
+def price_schedule_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Slot prices now against those the log supported four weeks earlier, with the kind of change.
+
+    The earlier schedule is fitted on the rows that had arrived four weeks before
+    the latest arrival; both price the same scoring contexts.
+    """
+    log, hol = _log(spark, d), _hol(spark, d)
+    latest = log.agg(F.max("loaded_at").alias("m")).first()["m"]
+    cutoff = latest - _dt.timedelta(days=CHANGE_WINDOW_DAYS)
+    earlier = log.where(F.col("loaded_at") < _ntz(cutoff))
+    contexts = read_scoring_contexts(spark, d)
+    return sched.schedule_changes(
+        sched.dedupe_slots(_priced_with(earlier, hol, contexts)),
+        sched.dedupe_slots(_priced_with(log, hol, contexts)),
+    )
+
+
 def attach_predictions(spark: SparkSession, d: str) -> DataFrame:
     """Every distinct scoring context with the policy's price, joined on its keys."""
     return _priced(spark, d).select("date", "adunit", "day", "hour", "upr")
@@ -466,7 +492,7 @@ def export_scoring_examples(spark: SparkSession, d: str) -> DataFrame:
 def merge_new_feedback(spark: SparkSession, d: str) -> DataFrame:
     """Stored history upserted with a newer batch by log_id, with the action per id."""
     log = _log(spark, d)
-    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp_ntz")
+    cutoff = _ntz(MERGE_CUTOFF)
     history, batch = log.where(F.col("loaded_at") < cutoff), log.where(F.col("loaded_at") >= cutoff)
     return feedback_merge.merge_feedback(spark, fresh_dir(spark, "feedback_history"), history, batch)
 

@@ -120,3 +120,21 @@ def preview_slots(slots: DataFrame, n: int = 20) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*SLOT)).cast("bigint").alias("position"), *SLOT, "upr"
     )
+
+
+def schedule_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Compare two slot tables per ad unit, weekday and hour.
+
+    ``change`` is 'added' (slot only in the current schedule), 'removed' (only in
+    the previous), 'changed' (price differs) or 'same'.
+    """
+    old = previous.select(*SLOT, F.col("upr").alias("previous_upr"))
+    new = current.select(*SLOT, "upr")
+    both = old.join(new, SLOT, "full_outer")
+    change = (
+        F.when(F.col("previous_upr").isNull(), "added")
+        .when(F.col("upr").isNull(), "removed")
+        .when(F.col("previous_upr") != F.col("upr"), "changed")
+        .otherwise("same")
+    )
+    return both.select(*SLOT, "previous_upr", "upr", change.alias("change"))
