@@ -220,7 +220,7 @@ def approx_reward_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_top_adunits(spark: SparkSession, d: str) -> DataFrame:
-    """Ad units holding at least 1% of log rows, with their row counts."""
+    """Ad units holding at least 1% of log rows, with row counts estimated in one bounded-memory pass."""
     return prof.top_adunits(_log(spark, d))
 
 

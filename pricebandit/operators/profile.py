@@ -194,17 +194,86 @@ def approx_reward_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     return out.select("adunit", "rows", F.col("_q")[0].alias("reward_p50"), F.col("_q")[1].alias("reward_p90"))
 
 
-def top_adunits(log: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Ad units holding at least ``min_share`` of the rows with an ad unit.
+def _space_saving(counters: int):
+    """Per-partition SpaceSaving summary of ``adunit`` counts, in bounded memory.
 
-    Counting per ad unit is a single hash aggregation whose map-side partial
-    counts are bounded by the ad units seen per task, so the counts reported are
-    exact (an estimate with zero error).
+    Each Arrow batch is first counted with pandas; the batch counts then update
+    at most ``counters`` counters (weighted SpaceSaving: an untracked item takes
+    over the smallest counter and adds to it).  A counter is at least the item's
+    true count in the partition and exceeds it by at most the smallest counter,
+    ``floor``; an item without a counter occurs at most ``floor`` times.
+
+    Output: one row per counter with ``excess = counter - floor``, plus one row
+    with a null ``adunit`` carrying the partition's ``floor`` and row count.
+    """
+
+    def summarize(batches):
+        import heapq
+
+        import pandas as pd
+
+        counts: dict = {}
+        heap: list = []
+        total = 0
+        for pdf in batches:
+            seen = pdf["adunit"].value_counts(sort=False)
+            total += int(seen.sum())
+            for item, weight in zip(seen.index, seen.to_numpy()):
+                weight = int(weight)
+                if item in counts:
+                    counts[item] += weight
+                elif len(counts) < counters:
+                    counts[item] = weight
+                else:
+                    while True:
+                        c, victim = heapq.heappop(heap)
+                        if counts.get(victim) == c:
+                            break
+                    del counts[victim]
+                    counts[item] = c + weight
+                heapq.heappush(heap, (counts[item], item))
+                if len(heap) > 4 * counters:
+                    heap = [(c, it) for it, c in counts.items()]
+                    heapq.heapify(heap)
+        if total == 0:
+            return
+        floor = min(counts.values()) if len(counts) >= counters else 0
+        items = list(counts)
+        yield pd.DataFrame(
+            {
+                "adunit": pd.Series(items + [None], dtype="object"),
+                "excess": pd.Series([counts[i] - floor for i in items] + [0], dtype="int64"),
+                "floor": pd.Series([0] * len(items) + [floor], dtype="int64"),
+                "rows": pd.Series([0] * len(items) + [total], dtype="int64"),
+            }
+        )
+
+    return summarize
+
+
+def top_adunits(log: DataFrame, min_share: float = 0.01, counters: int = 400) -> DataFrame:
+    """Heavy-hitter ad units holding at least ``min_share`` of the rows with an ad unit.
+
+    One pass builds a SpaceSaving summary of ``counters`` counters per partition.
+    The summaries merge in one aggregation, with no group holding them all: an
+    item's estimate is the sum over partitions of its counter, or of the
+    partition's floor where it has none, that is ``sum(excess)`` per item plus
+    the sum of all floors.  Estimates never undercount and overcount by at most
+    rows / ``counters`` (0.25% of rows by default), so every ad unit at or above
+    ``min_share`` is reported and none below ``min_share`` minus that margin.
     """
-    rows = log.where(F.col("adunit").isNotNull())
-    counts = rows.groupBy("adunit").agg(F.count(F.lit(1)).alias("approx_rows"))
-    counts = with_total(counts, "approx_rows", "_total")
-    return counts.where(F.col("approx_rows") >= F.lit(min_share) * F.col("_total")).select("adunit", "approx_rows")
+    rows = log.where(F.col("adunit").isNotNull()).select("adunit")
+    summaries = rows.mapInPandas(_space_saving(counters), "adunit string, excess long, floor long, rows long")
+    merged = summaries.groupBy("adunit").agg(
+        F.sum("excess").alias("excess"), F.sum("floor").alias("floor"), F.sum("rows").alias("rows")
+    )
+    # The null key is the single row of totals: broadcast it to every item.
+    totals = merged.where(F.col("adunit").isNull()).select(
+        F.lit(0).alias("_tk"), F.col("floor").alias("_floors"), F.col("rows").alias("_rows")
+    )
+    items = merged.where(F.col("adunit").isNotNull()).withColumn("_tk", F.lit(0))
+    out = items.join(F.broadcast(totals), "_tk").withColumn("approx_rows", F.col("excess") + F.col("_floors"))
+    return out.where(F.col("approx_rows") >= F.lit(min_share) * F.col("_rows")).select("adunit", "approx_rows")
 
 
 def logged_prices(log: DataFrame) -> DataFrame:

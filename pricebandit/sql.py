@@ -265,11 +265,6 @@ SELECT day_num AS day, hour, is_holiday, is_weekend, page_type, ad_position,
 FROM ({TRAINING_ROWS}) GROUP BY ALL
 """
 
-APPROX_TOP_ADUNITS = """
-SELECT adunit, count(*) AS approx_rows FROM feedback_log WHERE adunit IS NOT NULL GROUP BY adunit
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM feedback_log WHERE adunit IS NOT NULL)
-"""
-
 STREAM_LATE_ROW_QUARANTINE = f"""
 SELECT log_id, adunit, date, hour, loaded_at,
        CAST(floor(date_diff('microsecond', CAST(date AS TIMESTAMP) + to_hours(hour + 1), loaded_at) / 3600000000.0) AS BIGINT) AS lateness_hours
@@ -670,7 +665,6 @@ ORACLE_SQL = {
     "ips_cost_cells": IPS_COST_CELLS,
     "table_policy_choices": TABLE_POLICY_CHOICES,
     "vectorize_features": VECTORIZE_FEATURES,
-    "approx_top_adunits": APPROX_TOP_ADUNITS,
     "stream_late_row_quarantine": STREAM_LATE_ROW_QUARANTINE,
     "stream_hourly_reward": STREAM_HOURLY_REWARD,
     "stream_context_price_stats": STREAM_CONTEXT_PRICE_STATS,
