@@ -95,11 +95,11 @@ def _derived_table_writer(cells_path: str, table_path: str, cell_keys: list[str]
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write_batch_partition(batch, cells_path, batch_id)
-        cells = latest_rows(spark.read.parquet(cells_path), cell_keys)
+        changes = spark.read.parquet(cells_path)
         if group_keys is not None:
-            touched = batch.select(*group_keys).distinct()
-            cells = cells.join(touched, group_keys, "left_semi")
-        _write_batch_partition(derive(cells), table_path, batch_id)
+            # Only the groups this batch touched are re-derived, from all their cells.
+            changes = changes.join(batch.select(*group_keys).distinct(), group_keys, "left_semi")
+        _write_batch_partition(derive(latest_rows(changes, cell_keys)), table_path, batch_id)
 
     return write
 
