@@ -92,6 +92,9 @@ def test_run_summary_reports_written_file(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     s = jobs.run_summary(spark, d).first()
     assert s.status == "ok" and str(s.start_date) in s.destination and str(s.end_date) in s.destination
+    from pricebandit.session import shared_dir
+
+    assert s.destination.startswith(shared_dir(spark))
     text = spark.read.text(s.destination).first().value
     assert len(json.loads(text)) == s.adunits
 
