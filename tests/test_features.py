@@ -129,3 +129,20 @@ def test_holiday_names_are_trimmed_and_merged(spark):
     got = {r.date: r for r in holiday_flags(log_df(spark, rows), hol).collect()}
     assert (got[D(2024, 12, 25)].is_holiday, got[D(2024, 12, 25)].holiday_names, got[D(2024, 12, 25)].rows) == ("yes", ["CHRISTMAS DAY"], 2)
     assert (got[D(2024, 12, 27)].is_holiday, got[D(2024, 12, 27)].holiday_names) == ("no", [])
+
+
+def test_json_numbers_are_shortest_round_trip_text(spark):
+    import random
+    from decimal import Decimal
+
+    rng = random.Random(1)
+    values = [rng.uniform(0, 50) for _ in range(500)] + [rng.uniform(0, 1) * 10 ** rng.randint(-9, 12) for _ in range(500)]
+    values += [round(rng.uniform(0, 20), 2) for _ in range(300)]
+
+    def shortest(x):
+        text = format(Decimal(repr(x)), "f")
+        return text if "." in text else text + ".0"
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = {r.x: r.t for r in df.select("x", json_number(F.col("x")).alias("t")).collect()}
+    assert all(got[v] == shortest(v) and float(got[v]) == v for v in values)
