@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from pricebandit.llm.pieces import TextEncoder, flat_ids, gather
+from pricebandit.llm.pieces import TextEncoder, flat_ids, gather, split_each
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
@@ -65,7 +65,7 @@ def text_encoder(model: bytes) -> TextEncoder:
     """The encoder of a serialised model; a Python worker keeps it from task to task."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     encode = lambda pieces: flat_ids(processor.encode([as_characters(p.encode()) for p in pieces], num_threads=1))
-    return TextEncoder(regex.compile(SPLIT_PATTERN).findall, encode, regex.compile(r"\s*\S+|\s+").findall)
+    return TextEncoder(partial(split_each, regex.compile(SPLIT_PATTERN).findall), encode, regex.compile(r"\s*\S+|\s+").findall)
 
 
 class ByteBpe:

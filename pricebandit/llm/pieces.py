@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A table starts afresh once it knows more pieces than this.
-MAX_PIECES = 800_000
-_SLICE_BYTES = 1 << 22
+MAX_PIECES = 200_000
+_SLICE_BYTES = 1 << 21
 
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -46,6 +46,11 @@ def flat_ids(lists: list[list[int]]) -> Ids:
     return np.fromiter(chain.from_iterable(lists), np.int32, int(ends[-1])), ends
 
 
+def split_each(split: Callable[[str], list[str]], chunks: list[str]) -> tuple[list[str], np.ndarray]:
+    parts = list(map(split, chunks))
+    return list(chain.from_iterable(parts)), run_ends(parts)
+
+
 class PieceTable:
     """Ids by piece; ``encode`` gives the ids of pieces not met before."""
 
@@ -79,13 +84,14 @@ class PieceTable:
 class TextEncoder:
     """Encodes string columns to lists of ids.
 
-    A text is cut before its spaces into chunks, and ``split`` cuts a chunk into the
-    pieces that ``encode`` knows.  The ids of whole chunks are kept as well.  No piece
+    A text is cut before its spaces into chunks, and ``split`` cuts many chunks into the
+    pieces that ``encode`` knows; it returns all pieces and where each chunk's end.  The
+    ids of whole chunks are kept as well.  No piece
     may begin with a space that follows other white space; such texts are therefore cut
     only where white space begins.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Ids], cut_at_white_space: Callable[[str], list[str]]):
+    def __init__(self, split: Callable[[list[str]], tuple[list[str], np.ndarray]], encode: Callable[[list[str]], Ids], cut_at_white_space: Callable[[str], list[str]]):
         self._split, self._cut = split, cut_at_white_space
         self._pieces = PieceTable(encode)
         self._chunks = PieceTable(self._encode_chunks)
@@ -93,9 +99,9 @@ class TextEncoder:
 
     def _encode_chunks(self, keys: list[str]) -> Ids:
         # A key that begins with a space is the chunk after that space; any other has lost its own.
-        parts = [self._split(key[1:] if key[:1] == " " else " " + key) for key in keys]
-        ids, ends = self._pieces.rows(list(chain.from_iterable(parts)))
-        return ids, ends[run_ends(parts)]
+        pieces, ends = self._split([key[1:] if key[:1] == " " else " " + key for key in keys])
+        ids, piece_ends = self._pieces.rows(pieces)
+        return ids, piece_ends[ends]
 
     def _slice(self, texts: list[str]) -> pa.Array:
         if len(self._chunks.number) > MAX_PIECES:

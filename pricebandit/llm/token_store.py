@@ -13,6 +13,7 @@ whole documents; each document ends with ``END_ID`` unless the caller chose anot
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -69,38 +70,58 @@ def take(levels: list[dict[str, bytes]], places: np.ndarray) -> np.ndarray:
 #: The tokenizer's own split pattern.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Characters that the tokenizer's normaliser only turns to lower case, one for one.
-PLAIN = regex.compile("[ !-~\u00c0-\u00ff]*")
+PLAIN = regex.compile("[\n !-~\u00c0-\u00ff]*")
 _AT_ONCE = 2000
 
 
+def byte_characters() -> dict[int, str]:
+    """The characters that byte-level tokenizers write for bytes: printable ones for themselves, then 256 and up."""
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return {b: chr(b) for b in own} | {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in own)}
+
+
 @lru_cache(maxsize=1)
 def text_encoder(description: str) -> TextEncoder:
     """The encoder of a word-level BPE description; a Python worker keeps it from task to task.
 
     The tokenizer drops white space, merges nothing across it or across the matches of
     its split pattern, and marks the last id of each match.  So plain pieces are
-    encoded many at a time and their ids told apart by that mark.
+    brought to its byte-level form here, encoded many at a time by its model alone, and
+    told apart by that mark.  Other pieces go through the whole tokenizer.
     """
     tokenizer = tokenizers.Tokenizer.from_str(description)
+    model = tokenizers.Tokenizer.from_str(json.dumps(json.loads(description) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}))
     last = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
     last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    pieces_of = regex.compile(SPLIT_PATTERN).findall
+    pieces_and_spaces = regex.compile(SPLIT_PATTERN + "| ").findall
+    characters = byte_characters() | {0x20: " "}
 
-    def split(chunk: str) -> list[str]:
+    def split(chunks: list[str]) -> tuple[list[str], np.ndarray]:
+        chunks = [chunk.strip(" ") for chunk in chunks]
+        text = " ".join(chunks)
         # Special tokens and rare characters are left to the tokenizer, with all that touches them.
-        return pieces_of(chunk) if "|" not in chunk and PLAIN.fullmatch(chunk.replace("\n", " ")) else chunk.split(" ")
+        if "<|" in text or " " in "".join(chunks) or not PLAIN.fullmatch(text):
+            if len(chunks) == 1:
+                return chunks, np.array([0, 1])
+            half = len(chunks) // 2
+            (left, left_ends), (right, right_ends) = split(chunks[:half]), split(chunks[half:])
+            return left + right, np.concatenate([left_ends, left_ends[-1] + right_ends[1:]])
+        found = pieces_and_spaces(text.lower())
+        gaps = np.flatnonzero(np.fromiter((piece == " " for piece in found), bool, len(found)))
+        pieces = [piece for piece in found if piece != " "]
+        return pieces, np.concatenate([[0], gaps - np.arange(len(gaps)), [len(pieces)]])
 
     def encode(pieces: list[str]) -> Ids:
-        runs = [pieces[i : i + _AT_ONCE] for i in range(0, len(pieces), _AT_ONCE)]
         parts = []
-        for run, found in zip(runs, tokenizer.encode_batch_fast([" ".join(run) for run in runs], add_special_tokens=False)):
-            ids = np.array(found.ids, np.int32)
-            ends = np.flatnonzero(last[ids]) + 1
-            if len(ends) == len(run) and all(map(PLAIN.fullmatch, run)):
-                parts.append((ids, ends))
-            else:
+        for run in (pieces[i : i + _AT_ONCE] for i in range(0, len(pieces), _AT_ONCE)):
+            text = " ".join(run)
+            if PLAIN.fullmatch(text) and "<|" not in text and "\n" not in text:
+                ids = np.array(model.encode(text.lower().encode().decode("latin-1").translate(characters), add_special_tokens=False).ids, np.int64)
+                ends = np.flatnonzero(last[ids]) + 1
+            if not PLAIN.fullmatch(text) or "<|" in text or "\n" in text or len(ends) != len(run):
                 ids, ends = flat_ids([one.ids for one in tokenizer.encode_batch_fast(run, add_special_tokens=False)])
-                parts.append((ids, ends[1:]))
+                ends = ends[1:]
+            parts.append((ids.astype(np.int32), ends))
         before = np.cumsum([0] + [len(ids) for ids, _ in parts])
         return np.concatenate([ids for ids, _ in parts]), np.concatenate([[0]] + [ends + n for (_, ends), n in zip(parts, before)])
 
