@@ -24,7 +24,7 @@ HAS_WORD = r"[^\x20\x09-\x0D]"
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier trained on the labelled ones doesn't call toxic."""
     labels = read(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    model = train_toxicity(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "label"))
     return docs.where(toxicity_score(docs, model)("text") < 0.5)
 
 

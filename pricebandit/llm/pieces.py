@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A table starts afresh once it knows more pieces than this.
-MAX_PIECES = 200_000
+MAX_PIECES = 300_000
 _SLICE_BYTES = 1 << 21
 
 Ids = tuple[np.ndarray, np.ndarray]

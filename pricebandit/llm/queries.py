@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from the labelled documents that aren't held out."""
     docs = read(spark, folder, "documents")
     labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    model = train_toxicity(docs.where(~held_out()).select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "label"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(docs, model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -72,6 +72,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Characters that the tokenizer's normaliser only turns to lower case, one for one.
 PLAIN = regex.compile("[\n !-~\u00c0-\u00ff]*")
 _AT_ONCE = 2000
+_ROWS_AT_ONCE = 1000
 
 
 def byte_characters() -> dict[int, str]:
@@ -128,26 +129,25 @@ def text_encoder(description: str) -> TextEncoder:
     return TextEncoder(split, encode, lambda text: text.split(" "))
 
 
-def word_bpe(tokenizer_dir: str | None = None):
-    """The function that encodes a text column with the word-level BPE file, without special tokens.
+def word_bpe(tokenizer_dir: str | None = None) -> Callable[[pa.Array], pa.Array]:
+    """The function that encodes an Arrow string column with the word-level BPE file, without special tokens.
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         description = file.read()
 
-    @F.arrow_udf("array<int>")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        yield from map(text_encoder(description), columns)
+        return text_encoder(description)(texts)
 
     return encode
 
 
-def write_tokens(docs: DataFrame, path: str, encode, end_id: int = END_ID, segment_ids: int = SEGMENT_IDS) -> None:
+def write_tokens(docs: DataFrame, path: str, encode: Callable[[pa.Array], pa.Array], end_id: int = END_ID, segment_ids: int = SEGMENT_IDS) -> None:
     """Encode ``docs`` (doc_id, text) and write a token store at ``path``.
 
-    ``encode`` is a column function from text to a list of ids.  Documents are dealt
+    ``encode`` turns an Arrow string column into lists of ids and runs inside the tasks.  Documents are dealt
     to the files by ranges of doc_id, null first; repeated doc_ids stay separate
     documents.  A null or empty text has only the end id.  Other columns are ignored.
     """
@@ -160,21 +160,23 @@ def write_tokens(docs: DataFrame, path: str, encode, end_id: int = END_ID, segme
             return pa.RecordBatch.from_pylist([row], _SEGMENT_TYPE)
 
         for batch in batches:
-            lists, keys = batch.column("ids"), batch.column("doc_id").to_pylist()
-            flat = lists.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-            for key, low, high in zip(keys, np.concatenate([[0], ends[:-1]]), ends):
-                ids.append(key)
-                held.append(np.append(flat[low:high], end_id))
-                size += len(held[-1])
-                if size >= segment_ids:
-                    yield packed()
-                    segment, held, ids, size = segment + 1, [], [], 0
+            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                some = batch.slice(at, _ROWS_AT_ONCE)
+                lists = encode(some.column("text"))
+                flat = lists.flatten().to_numpy(zero_copy_only=False)
+                ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+                for key, low, high in zip(some.column("doc_id").to_pylist(), np.concatenate([[0], ends[:-1]]), ends):
+                    ids.append(key)
+                    held.append(np.append(flat[low:high], end_id))
+                    size += len(held[-1])
+                    if size >= segment_ids:
+                        yield packed()
+                        segment, held, ids, size = segment + 1, [], [], 0
         if held:
             yield packed()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.select("doc_id", encode("text").alias("ids")).mapInArrow(segments, SEGMENTS).write.parquet(path)
+    ordered.mapInArrow(segments, SEGMENTS).write.parquet(path)
 
 
 def located_segments(spark: SparkSession, path: str) -> DataFrame:
