@@ -37,6 +37,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: At most so many widely shared shingles get a place of their own in the global order.
 MAX_COMMON = 1 << 20
+NEEDED_BITS = 26
 _FLUSH = 4_000_000
 
 
@@ -145,18 +146,31 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Keep the pairs (a, b) of doc_ids whose whole shingle sets are similar enough."""
+    """Keep the pairs (a, b) of doc_ids whose whole shingle sets are similar enough.
+
+    A bitmap of fixed size tells the tasks which documents are needed, so no text is
+    shuffled.  A document that only shares another's bit joins with no pair.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << NEEDED_BITS)) + 1
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select(cell.alias("cell"))
+    maps = needed.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
+    bits = np.zeros(1 << NEEDED_BITS >> 3, np.uint8)
+    for row in maps.collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["bucket"] - 1) * len(part) :][: len(part)] = part
+    bitmap = docs.sparkSession.sparkContext.broadcast(bits)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column("cell").to_numpy() - 1
+            batch = batch.filter(pa.array((bitmap.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             for block in blocks(batch.column("text")):
                 rows = block.stop - block.first
                 text, shingle = shingle_sets(block, shingle_words)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=rows))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, rows), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64)))], ["doc_id", "shingles"])
 
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(expand, "doc_id bigint, shingles array<bigint>"), "shingle_sets")
+    sets = cut_lineage(docs.where("doc_id is not null").select("doc_id", "text", cell.alias("cell")).mapInArrow(expand, "doc_id bigint, shingles array<bigint>"), "shingle_sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
