@@ -158,9 +158,9 @@ def test_language_spans(spark, none):
 def test_quality_counts_and_frequent_lines(spark):
     rng = random.Random(6)
     notice = "Cookies help us to serve this page number"
-    rows = [(i, "h", f"{prose(rng, 40)}\n{notice} {i}\n{prose(rng, 9, 3)} {prose(rng, 9, 3)}") for i in range(30)]
-    # Digits don't tell lines apart, so these words need letters.
-    rows = [(i, host, t.translate(str.maketrans("0123456789", "abcdefghij"))) for i, host, t in rows]
+    # Digits don't tell lines apart, so the words of these need letters.
+    letters = lambda n: prose(rng, n).translate(str.maketrans("0123456789", "abcdefghij"))
+    rows = [(i, "h", f"{letters(40)}\n{notice} {i}\n{letters(18)}") for i in range(30)]
     rows += [(100 + i, "h", f"{notice} {i}\n" * 4) for i in range(2)] + [(200 + i, None, t) for i, t in enumerate(ODD)]
     for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id bigint, host string, text string")).collect():
         text = {i: t or "" for i, _, t in rows}[r.doc_id]
