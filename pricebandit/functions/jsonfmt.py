@@ -35,4 +35,5 @@ def json_number(x: Column) -> Column:
 
 def json_string(s: Column) -> Column:
     """A JSON string literal (quotes and escapes) for a string column."""
-    return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
+    text = F.to_json(F.array(s))
+    return text.substr(F.lit(2), F.char_length(text) - 2)

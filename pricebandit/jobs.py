@@ -533,7 +533,7 @@ def stream_hourly_reward(spark: SparkSession, d: str) -> DataFrame:
     sink, chk = _stream_dirs(spark, "stream_hourly_reward")
     stream = streams.read_log_stream(spark, _log_files(d))
     streams.run_to_end(streams.start_changelog(streams.hourly_reward(stream), sink, chk))
-    return streams.hourly_reward_view(streams.read_changelog(spark, sink, ["adunit", "event_start", "_close_ts"]))
+    return streams.hourly_reward_view(streams.read_changelog(spark, sink, ["adunit", "event_start"]))
 
 
 def stream_late_row_quarantine(spark: SparkSession, d: str) -> DataFrame:

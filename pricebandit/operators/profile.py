@@ -50,7 +50,7 @@ def quality_report(log: DataFrame) -> DataFrame:
     checks = {
         "null_or_nan_metric": metric_bad,
         "negative_yield": F.col("yield") < 0,
-        "fill_rate_out_of_range": (F.col("fill_rate") < 0) | (F.col("fill_rate") > 1),
+        "fill_rate_out_of_range": (F.col("fill_rate") < 0) | ((F.col("fill_rate") > 1) & ~F.isnan("fill_rate")),
         "hour_out_of_range": F.col("hour").isNotNull() & ~F.col("hour").between(0, 23),
         "null_key": F.col("date").isNull() | F.col("hour").isNull() | F.col("adunit").isNull() | F.col("upr").isNull(),
         "adunit_unparsed": F.col("adunit").isNotNull() & page_type.isNull(),
@@ -162,27 +162,10 @@ def calendar_reward_profile(log: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_contexts(log: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per ad unit: exact usable rows and an estimate of distinct (date, hour) pairs.
-
-    A HyperLogLog sketch gives the estimate in one pass.  Ad units whose estimate
-    is small are recounted exactly, which is cheap because they are small.
-    """
-    rows = usable_rows(log).select("adunit", "date", "hour")
-    est = rows.groupBy("adunit").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.struct("date", "hour"), rsd).alias("approx_contexts"),
-    )
-    small = est.where(F.col("approx_contexts") < exact_below).select("adunit")
-    exact = (
-        rows.join(small, "adunit", "left_semi")
-        .groupBy("adunit", "date", "hour").agg(F.lit(1).alias("_one"))
-        .groupBy("adunit").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = est.join(exact, "adunit", "left")
-    return out.select(
-        "adunit", "rows", F.coalesce(F.col("_exact"), F.col("approx_contexts")).cast("bigint").alias("approx_contexts")
-    )
+def approx_distinct_contexts(log: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per ad unit: exact usable rows and an estimate of distinct (date, hour) pairs, from one sketch each."""
+    pairs = F.hll_sketch_agg(F.xxhash64("date", "hour"), F.lit(sketch_bits))
+    return usable_rows(log).groupBy("adunit").agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(pairs).alias("approx_contexts"))
 
 
 def approx_reward_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:

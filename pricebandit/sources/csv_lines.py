@@ -25,9 +25,9 @@ NUMBER_FIELDS = ["upr", "yield", "fill_rate"]
 NULL_TOKENS = ["NA", "NaN", "null", ""]
 
 # One field: a double-quoted run (commas allowed inside) or a run without commas,
-# preceded by the start of the line or a comma.  Matching fields left to right is
-# linear in the line length.
-_FIELD = r'(?:^|,)("[^"]*"|[^,]*)'
+# after a comma; a comma is put before the line, so that an empty first field counts.
+# Matching fields left to right is linear in the line length.
+_FIELD = r',("[^"]*"|[^,]*)'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -38,7 +38,11 @@ def _unquote(field: Column) -> Column:
 
 
 def _clean_lines(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+
+
+def _fields(line: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
 
 
 def _field(col_name: str) -> Column:
@@ -54,14 +58,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its typed fields and ``reason`` (null when accepted)."""
     lines = _clean_lines(lines)
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.split(F.col("line"), ",").alias("_header")
+        "file_name", _fields(F.col("line")).alias("_header")
     )
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     # One header per file: a table that grows with the number of files, not lines.
-    data = data.join(headers, "file_name", "inner")
-    data = data.withColumn(
-        "_fields", F.transform(F.regexp_extract_all(F.col("line"), F.lit(_FIELD), 1), _unquote)
-    )
+    data = data.join(headers, "file_name", "left")
+    data = data.withColumn("_fields", _fields(F.col("line")))
+    # A file whose header is missing or lacks a column can't be bound by name.
+    bad_header = F.coalesce(F.size(F.array_intersect("_header", F.array(*map(F.lit, OUTPUT_COLUMNS)))) < len(OUTPUT_COLUMNS), F.lit(True))
     raw = {c: _field(c) for c in OUTPUT_COLUMNS}
     trimmed = {c: F.trim(raw[c]) for c in INTEGER_FIELDS + NUMBER_FIELDS}
     date_raw = F.trim(raw["date"])
@@ -78,7 +82,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         [~_is_null_token(trimmed[c]) & ~trimmed[c].rlike(_NUMBER) for c in NUMBER_FIELDS],
     )
     reason = (
-        F.when(bad_count, "field_count")
+        F.when(bad_header, "bad_header")
+        .when(bad_count, "field_count")
         .when(bad_date, "bad_date")
         .when(bad_int, "bad_integer")
         .when(bad_num, "bad_number")

@@ -555,7 +555,7 @@ t AS (SELECT
   count(*) - count(DISTINCT log_id) AS repeated_row,
   count(*) FILTER (WHERE yield IS NULL OR isnan(yield) OR fill_rate IS NULL OR isnan(fill_rate)) AS null_or_nan_metric,
   count(*) FILTER (WHERE yield < 0) AS negative_yield,
-  count(*) FILTER (WHERE fill_rate < 0 OR fill_rate > 1) AS fill_rate_out_of_range,
+  count(*) FILTER (WHERE fill_rate < 0 OR (fill_rate > 1 AND NOT isnan(fill_rate))) AS fill_rate_out_of_range,
   count(*) FILTER (WHERE hour IS NOT NULL AND hour NOT BETWEEN 0 AND 23) AS hour_out_of_range,
   count(*) FILTER (WHERE date IS NULL OR hour IS NULL OR adunit IS NULL OR upr IS NULL) AS null_key,
   count(*) FILTER (WHERE adunit IS NOT NULL AND page_type IS NULL) AS adunit_unparsed,

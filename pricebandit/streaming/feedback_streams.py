@@ -171,19 +171,12 @@ def hourly_reward(stream: DataFrame) -> DataFrame:
     """Reward per ad unit and event hour from rows that arrived in time.
 
     A row counts when ``loaded_at <= event_start + 49 hours`` (48 hours after its
-    hour ends).  Each event hour is closed 48 hours after it ends: the watermark
-    runs 49 hours behind the newest event time seen, taken as the earlier of the
-    event start and the arrival, so a row dated in the future cannot close hours
-    early.  Rows of one hour can thus fall into groups with different watermark
-    times; :func:`hourly_reward_view` adds them up.
+    hour ends).  That rule looks at the row alone, so files may come in any order;
+    there is no watermark that could drop a valid row.  State is one row per ad unit
+    and hour.
     """
     rows = _valid_hour_rows(stream).where(F.col("loaded_at") <= _deadline())
-    # Watermarks need a session-zone timestamp; it only decides when state closes.
-    rows = rows.withColumn("_close_ts", F.least(F.col("event_start"), F.col("loaded_at")).cast("timestamp"))
-    rows = rows.withWatermark("_close_ts", f"{LATE_AFTER_HOURS + 1} hours")
-    return rows.groupBy("adunit", "event_start", "_close_ts").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("reward").alias("total_reward")
-    )
+    return rows.groupBy("adunit", "event_start").agg(F.count(F.lit(1)).alias("rows"), F.sum("reward").alias("total_reward"))
 
 
 def hourly_reward_view(state: DataFrame) -> DataFrame:
@@ -206,16 +199,13 @@ def late_rows(stream: DataFrame) -> DataFrame:
 # Deduplication of re-deliveries
 
 
-def dedupe(stream: DataFrame, redelivery_window: str = "60 days") -> DataFrame:
-    """Each ``log_id`` once, however far apart its copies arrive.
+def dedupe(stream: DataFrame) -> DataFrame:
+    """Each ``log_id`` once, however far apart and in whatever order its copies arrive.
 
-    Copies are identical, including ``loaded_at``, so the arrival time is part of
-    the key and the watermark on it lets state expire once no copy can still be
-    accepted.
+    State keeps every id seen; a watermark would bound it, but drop valid rows of files
+    that come late.
     """
-    keyed = stream.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-    keyed = keyed.withWatermark("_arrival", redelivery_window).dropDuplicates(["log_id", "_arrival"])
-    return keyed.drop("_arrival")
+    return stream.dropDuplicates(["log_id"])
 
 
 # ---------------------------------------------------------------------------

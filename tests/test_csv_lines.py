@@ -39,3 +39,12 @@ def test_parse_binds_by_name_and_quarantines(spark):
     assert summary[("a.csv", "bad_date")] == (2, 4)
     vocab = {r.upr_text: r.action_id for r in lexical_action_vocabulary(parsed).collect()}
     assert vocab == {"1.50": 0, "10.5": 1, "3.0": 2}
+
+
+def test_quoted_header_empty_first_field_and_missing_header(spark):
+    header = '"adunit","date",day,hour,upr,yield,fill_rate'
+    rows = [("a", 1, header), ("a", 2, ",2024-01-02,1,5,1.5,2.0,0.5\r\r"), ("a", 3, "/n/x,2024-01-02,1,5,1.5,2.0,0.5\r"), ("b", 2, "/n/x,2024-01-02,1,5,1.5,2.0,0.5")]
+    got = {(r.file_name, r.line_no): r for r in parse_export_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string")).collect()}
+    assert got["a", 3].reason is None and (got["a", 3].adunit, got["a", 3].hour, got["a", 3].fill_rate) == ("/n/x", 5, 0.5)
+    assert got["a", 2].reason != "field_count" and got["a", 2].upr == 1.5
+    assert got["b", 2].reason == "bad_header"

@@ -110,7 +110,7 @@ def test_hourly_reward_stream_closes_hours_and_matches_batch(spark, odd_dir):
     pattern = landing(spark, log, f"{base}/in")
     sink, chk = f"{base}/sink", f"{base}/chk"
     streams.run_to_end(streams.start_changelog(streams.hourly_reward(streams.read_log_stream(spark, pattern, 1)), sink, chk))
-    got = streams.hourly_reward_view(streams.read_changelog(spark, sink, ["adunit", "event_start", "_close_ts"]))
+    got = streams.hourly_reward_view(streams.read_changelog(spark, sink, ["adunit", "event_start"]))
     from pricebandit.functions.reward import usable_rows
 
     rows = usable_rows(log).where(F.col("hour").between(0, 23)).withColumn("event_start", profile.event_start())
@@ -133,3 +133,16 @@ def test_stream_dedupe_drops_redeliveries_in_later_files(spark, odd_dir):
     out = spark.read.parquet(sink)
     assert out.count() == out.select("log_id").distinct().count()
     assert_same_rows(out.collect(), log.distinct().collect())
+
+
+def test_streams_lose_no_rows_when_files_come_in_any_order(spark, odd_dir):
+    log = read_feedback_log(spark, odd_dir)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in (3, 0, 2, 1):
+        log.where(F.col("log_id") % 4 == i).coalesce(1).write.parquet(f"{base}/in/part-{i}")
+    files = f"{base}/in/part-*/*.parquet"
+    streams.run_to_end(streams.start_append(streams.dedupe(streams.read_log_stream(spark, files)), f"{base}/once", f"{base}/c1"))
+    assert spark.read.parquet(f"{base}/once").count() == log.select("log_id").distinct().count()
+    streams.run_to_end(streams.start_changelog(streams.hourly_reward(streams.read_log_stream(spark, files)), f"{base}/hours", f"{base}/c2"))
+    got = streams.read_changelog(spark, f"{base}/hours", ["adunit", "event_start"])
+    assert_same_rows(got.select("adunit", "event_start", "rows", "total_reward").collect(), streams.hourly_reward(log).collect())

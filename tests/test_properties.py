@@ -55,7 +55,6 @@ def test_schedule_json_parses_to_the_schedule(spark, data_root):
     assert list(parsed) == sorted(parsed)
     sched = {r.adunit: [list(x) for x in r.collated_uprs] for r in jobs.recommend_prices(spark, d).collect()}
     assert parsed == sched
-    assert " " not in text.replace('"', "").split(":")[0] or True
 
 
 def test_ridge_on_log_cells_matches_numpy(spark, odd_dir):
