@@ -388,10 +388,19 @@ def model_round_trip(spark: SparkSession, d: str) -> DataFrame:
 # Recommendation and the schedule
 
 
-def _priced_with(log: DataFrame, hol: DataFrame, contexts: DataFrame) -> DataFrame:
+def _policy_of(log: DataFrame, hol: DataFrame) -> DataFrame:
     cells = training.placed_cells(add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), hol))
-    policy = pol.table_policy(pol.ips_cells(training._parsed(cells)))
-    return recommend.price_contexts(contexts, hol, policy)
+    return pol.table_policy(pol.ips_cells(training._parsed(cells)))
+
+
+def _priced_with(log: DataFrame, hol: DataFrame, contexts: DataFrame) -> DataFrame:
+    return recommend.price_contexts(contexts, hol, _policy_of(log, hol))
+
+
+def _supported_slots(log: DataFrame, hol: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Slots priced from logged feature combinations only, without the fallback price."""
+    policy = _policy_of(log, hol).where(F.col("day").isNotNull())
+    return sched.dedupe_slots(recommend.price_contexts(contexts, hol, policy).where(F.col("upr").isNotNull()))
 
 
 def _priced(spark: SparkSession, d: str) -> DataFrame:
@@ -406,7 +415,8 @@ def price_schedule_changes(spark: SparkSession, d: str) -> DataFrame:
     """Slot prices now against those the log supported four weeks earlier, with the kind of change.
 
     The earlier schedule is fitted on the rows that had arrived four weeks before
-    the latest arrival; both price the same scoring contexts.
+    the latest arrival; both price the same scoring contexts.  A slot belongs to a
+    schedule only if that log showed its feature combination.
     """
     log, hol = _log(spark, d), _hol(spark, d)
     latest = log.agg(F.max("loaded_at").alias("m")).first()["m"]
@@ -414,8 +424,8 @@ def price_schedule_changes(spark: SparkSession, d: str) -> DataFrame:
     earlier = log.where(F.col("loaded_at") < _ntz(cutoff))
     contexts = read_scoring_contexts(spark, d)
     return sched.schedule_changes(
-        sched.dedupe_slots(_priced_with(earlier, hol, contexts)),
-        sched.dedupe_slots(_priced_with(log, hol, contexts)),
+        _supported_slots(earlier, hol, contexts),
+        _supported_slots(log, hol, contexts),
     )
 
 

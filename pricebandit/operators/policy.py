@@ -49,13 +49,20 @@ def training_cells_from_log(log: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def ips_cells(ctx_cells: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Aggregate context cells to ``(features, upr)`` cells with IPS estimates."""
+    """Aggregate context cells to ``(features, upr)`` cells with IPS estimates.
+
+    Each context adds ``sum_cost_e4 * n_context / n_price``.  Whole parts and
+    remainders are summed apart, so the sums are exact to eleven decimals.
+    """
     features = features or FEATURES
-    term = (F.col("sum_cost_e4").cast("decimal(38,0)") * F.col("n_context")) / F.col("n_price")
+    product = F.col("sum_cost_e4").cast("decimal(38,0)") * F.col("n_context")
+    rest = (product % F.col("n_price")).cast("decimal(18,0)")
+    whole = ((product - rest) / F.col("n_price")).cast("decimal(26,0)")
+    part = rest / F.col("n_price").cast("decimal(18,0)")
     out = ctx_cells.groupBy(*features, "upr").agg(
         F.sum("n_price").alias("n"),
         F.sum("n_context").alias("weight_n"),
-        F.sum(term).alias("num_e4"),
+        (F.sum(whole).cast("decimal(26,0)") + F.sum(part).cast("decimal(22,11)")).alias("num_e4"),
         F.sum("sum_cost_e4").alias("sum_cost_e4"),
     )
     return out.withColumns(
@@ -72,9 +79,13 @@ def ips_report(cells: DataFrame, features: list[str] | None = None) -> DataFrame
 
 
 def table_policy(cells: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Lowest-cost price per feature combination, plus the all-null fallback row."""
+    """Lowest-cost price per feature combination, plus the all-null fallback row.
+
+    Equal costs go to the lower price.  Costs are compared to twelve decimals:
+    the same fraction, summed from other terms, may differ in its last bits.
+    """
     features = features or FEATURES
-    pick = F.min_by(F.struct("upr", "est_cost", "weight"), F.struct("est_cost", "upr")).alias("b")
+    pick = F.min_by(F.struct("upr", "est_cost", "weight"), F.struct(F.round("est_cost", 12), "upr")).alias("b")
     best = cells.groupBy(*features).agg(pick).select(*features, "b.*")
     per_price = cells.groupBy("upr").agg(
         F.sum("num_e4").alias("num_e4"), F.sum("weight_n").alias("weight_n")

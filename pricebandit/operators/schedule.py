@@ -126,7 +126,7 @@ def schedule_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Compare two slot tables per ad unit, weekday and hour.
 
     ``change`` is 'added' (slot only in the current schedule), 'removed' (only in
-    the previous), 'changed' (price differs) or 'same'.
+    the previous), 'changed' (price differs) or 'unchanged'.
     """
     old = previous.select(*SLOT, F.col("upr").alias("previous_upr"))
     new = current.select(*SLOT, "upr")
@@ -135,6 +135,6 @@ def schedule_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
         F.when(F.col("previous_upr").isNull(), "added")
         .when(F.col("upr").isNull(), "removed")
         .when(F.col("previous_upr") != F.col("upr"), "changed")
-        .otherwise("same")
+        .otherwise("unchanged")
     )
     return both.select(*SLOT, "previous_upr", "upr", change.alias("change"))

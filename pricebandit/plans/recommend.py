@@ -2,7 +2,8 @@
 
 The policy is the table policy fitted on the deduplicated log (fallback for
 unseen feature combinations), saved as a model version and loaded back, so that
-recommendation always scores with a complete published model.  The schedule
+recommendation always scores with a complete published model.  Between trainings,
+``recommend_from_model`` prices with a model that is already published.  The schedule
 file is named after the first and last context date and written into the
 caller's output folder; the run summary reports the path actually written.
 Failures raise; nothing is swallowed.
@@ -21,7 +22,7 @@ from pricebandit.operators.keys import join_null_safe
 from pricebandit.operators.policy import FEATURES, choose_prices, fit_ridge, ips_cells, score_linear, table_policy
 from pricebandit.operators.schedule import collate_schedule, contexts_to_price, dedupe_slots, schedule_json
 from pricebandit.operators.vocab import encode_features, fit_feature_vocabulary
-from pricebandit.plans.training import _parsed, fit_action_vocabulary_from_cells, placed_cells
+from pricebandit.plans.training import CODED_FEATURES, _parsed, fit_action_vocabulary_from_cells, placed_cells
 from pricebandit.session import cut_lineage
 from pricebandit.sources.model_store import load_model, save_model
 
@@ -57,21 +58,30 @@ def fit_recommendation_model(
 
 
 def price_contexts(
-    contexts: DataFrame, holidays: DataFrame, policy: DataFrame, coefficients: DataFrame | None = None
+    contexts: DataFrame,
+    holidays: DataFrame,
+    policy: DataFrame,
+    coefficients: DataFrame | None = None,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct complete contexts with the policy's price.
 
     A feature combination the table policy has seen gets its choice.  An unseen
     one gets the fallback price, or, when ``coefficients`` are given, the linear
-    policy's choice for exactly that combination.
+    policy's choice for exactly that combination.  A retrained policy is keyed on
+    feature codes; it needs the ``codes`` that were published with it.
     """
-    featured = contexts_to_price(contexts, holidays)
+    featured, features = contexts_to_price(contexts, holidays), FEATURES
+    if set(CODED_FEATURES) <= set(policy.columns):
+        if codes is None:
+            raise ValueError("this policy is keyed on feature codes; pass the model's feature vocabulary")
+        featured, features = encode_features(featured, codes), CODED_FEATURES
     if coefficients is None:
-        return choose_prices(featured, policy, FEATURES)
-    seen = policy.where(F.col("day").isNotNull()).select(*FEATURES, F.lit(True).alias("_seen"))
-    marked = join_null_safe(featured, seen, FEATURES, "left")
-    known = choose_prices(marked.where(F.col("_seen")).drop("_seen"), policy, FEATURES)
-    unknown = score_linear(marked.where(F.col("_seen").isNull()).drop("_seen"), coefficients, FEATURES)
+        return choose_prices(featured, policy, features)
+    seen = policy.where(F.col("day").isNotNull()).select(*features, F.lit(True).alias("_seen"))
+    marked = join_null_safe(featured, seen, features, "left")
+    known = choose_prices(marked.where(F.col("_seen")).drop("_seen"), policy, features)
+    unknown = score_linear(marked.where(F.col("_seen").isNull()).drop("_seen"), coefficients, features)
     return known.unionByName(unknown.drop("predicted_cost"))
 
 
@@ -104,13 +114,39 @@ def recommend(
     ``unseen`` decides how feature combinations the log never showed are priced:
     ``'fallback'`` (one price for all of them) or ``'linear'`` (the linear policy).
     """
+    _check_unseen(unseen)
+    version = fit_recommendation_model(spark, log, holidays, model_root, linear=unseen == "linear")
+    return recommend_from_model(spark, holidays, contexts, model_root, out_dir, version, unseen)
+
+
+def _check_unseen(unseen: str) -> None:
     if unseen not in ("fallback", "linear"):
         raise ValueError("unseen must be 'fallback' or 'linear'")
-    fit_recommendation_model(spark, log, holidays, model_root, linear=unseen == "linear")
-    model = load_model(spark, model_root)
+
+
+def recommend_from_model(
+    spark: SparkSession,
+    holidays: DataFrame,
+    contexts: DataFrame,
+    model_root: str,
+    out_dir: str,
+    version: str | None = None,
+    unseen: str = "fallback",
+) -> Recommendation:
+    """Price the contexts with a published model and publish the schedule; the log is not read.
+
+    ``version`` defaults to the latest.  Models of first training, retraining and
+    ``fit_recommendation_model`` all serve; ``unseen='linear'`` needs one that was
+    saved with coefficients.
+    """
+    _check_unseen(unseen)
+    model = load_model(spark, model_root, version)
+    if unseen == "linear" and "coefficients" not in model:
+        raise ValueError("this model was published without a linear policy")
+    coefficients = model["coefficients"] if unseen == "linear" else None
     # Both are read again by the run summary; cached, and recomputed from their
     # short lineage if an executor holding blocks is lost.
-    priced = price_contexts(contexts, holidays, model["policy"], model.get("coefficients")).persist()
+    priced = price_contexts(contexts, holidays, model["policy"], coefficients, model["feature_vocabulary"]).persist()
     slots = dedupe_slots(priced)
     schedule = collate_schedule(slots).persist()
     period = contexts.agg(F.min("date").alias("start_date"), F.max("date").alias("end_date")).first()

@@ -387,14 +387,15 @@ FROM ctx c LEFT JOIN pol ON c.day_num = pol.day AND c.hour = pol.hour AND c.is_h
   AND c.is_weekend = pol.is_weekend AND c.page_type = pol.page_type AND c.ad_position = pol.ad_position
 """
 
+
 def slots_from(src: str) -> str:
-    """Slot prices of the table policy fitted on the distinct rows of ``src``."""
+    """Slot prices that the distinct rows of ``src`` support, without the fallback price."""
     return f"""
 WITH {policy_from(f"(SELECT DISTINCT * FROM {src})")},
 ctx AS ({SCORING_FEATURES}),
 priced AS (
-  SELECT c.date, c.adunit, c.day_num AS day, c.hour, coalesce(pol.upr, (SELECT upr FROM fb)) AS upr
-  FROM ctx c LEFT JOIN pol ON c.day_num = pol.day AND c.hour = pol.hour AND c.is_holiday = pol.is_holiday
+  SELECT c.date, c.adunit, c.day_num AS day, c.hour, pol.upr
+  FROM ctx c JOIN pol ON c.day_num = pol.day AND c.hour = pol.hour AND c.is_holiday = pol.is_holiday
     AND c.is_weekend = pol.is_weekend AND c.page_type = pol.page_type AND c.ad_position = pol.ad_position
 )
 SELECT adunit, day, hour, upr FROM priced
@@ -408,7 +409,7 @@ n AS ({slots_from("feedback_log")})
 SELECT coalesce(n.adunit, o.adunit) AS adunit, coalesce(n.day, o.day) AS day, coalesce(n.hour, o.hour) AS hour,
        o.upr AS previous_upr, n.upr AS upr,
        CASE WHEN o.upr IS NULL THEN 'added' WHEN n.upr IS NULL THEN 'removed'
-            WHEN o.upr <> n.upr THEN 'changed' ELSE 'same' END AS change
+            WHEN o.upr <> n.upr THEN 'changed' ELSE 'unchanged' END AS change
 FROM o FULL OUTER JOIN n ON o.adunit = n.adunit AND o.day = n.day AND o.hour = n.hour
 """
 

@@ -91,6 +91,43 @@ def test_table_policy_ties_go_to_lower_price_and_fallback(spark):
     assert {r.upr for r in out} == {1.5}
 
 
+def test_equal_costs_from_different_terms_tie(spark):
+    # Price 1.0: 7 * (-1 - 1 - 1) / 3 = -7; price 2.0: 7 * (-4 + 0 + 0) / 4 = -7; both weigh 21.
+    rows = [(0, 1, "no", "no", "AT_a", "top", upr, n, cost, 7) for upr, n, costs in ((1.0, 3, (-1, -1, -1)), (2.0, 4, (-4, 0, 0))) for cost in costs]
+    cells = spark.createDataFrame(
+        rows, "day int, hour int, is_holiday string, is_weekend string, page_type string, ad_position string, upr double, n_price long, sum_cost_e4 long, n_context long"
+    )
+    ips = pol.ips_cells(cells)
+    assert {(r.upr, r.num_e4, r.weight) for r in ips.collect()} == {(1.0, -7, 21.0), (2.0, -7, 21.0)}
+    out = pol.table_policy(ips).collect()
+    assert [r.upr for r in out] == [1.0, 1.0]
+    assert sorted(r.day is None for r in out) == [False, True]
+
+
+def test_schedule_changes_name_every_kind(spark):
+    from pricebandit.operators.schedule import schedule_changes
+
+    slots = lambda rows: spark.createDataFrame([("/a", 0, hour, upr) for hour, upr in rows], "adunit string, day int, hour int, upr double")
+    out = schedule_changes(slots([(1, 1.0), (2, 1.0), (3, 1.0)]), slots([(2, 1.0), (3, 2.0), (4, 2.0)])).collect()
+    assert {r.hour: r.change for r in out} == {1: "removed", 2: "unchanged", 3: "changed", 4: "added"}
+
+
+def test_retrained_model_prices_contexts_without_the_log(spark, data_root):
+    from pricebandit.operators.schedule import contexts_to_price
+    from pricebandit.plans import recommend, training
+    from pricebandit.session import fresh_dir
+    from pricebandit.sources.tables import read_feature_codes, read_feedback_log, read_holidays, read_scoring_contexts
+
+    d = os.path.join(data_root, "sf0.01")
+    hol, ctx, root = read_holidays(spark, d), read_scoring_contexts(spark, d), fresh_dir(spark, "m")
+    run, _ = training.retrain(spark, read_feedback_log(spark, d), hol, read_feature_codes(spark, d), root)
+    out = recommend.recommend_from_model(spark, hol, ctx, root, fresh_dir(spark, "s"))
+    known = {r.upr for r in run.model["action_vocabulary"].collect()}
+    prices = {r.upr for r in out.priced.select("upr").distinct().collect()}
+    assert len(prices) > 1 and prices <= known
+    assert out.priced.count() == contexts_to_price(ctx, hol).count()
+
+
 def test_policy_laws_on_log(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     probs = jobs.action_probability(spark, d)
