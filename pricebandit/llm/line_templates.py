@@ -23,11 +23,15 @@ LEAST_TOKENS = 4
 LEAST_DOCUMENTS = 10
 #: A line follows a template only if at least this share of its tokens is fixed.
 FIXED_SHARE = 0.6
+#: Into so many parts the instances of each template are dealt when they are looked up.
+SPREAD = 32
 
 
-def tokens(line: Column) -> Column:
-    """The tokens of a line, those with digits wild."""
-    return F.filter(F.split(F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", WILD), SEPARATORS), lambda t: t != "")
+def lines_as_tokens(text: Column) -> Column:
+    """The tokens of each line of a text, those with digits wild."""
+    # Possessive runs that begin at a token's start read every character once.
+    wild = F.regexp_replace(text, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", WILD)
+    return F.transform(F.split(wild, "\n"), lambda line: F.array_remove(F.split(line, SEPARATORS), ""))
 
 
 def leaf(of: Column) -> Column:
@@ -37,7 +41,7 @@ def leaf(of: Column) -> Column:
 def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """The lines to drop, as (doc_id, drop) with the positions of the lines in their document."""
     docs = docs.where("doc_id is not null")
-    parsed = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select("doc_id", "line_no", tokens(F.col("line")).alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS)
+    parsed = docs.select("doc_id", F.posexplode(lines_as_tokens(F.col("text"))).alias("line_no", "tokens")).where(F.size("tokens") >= LEAST_TOKENS)
     lines = parsed.select("doc_id", "line_no", leaf(F.col("tokens")).alias("leaf"), "tokens")
 
     # Most leaves hold lines of a few documents only and end here.
@@ -56,7 +60,10 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     found = cut_lineage(lines.select("doc_id", "line_no", "leaf", "same").join(parsed, ["leaf", "same"]).select("doc_id", "line_no", "leaf", "template"), "templates")
     per_document = found.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
     recurring = per_document.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= least)
-    return found.join(recurring, ["leaf", "template"]).where("doc_id != first").groupBy("doc_id").agg(F.collect_set("line_no").alias("drop"))
+    # A template that a third of all documents have is spread over several tasks.
+    recurring = recurring.select("leaf", "template", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    found = found.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    return found.join(recurring, ["leaf", "template", "part"]).where("doc_id != first").groupBy("doc_id").agg(F.collect_set("line_no").alias("drop"))
 
 
 def drop_recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:

@@ -20,7 +20,7 @@ from pricebandit.llm.decontamination import find_leaks
 from pricebandit.llm.jaccard_join import jaccard_components
 from pricebandit.llm.language_id import identify_language, train_languages
 from pricebandit.llm.line_frequency import apply_quality_rules
-from pricebandit.llm.line_templates import drop_recurring_lines
+from pricebandit.llm.line_templates import drop_recurring_lines, lines_as_tokens
 from pricebandit.llm.substring_dedup import remove_repeated_passages
 from pricebandit.llm.toxicity import toxicity_score, train_toxicity
 from pricebandit.session import fresh_dir
@@ -215,3 +215,10 @@ def test_empty_tables(spark, none):
     path = fresh_dir(spark, "test_tokens")
     token_store.write_tokens(none, path, token_store.word_bpe())
     assert token_store.read_documents(spark, path).count() == 0
+
+
+def test_tokens_with_digits_are_wild(spark):
+    texts = ["Page 3 of 12\n\n a1 1a\tx9y é7 é \r\n7", "no digits here", "", " 5", "x" * 5000 + "1 end"]
+    want = [[["<*>" if re.search("[0-9]", w) else w for w in WORDS.findall(line)] for line in text.split("\n")] for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert [r.got for r in docs.select("id", lines_as_tokens(F.col("text")).alias("got")).orderBy("id").collect()] == want
