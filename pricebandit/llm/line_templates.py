@@ -34,6 +34,13 @@ def lines_as_tokens(text: Column) -> Column:
     return F.transform(F.split(wild, "\n"), lambda line: F.array_remove(F.split(line, SEPARATORS), ""))
 
 
+def lead_key(line: Column) -> Column:
+    """A key of a line's leading tokens, found without reading on; lines that are too short share ``lead_key("")``."""
+    token, gap = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]++"
+    lead = f"^(?:{gap})?((?:{token}{gap}){{{LEADING_TOKENS - 1}}}{token})(?:{gap}{token}){{{LEAST_TOKENS - LEADING_TOKENS}}}"
+    return F.xxhash64(lines_as_tokens(F.regexp_extract(line, lead, 1)))
+
+
 def leaf(of: Column) -> Column:
     return F.xxhash64(F.size(of), F.slice(of, 1, LEADING_TOKENS))
 
@@ -41,12 +48,13 @@ def leaf(of: Column) -> Column:
 def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """The lines to drop, as (doc_id, drop) with the positions of the lines in their document."""
     docs = docs.where("doc_id is not null")
-    parsed = docs.select("doc_id", F.posexplode(lines_as_tokens(F.col("text"))).alias("line_no", "tokens")).where(F.size("tokens") >= LEAST_TOKENS)
-    lines = parsed.select("doc_id", "line_no", leaf(F.col("tokens")).alias("leaf"), "tokens")
+    raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("lead", lead_key(F.col("line")))
 
-    # Most leaves hold lines of a few documents only and end here.
-    busy = cut_lineage(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf"), "leaves")
-    lines = cut_lineage(lines.join(busy, "leaf", "left_semi").withColumn("same", F.xxhash64("tokens")), "lines")
+    # Most lines begin like few others and end here; only the rest is parsed to its end.
+    busy = raw.groupBy("lead").agg(F.count("*").alias("n")).where((F.col("n") >= least) & (F.col("lead") != lead_key(F.lit(""))))
+    busy = cut_lineage(busy.select("lead"), "leads")
+    parsed = raw.join(busy, "lead", "left_semi").select("doc_id", "line_no", F.get(lines_as_tokens(F.col("line")), 0).alias("tokens"))
+    lines = cut_lineage(parsed.select("doc_id", "line_no", leaf(F.col("tokens")).alias("leaf"), "tokens", F.xxhash64("tokens").alias("same")), "lines")
 
     # Equal lines are counted first, so a line that a third of all documents have is one row.
     distinct = lines.groupBy("leaf", "same").agg(F.count("*").alias("n"), F.first("tokens").alias("tokens"))
@@ -78,7 +86,8 @@ def drop_recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
     docs = docs.drop("n_dropped")
     drop = cut_lineage(recurring_lines(docs.select("doc_id", "text"), least), "dropped_lines")
     drop = drop.select(F.col("doc_id").alias("_of"), F.col("drop").alias("_drop"))
-    joined = docs.join(drop, F.col("doc_id") == F.col("_of"), "left")
+    # Up to one row for each document, so it is never broadcast.
+    joined = docs.join(drop.hint("merge"), F.col("doc_id") == F.col("_of"), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
     text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(kept)
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.coalesce(F.size("_drop"), F.lit(0)).alias("n_dropped"))
