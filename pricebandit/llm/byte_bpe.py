@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Byte b is written as character b + 256: printable letters, none of which sentencepiece treats specially.
 BYTE_TO_CHAR = {b: chr(256 + b) for b in range(256)}
+#: Decoding takes about 30 times the bytes of so many ids at once.
+_IDS_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -78,19 +80,28 @@ class ByteBpe:
         table = np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
         table = spark.sparkContext.broadcast(table)
 
+        def decoded(ids: pa.Array) -> pa.Array:
+            data, ends = table.value
+            flat = ids.flatten().to_numpy(zero_copy_only=False)
+            parts = [gather(data, ends, flat[at : at + _IDS_AT_ONCE])[0] for at in range(0, len(flat), _IDS_AT_ONCE)]
+            stop = np.concatenate([[0], np.cumsum(np.diff(ends)[flat])])
+            rows = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+            return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(stop[rows].astype(np.int32)), pa.py_buffer(b"".join(parts))])
+
         @F.arrow_udf("array<int>")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield from map(text_encoder(model.value), columns)
 
         @F.arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
-            data, ends = table.value
-            sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, stop = gather(data, ends, ids.flatten().to_numpy(zero_copy_only=False))
-            offsets = stop[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
-            return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            return decoded(ids)
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(text_encoder(model.value), columns):
+                yield pa.StructArray.from_arrays([ids, decoded(ids)], ["ids", "decoded"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Ids of each text, without special tokens; null and empty texts give an empty list."""
@@ -99,3 +110,7 @@ class ByteBpe:
     def decode(self, ids: Column | str) -> Column:
         """The bytes behind each list of ids; a null list gives no bytes, an id outside the vocabulary is an error."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """``ids`` of each text and the bytes ``decoded`` from them, by one Python worker instead of two."""
+        return self._round_trip(text)

@@ -51,9 +51,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to ids and decoded again, as counts and digests."""
-    bpe = ByteBpe(spark)
-    encoded = read(spark, folder, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
+    done = read(spark, folder, "documents").select("doc_id", ByteBpe(spark).round_trip("text").alias("done")).select("doc_id", "done.*")
+    return done.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

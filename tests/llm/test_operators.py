@@ -108,6 +108,8 @@ def test_byte_bpe_round_trip(spark, docs):
     bpe = byte_bpe.ByteBpe(spark)
     rows = docs.select("text", bpe.encode("text").alias("ids")).select("text", bpe.decode("ids").alias("back")).collect()
     assert all(bytes(r.back) == (r.text or "").encode() for r in rows)
+    both = docs.select("text", bpe.encode("text").alias("ids"), bpe.round_trip("text").alias("done")).collect()
+    assert all(r.done.ids == r.ids and bytes(r.done.decoded) == (r.text or "").encode() for r in both)
 
 
 def test_word_bpe_equals_tokenizer():
