@@ -14,7 +14,10 @@ which pairs are compared.
   with as many comparisons as there are members.
 * Only groups that are still in different components are then compared pair by
   pair, if size and position of the shared shingle allow a link.
-* Candidate group pairs are expanded to their members and verified on whole sets.
+* Candidate group pairs are expanded to their members.  Each member has a bitmap with
+  the parity of its shingles per bit; two bitmaps never differ in more bits than the
+  sets in shingles, so pairs that differ in too many are out.  The others are verified
+  on whole sets.
 
 Links within one component that are not needed to connect it are not listed, so a
 group of copies never yields all of its pairs; no component is ever lost.
@@ -38,6 +41,8 @@ PERCENT = 75
 #: At most so many widely shared shingles get a place of their own in the global order.
 MAX_COMMON = 1 << 20
 NEEDED_BITS = 26
+#: 64-bit words of a set's parity bitmap.
+PARITY_WORDS = 16
 _FLUSH = 4_000_000
 
 
@@ -108,8 +113,25 @@ def _prefix_length(n, percent: int):
     return n - (percent * n + 99) // 100 + 1
 
 
+def parities(text: np.ndarray, shingle: np.ndarray, rows: int) -> np.ndarray:
+    """For each text ``PARITY_WORDS`` words whose bits tell whether an odd number of its shingles falls on them."""
+    bit = scramble(shingle ^ np.uint64(0x69C3A5F01E2D4B87))
+    words = np.zeros(rows * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(words, text * PARITY_WORDS + (bit >> np.uint64(32)).astype(np.int64) % PARITY_WORDS, np.uint64(1) << (bit & np.uint64(63)))
+    return words.view(np.int64)
+
+
+def plausible_pairs(pairs: DataFrame, signed: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Drop the pairs (a, b) whose bitmaps prove that their sets differ too much; no linked pair is lost."""
+    side = lambda c: signed.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("parity").alias(f"parity_{c}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    apart = sum(F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_WORDS))
+    total = F.col("n_a") + F.col("n_b")
+    return both.where((100 + percent) * (total - apart) >= 2 * percent * total).select("a", "b").distinct()
+
+
 def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Per document: set size, a 128-bit key of the whole set, and the prefix with its own key."""
+    """Per document: set size, a 128-bit key and a parity bitmap of the whole set, and the prefix with its own key."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, shingle_words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +144,7 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int
                 first = np.concatenate([[0], np.cumsum(size)])
                 sums = lambda x, ends: np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)])[ends]).view(np.int64)
                 set_a, set_b = sums(scramble(shingle), first), sums(scramble(shingle ^ np.uint64(0xA5A5A5A5A5A5A5A5)), first)
+                parity = parities(text, shingle, rows)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingle), len(known) - 1)
                     rank = np.where(known[at] == shingle, ranks[at], 0)
@@ -138,11 +161,12 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int
                         pa.array(set_b),
                         pa.array(sums(scramble(prefix ^ np.uint64(0x3C3C3C3C3C3C3C3C)), ends)),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(prefix.view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(parity) + 1, PARITY_WORDS, dtype=np.int32)), pa.array(parity)),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "prefix"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "prefix", "parity"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, prefix_key bigint, prefix array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, prefix_key bigint, prefix array<bigint>, parity array<bigint>")
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -204,7 +228,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     to_hub = index.where((F.col("group") != F.col("hub")) & sizes_allow(F.col("n"), F.col("hub_n"))).select("hub", "group").distinct()
     near = to_hub.join(members.select("group", "id"), "group").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     within = members.where("id != group").select(F.col("group").alias("a"), F.col("id").alias("b"))
-    tried = cut_lineage(near.union(within), "pairs")
+    tried = cut_lineage(plausible_pairs(near.union(within), signed, percent), "pairs")
     links = cut_lineage(verified_links(docs, tried, shingle_words, percent), "links")
 
     # What is not connected yet is compared pair by pair.
@@ -223,7 +247,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perc
     of_g = placed.select(F.col("group").alias("g"), F.col("id").alias("a"), F.col("component").alias("ca"))
     of_h = placed.select(F.col("group").alias("h"), F.col("id").alias("b"), F.col("component").alias("cb"))
     rest = rest.join(of_g, "g").join(of_h, "h").where("ca != cb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = cut_lineage(rest.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "pairs")
+    rest = rest.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    rest = cut_lineage(plausible_pairs(rest, signed, percent), "pairs")
     more = verified_links(docs, rest, shingle_words, percent)
 
     labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
