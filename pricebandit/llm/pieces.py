@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A table starts afresh once it knows more pieces than this.
+#: A table starts afresh once it knows more pieces than this, unless its owner chose another number.
 MAX_PIECES = 300_000
 _SLICE_BYTES = 1 << 21
 
@@ -54,8 +54,8 @@ def split_each(split: Callable[[str], list[str]], chunks: list[str]) -> tuple[li
 class PieceTable:
     """Ids by piece; ``encode`` gives the ids of pieces not met before."""
 
-    def __init__(self, encode: Callable[[list[str]], Ids]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Ids], max_pieces: int = MAX_PIECES):
+        self._encode, self.max_pieces = encode, max_pieces
         self.forget()
 
     def forget(self) -> None:
@@ -74,7 +74,7 @@ class PieceTable:
         return new
 
     def rows(self, pieces: list[str]) -> Ids:
-        if len(self.number) > MAX_PIECES:
+        if len(self.number) > self.max_pieces:
             self.forget()
         which = self.numbers(pieces)
         self.learn()
@@ -91,10 +91,10 @@ class TextEncoder:
     only where white space begins.
     """
 
-    def __init__(self, split: Callable[[list[str]], tuple[list[str], np.ndarray]], encode: Callable[[list[str]], Ids], cut_at_white_space: Callable[[str], list[str]]):
+    def __init__(self, split: Callable[[list[str]], tuple[list[str], np.ndarray]], encode: Callable[[list[str]], Ids], cut_at_white_space: Callable[[str], list[str]], max_pieces: int = MAX_PIECES):
         self._split, self._cut = split, cut_at_white_space
-        self._pieces = PieceTable(encode)
-        self._chunks = PieceTable(self._encode_chunks)
+        self._pieces = PieceTable(encode, max_pieces)
+        self._chunks = PieceTable(self._encode_chunks, max_pieces)
         self._open = np.zeros(0, bool)
 
     def _encode_chunks(self, keys: list[str]) -> Ids:
@@ -104,7 +104,7 @@ class TextEncoder:
         return ids, piece_ends[ends]
 
     def _slice(self, texts: list[str]) -> pa.Array:
-        if len(self._chunks.number) > MAX_PIECES:
+        if len(self._chunks.number) > self._chunks.max_pieces:
             self._chunks.forget()
             self._open = np.zeros(0, bool)
         which = []

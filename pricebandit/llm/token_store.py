@@ -71,6 +71,8 @@ def take(levels: list[dict[str, bytes]], places: np.ndarray) -> np.ndarray:
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Characters that the tokenizer's normaliser only turns to lower case, one for one.
 PLAIN = regex.compile("[\n !-~\u00c0-\u00ff]*")
+#: This tokenizer is slow on new pieces, so a worker remembers many.
+MAX_PIECES = 800_000
 _AT_ONCE = 2000
 _ROWS_AT_ONCE = 1000
 
@@ -126,7 +128,7 @@ def text_encoder(description: str) -> TextEncoder:
         before = np.cumsum([0] + [len(ids) for ids, _ in parts])
         return np.concatenate([ids for ids, _ in parts]), np.concatenate([[0]] + [ends + n for (_, ends), n in zip(parts, before)])
 
-    return TextEncoder(split, encode, lambda text: text.split(" "))
+    return TextEncoder(split, encode, lambda text: text.split(" "), MAX_PIECES)
 
 
 def word_bpe(tokenizer_dir: str | None = None) -> Callable[[pa.Array], pa.Array]:
