@@ -3,9 +3,11 @@
 Lines such as "Page 3 of 12" or "Posted by Ann on Monday" differ only in some fields.
 As in a log parser's fixed-depth tree, a line first goes to the leaf of its number of
 tokens and its leading tokens, with tokens that hold digits already wild.  Within a
-leaf, a token that few documents have at its position is a variable field.  The tokens
-that remain, with the fields wild, are the line's template.  A template that enough
-documents have is dropped from all of them but the first.
+leaf, the most common tokens of a line are its frame, and a token that few lines have
+compared with the frame is a variable field.  Only such shares decide, so a template is
+the same in a small corpus and in a large one.  The tokens that remain, with the fields
+wild, are the line's template.  A template that enough documents have is dropped from all
+of them but the first.  Lines whose own template is too rare are judged by their frame.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ LEAST_TOKENS = 4
 LEAST_DOCUMENTS = 10
 #: A line follows a template only if at least this share of its tokens is fixed.
 FIXED_SHARE = 0.6
+#: A token outside the frame is a field if it is in less than this share of the lines that the frame's tokens are in.
+FIELD_SHARE = 0.1
 #: Into so many parts the instances of each template are dealt when they are looked up.
 SPREAD = 32
 
@@ -59,19 +63,27 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     # Equal lines are counted first, so a line that a third of all documents have is one row.
     distinct = lines.groupBy("leaf", "same").agg(F.count("*").alias("n"), F.first("tokens").alias("tokens"))
     at = distinct.select("leaf", "n", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    fixed = at.groupBy("leaf").agg(F.collect_list(F.xxhash64("at", "token")).alias("fixed"))
-    general = F.transform("tokens", lambda t, i: F.when(F.array_contains("fixed", F.xxhash64(i, t)), t).otherwise(WILD))
-    parsed = distinct.join(fixed, "leaf").select("leaf", "same", general.alias("template"))
-    n_fixed = F.size(F.filter("template", lambda t: t != WILD))
-    parsed = parsed.where(n_fixed >= FIXED_SHARE * F.size("template")).select("leaf", "same", F.xxhash64("template").alias("template"))
-
-    found = cut_lineage(lines.select("doc_id", "line_no", "leaf", "same").join(parsed, ["leaf", "same"]).select("doc_id", "line_no", "leaf", "template"), "templates")
+    common = at.groupBy("leaf").agg(F.collect_list(F.struct(F.xxhash64("at", "token").alias("key"), "n")).alias("common"))
+    common = common.select("leaf", F.col("common.key").alias("keys"), F.col("common.n").alias("counts"))
+    count = F.transform("tokens", lambda t, i: F.when(t != WILD, F.coalesce(F.get("counts", F.array_position("keys", F.xxhash64(i, t)).cast("int") - 1), F.lit(0))))
+    counted = distinct.join(common, "leaf").select("leaf", "same", "tokens", count.alias("count"))
+    n_frame = F.ceil(FIXED_SHARE * F.size("tokens")).cast("int")
+    counted = counted.withColumn("frame", F.get(F.sort_array(F.filter("count", lambda n: n.isNotNull()), asc=False), n_frame - 1)).where("frame > 0")
+    general = lambda limit: F.xxhash64(F.transform("tokens", lambda t, i: F.when(F.get("count", i) >= limit, t).otherwise(WILD)))
+    own = general(F.greatest(F.lit(1), FIELD_SHARE * F.col("frame")))
+    parsed = counted.select("leaf", "same", F.array_distinct(F.array(own, general(F.col("frame")))).alias("templates"))
+
+    found = lines.select("doc_id", "line_no", "leaf", "same").join(parsed, ["leaf", "same"])
+    found = cut_lineage(found.select("doc_id", "line_no", "leaf", F.posexplode("templates").alias("rank", "template")), "templates")
     per_document = found.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
     recurring = per_document.groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= least)
     # A template that a third of all documents have is spread over several tasks.
     recurring = recurring.select("leaf", "template", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     found = found.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
-    return found.join(recurring, ["leaf", "template", "part"]).where("doc_id != first").groupBy("doc_id").agg(F.collect_set("line_no").alias("drop"))
+    # The first document of a line's own template keeps the line, whatever else shares the frame.
+    lines_where = lambda condition: F.collect_set(F.when(F.expr(condition), F.col("line_no")))
+    judged = found.join(recurring, ["leaf", "template", "part"]).groupBy("doc_id").agg(lines_where("doc_id != first").alias("drop"), lines_where("doc_id = first and rank = 0").alias("keep"))
+    return judged.select("doc_id", F.array_except("drop", "keep").alias("drop")).where(F.size("drop") > 0)
 
 
 def drop_recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:

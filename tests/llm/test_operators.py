@@ -186,6 +186,17 @@ def test_template_lines(spark, docs):
     assert same == {r.doc_id: r.text for r in docs.collect()}
 
 
+@pytest.mark.parametrize("size", [30, 200, 2000, 10000])
+def test_template_with_common_values_at_any_corpus_size(spark, size):
+    rng = random.Random(size)
+    word = lambda n: "".join(chr(97 + int(d)) for d in str(n))
+    rows = [(i, f"This article was first written by {word(rng.randrange(50))} for readers in {word(rng.randrange(50))}") for i in range(size)]
+    # Few values are common enough to be part of a template, and some of their combinations are rare.
+    rows += [(size + i, f"The weather on this day was {rng.choice('abc')} in the north and {rng.choice('abc')} in the south") for i in range(30)]
+    kept = [r.doc_id for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).where("n_dropped = 0").collect()]
+    assert [i for i in kept if i < size] == [0] and len(kept) <= 1 + 3
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "a train leaves at 12 and runs for 40 km before 12 guards board it with Anna near the river bridge"
     other = item.replace("12", "17").replace("40", "55").replace("Anna", "Otto")
