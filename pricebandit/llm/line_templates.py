@@ -20,10 +20,8 @@ from pricebandit.session import cut_lineage
 SEPARATORS = r"[\x20\x09-\x0D]+"
 WILD = "<*>"
 LEADING_TOKENS = 3
-#: Shorter lines have too little fixed text to be an instance of anything.
-LEAST_TOKENS = 4
 LEAST_DOCUMENTS = 10
-#: A line follows a template only if at least this share of its tokens is fixed.
+#: A line follows a template only if at least this share of its tokens without digits is fixed, and one token at least.
 FIXED_SHARE = 0.6
 #: A token outside the frame is a field if it is in less than this share of the lines that the frame's tokens are in.
 FIELD_SHARE = 0.1
@@ -39,9 +37,9 @@ def lines_as_tokens(text: Column) -> Column:
 
 
 def lead_key(line: Column) -> Column:
-    """A key of a line's leading tokens, found without reading on; lines that are too short share ``lead_key("")``."""
+    """A key of a line's leading tokens, found without reading on; lines without tokens share ``lead_key("")``."""
     token, gap = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]++"
-    lead = f"^(?:{gap})?((?:{token}{gap}){{{LEADING_TOKENS - 1}}}{token})(?:{gap}{token}){{{LEAST_TOKENS - LEADING_TOKENS}}}"
+    lead = f"^(?:{gap})?({token}(?:{gap}{token}){{0,{LEADING_TOKENS - 1}}})"
     return F.xxhash64(lines_as_tokens(F.regexp_extract(line, lead, 1)))
 
 
@@ -67,8 +65,9 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     common = common.select("leaf", F.col("common.key").alias("keys"), F.col("common.n").alias("counts"))
     count = F.transform("tokens", lambda t, i: F.when(t != WILD, F.coalesce(F.get("counts", F.array_position("keys", F.xxhash64(i, t)).cast("int") - 1), F.lit(0))))
     counted = distinct.join(common, "leaf").select("leaf", "same", "tokens", count.alias("count"))
-    n_frame = F.ceil(FIXED_SHARE * F.size("tokens")).cast("int")
-    counted = counted.withColumn("frame", F.get(F.sort_array(F.filter("count", lambda n: n.isNotNull()), asc=False), n_frame - 1)).where("frame > 0")
+    # Tokens with digits are equal in all lines of a template, so only the others need a share.
+    ranked = F.sort_array(F.filter("count", lambda n: n.isNotNull()), asc=False)
+    counted = counted.withColumn("ranked", ranked).withColumn("frame", F.get("ranked", F.ceil(FIXED_SHARE * F.size("ranked")).cast("int") - 1)).where("frame > 0")
     general = lambda limit: F.xxhash64(F.transform("tokens", lambda t, i: F.when(F.get("count", i) >= limit, t).otherwise(WILD)))
     own = general(F.greatest(F.lit(1), FIELD_SHARE * F.col("frame")))
     parsed = counted.select("leaf", "same", F.array_distinct(F.array(own, general(F.col("frame")))).alias("templates"))

@@ -197,6 +197,14 @@ def test_template_with_common_values_at_any_corpus_size(spark, size):
     assert [i for i in kept if i < size] == [0] and len(kept) <= 1 + 3
 
 
+def test_short_template_lines(spark):
+    lines = ["Page {0} of 12", "Home", "Read more", "{0}", "{0} 7"]
+    rows = [(i, "\n".join(lines).format(i)) for i in range(12)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    # Nothing is fixed in lines of numbers only.
+    assert got == {i: t if i == 0 else f"{i}\n{i} 7" for i, t in rows}
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "a train leaves at 12 and runs for 40 km before 12 guards board it with Anna near the river bridge"
     other = item.replace("12", "17").replace("40", "55").replace("Anna", "Otto")
