@@ -5,11 +5,14 @@ its type, other words are compared without case and punctuation.  Runs of ``WIND
 template words are hash-joined with those of the benchmark.  A document contains an
 item if the joined runs line up, cover enough of the item, and fill its slots
 consistently: the same value in the item is always the same value in the document.
+Words put in or left out move the runs behind them, so runs that are moved by up to the
+item's length against each other still count together.
 A fixed-size bitmap of the benchmark's runs keeps all others out of the join.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,6 +113,32 @@ def _windows(bitmap=None):
 _WINDOW_ROWS = "id bigint, at bigint, runs bigint, key bigint, slots array<bigint>"
 
 
+def most_runs(found: list, reach: int) -> int:
+    """The greatest number of an item's runs that one place of a document has with consistent slots.
+
+    ``found`` has the joined runs with their place in the item (``at``), how far they are
+    moved in the document (``shift``) and the pairs of values in their slots.  From each
+    shift the place grows to the next ones, up to ``reach``, while the slots agree.
+    """
+    moved: dict[int, dict[int, set]] = {}
+    for run in found:
+        moved.setdefault(run["shift"], {}).setdefault(run["at"], set()).update((p["item"], p["doc"]) for p in run["pairs"])
+    shifts = sorted(moved)
+    most = 0
+    for start in shifts:
+        near = shifts[bisect_left(shifts, start - reach) : bisect_right(shifts, start + reach)]
+        runs: set[int] = set()
+        values: dict[int, int] = {}
+        items: dict[int, int] = {}
+        for shift in sorted(near, key=lambda s: abs(s - start)):
+            new = moved[shift].keys() - runs
+            if any(values.setdefault(item, doc) != doc or items.setdefault(doc, item) != item for at in new for item, doc in moved[shift][at]):
+                break
+            runs |= new
+            most = max(most, len(runs))
+    return most
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The benchmark items (item_id, text) that ``docs`` (doc_id, text) contain: one row (doc_id, item_id, share) each.
 
@@ -130,7 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     d, i = found.alias("d"), items.alias("i")
     pairs = F.filter(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")), lambda p: p["item"] != 0)
     joined = d.join(i, F.col("d.key") == F.col("i.key")).select(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("at"), F.col("i.runs").alias("runs"), pairs.alias("pairs"))
-    lined_up = joined.groupBy("doc_id", "item_id", "shift").agg(F.count_distinct("at").alias("n"), F.first("runs").alias("runs"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    consistent = (values("item") == F.size("pairs")) & (values("doc") == F.size("pairs"))
-    return lined_up.where(consistent & (F.col("n") >= coverage * F.col("runs"))).groupBy("doc_id", "item_id").agg(F.max(F.col("n") / F.col("runs")).alias("share"))
+    runs = joined.groupBy("doc_id", "item_id").agg(F.first("runs").alias("runs"), F.size(F.collect_set("at")).alias("n"), F.collect_set(F.struct("shift", "at", "pairs")).alias("found"))
+    # Few pairs share enough runs anywhere; only those are lined up.
+    enough = lambda n: F.col(n) >= coverage * F.col("runs")
+    lined_up = runs.where(enough("n")).select("doc_id", "item_id", "runs", F.udf(most_runs, "int", useArrow=False)("found", "runs").alias("most"))
+    return lined_up.where(enough("most")).select("doc_id", "item_id", (F.col("most") / F.col("runs")).alias("share"))

@@ -216,6 +216,17 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7), (5, 7)]
 
 
+def test_leaks_with_words_put_in_or_left_out(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(59)]
+    longer, shorter = [*words[:29], "really", *words[29:]], words[:29] + words[30:]
+    apart = words[:25] + ["".join(rng.choices("klmnop", k=6)) for _ in range(200)] + words[25:50]
+    rows = [(i, " ".join(w)) for i, w in enumerate([longer, shorter, longer + longer, words[:25], apart])]
+    bench = spark.createDataFrame([(7, " ".join(words))], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), bench).collect()
+    assert {r.doc_id: round(r.share * 52) for r in found} == {0: 45, 1: 44, 2: 45}
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs):
     key = hashlib.sha256(b"k").digest()
     text = "pay 4111 1111 1111 1111 or 4111111111111111 on 2021-02-28, 30.02.2021, from 10.0.0.7 or 999.1.1.1 by a.b1@mail.example, call +1 (499) 555-6503; 42 of 1000"
