@@ -2,7 +2,7 @@
 
 Menus, notices and footers repeat from page to page of a host.  Lines are normalised
 and hashed, the distinct documents of each host that have a line are counted, and
-lines above the limits are removed.  A document that loses most of its words that way
+lines that enough of them have are removed, however large the host is.  A document that loses most of its words that way
 has no text of its own and is rejected.
 """
 
@@ -15,8 +15,7 @@ from pricebandit.session import cut_lineage
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: A line is frequent if at least this share of its host's documents have it, and this many.
-DOCUMENT_SHARE = 0.1
+#: A line is frequent if at least this many distinct documents of its host have it.
 LEAST_DOCUMENTS = 5
 #: A document is depleted if less than this share of its words is left.
 WORDS_LEFT = 0.5
@@ -73,24 +72,22 @@ def base_features(docs: DataFrame) -> DataFrame:
     ).select("*", "_words.*").drop("_words")
 
 
-def frequent_lines(docs: DataFrame, share: float = DOCUMENT_SHARE, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Per host the keys of its frequent lines: (host, frequent).
+def frequent_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
+    """The frequent lines of each document that has any: (row, frequent), with the keys of the lines.
 
-    Documents with the same text count as one, so copies don't make their own lines
-    frequent.  A host has at most its mean number of lines per document divided by
-    ``share`` of them.
+    ``docs`` has host, text and row, which is equal for equal documents only.  Documents
+    with the same text count as one, so copies don't make their own lines frequent.
     """
     keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_word), line_key))
-    contents = docs.select("host", F.xxhash64("text").alias("content"), keys.alias("keys")).groupBy("host", "content").agg(F.first("keys").alias("keys"))
-    # Key null counts the documents of the host.
-    counts = contents.select("host", F.explode(F.concat(F.col("keys"), F.array(F.lit(None).cast("bigint")))).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
-    counts = cut_lineage(counts.where((F.col("n") >= least) | F.col("key").isNull()), "line_counts")
-    totals = counts.where("key is null").select(F.col("host").alias("of"), F.col("n").alias("total"))
-    found = counts.where("key is not null").join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") >= share * F.col("total"))
-    return cut_lineage(found.groupBy("host").agg(F.collect_list("key").alias("frequent")), "frequent_lines")
+    keyed = cut_lineage(docs.select("row", F.xxhash64("host").alias("host"), F.xxhash64("text").alias("content"), keys.alias("keys")), "line_keys")
+    contents = keyed.groupBy("host", "content").agg(F.first("keys").alias("keys"))
+    counts = contents.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
+    frequent = cut_lineage(counts.where(F.col("n") >= least).select("host", "key"), "frequent_lines")
+    found = keyed.select("row", "host", F.explode("keys").alias("key")).join(frequent, ["host", "key"], "left_semi")
+    return cut_lineage(found.groupBy("row").agg(F.collect_set("key").alias("frequent")), "lines_to_remove")
 
 
-def apply_quality_rules(docs: DataFrame, share: float = DOCUMENT_SHARE, least: int = LEAST_DOCUMENTS, words_left: float = WORDS_LEFT) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, least: int = LEAST_DOCUMENTS, words_left: float = WORDS_LEFT) -> DataFrame:
     """Judge ``docs`` (doc_id, host, text) and remove their frequent lines.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -99,8 +96,9 @@ def apply_quality_rules(docs: DataFrame, share: float = DOCUMENT_SHARE, least: i
     Repeated rows are judged each for itself; other columns are ignored.
     """
     docs = docs.select("doc_id", "host", F.coalesce("text", F.lit("")).alias("text"))
-    frequent = frequent_lines(docs, share, least).select(F.col("host").alias("of"), "frequent")
-    judged = base_features(docs).join(frequent, F.col("host").eqNullSafe(F.col("of")), "left")
+    row = F.xxhash64("doc_id", F.lit("host"), "host", "text").alias("row")
+    frequent = frequent_lines(docs.select("host", "text", row), least)
+    judged = base_features(docs).withColumn("row", row).join(frequent, "row", "left")
     left = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), lambda line: ~(_has_word(line) & F.array_contains("frequent", line_key(line)))), "\n"))
     judged = judged.withColumn("left", left).withColumn("n_words_left", F.when(F.col("left") == F.col("text"), F.col("n_words")).otherwise(F.size(words(F.col("left")))).cast("bigint"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

@@ -176,6 +176,16 @@ def test_quality_counts_and_frequent_lines(spark):
         assert r.kept == (r.doc_id < 100 and not r.base_failed)
 
 
+def test_frequent_lines_of_a_large_host(spark):
+    rng = random.Random(10)
+    letters = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    notice = "Cookies help us to serve this page"
+    rows = [(i, host, letters(30) + (f"\n{notice}" if i < n else "")) for host, size, n in (("small", 20, 5), ("large", 400, 5), ("rare", 20, 4), (None, 20, 5)) for i in range(size)]
+    judged = apply_quality_rules(spark.createDataFrame(rows, "doc_id bigint, host string, text string"))
+    assert [r.text.count(notice) for r in judged.where(F.col("text").contains(notice)).collect()] == [1] * 4
+    assert judged.where("n_words_left < n_words").count() == 15
+
+
 def test_template_lines(spark, docs):
     rng = random.Random(7)
     rows = [(i, f"{prose(rng, 12)}\nPosted by user{i} on day {i} of the month in spring") for i in range(15)] + [(None, "Posted by user1 on day 3 of the month in spring")]
