@@ -5,6 +5,7 @@ its type, other words are compared without case and punctuation.  Runs of ``WIND
 template words are hash-joined with those of the benchmark.  A document contains an
 item if the joined runs line up, cover enough of the item, and fill its slots
 consistently: the same value in the item is always the same value in the document.
+Different values may become the same one.
 Words put in or left out move the runs behind them, so runs that are moved by up to the
 item's length against each other still count together.
 A fixed-size bitmap of the benchmark's runs keeps all others out of the join.
@@ -129,10 +130,9 @@ def most_runs(found: list, reach: int) -> int:
         near = shifts[bisect_left(shifts, start - reach) : bisect_right(shifts, start + reach)]
         runs: set[int] = set()
         values: dict[int, int] = {}
-        items: dict[int, int] = {}
         for shift in sorted(near, key=lambda s: abs(s - start)):
             new = moved[shift].keys() - runs
-            if any(values.setdefault(item, doc) != doc or items.setdefault(doc, item) != item for at in new for item, doc in moved[shift][at]):
+            if any(values.setdefault(item, doc) != doc for at in new for item, doc in moved[shift][at]):
                 break
             runs |= new
             most = max(most, len(runs))

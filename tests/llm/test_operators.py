@@ -226,6 +226,13 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 7), (5, 7)]
 
 
+def test_leak_whose_slots_get_the_same_value(spark):
+    item = "a child has 3 apples and 5 pears in a basket and gives all of them to a friend"
+    bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, item.replace("3", "4").replace("5", "4"))], "doc_id bigint, text string")
+    assert [r.doc_id for r in find_leaks(docs, bench).collect()] == [1]
+
+
 def test_leaks_with_words_put_in_or_left_out(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(59)]
