@@ -64,10 +64,11 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     common = at.groupBy("leaf").agg(F.collect_list(F.struct(F.xxhash64("at", "token").alias("key"), "n")).alias("common"))
     common = common.select("leaf", F.col("common.key").alias("keys"), F.col("common.n").alias("counts"))
     count = F.transform("tokens", lambda t, i: F.when(t != WILD, F.coalesce(F.get("counts", F.array_position("keys", F.xxhash64(i, t)).cast("int") - 1), F.lit(0))))
-    counted = distinct.join(common, "leaf").select("leaf", "same", "tokens", count.alias("count"))
     # Tokens with digits are equal in all lines of a template, so only the others need a share.
-    ranked = F.sort_array(F.filter("count", lambda n: n.isNotNull()), asc=False)
-    counted = counted.withColumn("ranked", ranked).withColumn("frame", F.get("ranked", F.ceil(FIXED_SHARE * F.size("ranked")).cast("int") - 1)).where("frame > 0")
+    n_frame = F.ceil(FIXED_SHARE * F.size(F.filter("tokens", lambda t: t != WILD))).cast("int")
+    frame = F.get(F.sort_array(F.filter("count", lambda n: n.isNotNull()), asc=False), n_frame - 1)
+    # Written down, or the counts would be looked up again for every token below.
+    counted = cut_lineage(distinct.join(common, "leaf").select("leaf", "same", "tokens", count.alias("count")).withColumn("frame", frame), "token_counts").where("frame > 0")
     general = lambda limit: F.xxhash64(F.transform("tokens", lambda t, i: F.when(F.get("count", i) >= limit, t).otherwise(WILD)))
     own = general(F.greatest(F.lit(1), FIELD_SHARE * F.col("frame")))
     parsed = counted.select("leaf", "same", F.array_distinct(F.array(own, general(F.col("frame")))).alias("templates"))
