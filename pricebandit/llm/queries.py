@@ -7,12 +7,15 @@ labels of some documents; ``benchmark`` the items that a corpus must not contain
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebandit.llm.byte_bpe import ByteBpe
+from pricebandit.llm.centroid_clusters import cluster_vectors
 from pricebandit.llm.decontamination import find_leaks
+from pricebandit.llm.filter_audit import audit_orders, failed_filters
 from pricebandit.llm.jaccard_join import jaccard_components
 from pricebandit.llm.language_id import identify_language, train_languages
 from pricebandit.llm.line_frequency import apply_quality_rules
@@ -21,10 +24,14 @@ from pricebandit.llm.pseudonyms import pseudonymise
 from pricebandit.llm.substring_dedup import remove_repeated_passages
 from pricebandit.llm.token_store import read_documents, word_bpe, write_tokens
 from pricebandit.llm.toxicity import toxicity_score, train_toxicity
+from pricebandit.llm.url_filters import judge_urls
 from pricebandit.session import fresh_dir
 
 #: The environment variable with the secret key of pseudonyms; without it, pseudonyms can be recomputed by anybody.
 KEY_VARIABLE = "PSEUDONYM_KEY"
+#: Hosts, with their subdomains, and path beginnings whose pages are kept out or let in.
+BLOCKED_URLS = ["net/", "example.com/de/"]
+ALLOWED_URLS = ["example.net/en/", "org/fr/"]
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -99,3 +106,26 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "tokens")
     write_tokens(read(spark, folder, "documents"), path, word_bpe())
     return read_documents(spark, path)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    failed = failed_filters(read(spark, folder, "documents").select("doc_id", F.col("source").alias("part"), "text"))
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    return audit_orders(failed.join(labels, "doc_id", "left"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be kept, judged by its URL."""
+    return judge_urls(read(spark, folder, "pages").select("page_id", "url"), BLOCKED_URLS, ALLOWED_URLS).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster and distance, with the sums of squared distances of its cluster and of all."""
+    assigned, centroids = cluster_vectors(read(spark, folder, "embeddings"))
+    digests = [(i, sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    digests = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    of_cluster = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster.
+    of_cluster = of_cluster.join(digests, "cluster").withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    return assigned.join(F.broadcast(of_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
