@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +24,10 @@ from pricebandit.session import cut_lineage
 #: Bytes of text that one trie holds before it is left behind.
 TRIE_BYTES = 1 << 24
 #: A limit between ranges has at most so many bytes; texts that are alike beyond share a range.
-LIMIT_BYTES = 1024
+LIMIT_BYTES = 1 << 12
 #: At most so many limits are chosen, from evenly spread candidates.
-MAX_LIMITS = 1 << 16
-_LIMITS_PER_BLOCK = 8
+MAX_LIMITS = 1 << 15
+_LIMITS_PER_BLOCK = 32
 _BLOCK_BYTES = 1 << 23
 #: Ends every text in a trie.  It never occurs in UTF-8, so no text is the beginning of another.
 _END = b"\xff"
@@ -99,7 +100,8 @@ def range_limits(texts: DataFrame) -> list[bytes]:
     """Where the ranges of ``texts`` (text) begin, in ascending order, the first one left out.
 
     Each task cuts blocks of its sorted texts into equal parts and names a cut by the
-    shortest beginning that tells its two neighbours apart.
+    shortest beginning that tells its two neighbours apart.  Blocks begin to count at
+    different places, so their cuts don't all fall on the same quantiles.
     """
 
     def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +109,8 @@ def range_limits(texts: DataFrame) -> list[bytes]:
 
         def cut() -> pa.RecordBatch:
             ordered = sorted(held)
-            at = {len(ordered) * i // _LIMITS_PER_BLOCK for i in range(1, _LIMITS_PER_BLOCK)} - {0}
+            shift = crc32(b"".join(text[:64] for text in ordered[:100])) / 2**32
+            at = {int(len(ordered) * (i + shift) / _LIMITS_PER_BLOCK) for i in range(_LIMITS_PER_BLOCK)} - {0}
             found = {ordered[i][: min(LIMIT_BYTES, _shared_length(ordered[i], ordered[i - 1]) + 1)] for i in at}
             return pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.binary())], ["start"])
 

@@ -70,7 +70,7 @@ def test_repeated_rows_and_missing_ids_are_no_copies(spark):
 def test_limits_reach_past_a_common_beginning(spark):
     docs = spark.createDataFrame([("same " * 40 + str(i),) for i in range(100)], "text string").coalesce(1)
     limits = range_limits(docs)
-    assert len(limits) == 7 and all(len(x) > 200 for x in limits)
+    assert 31 <= len(limits) <= 32 and all(len(x) > 200 for x in limits)
 
 
 def test_orders_match_a_simulation(spark):
