@@ -116,6 +116,7 @@ def judge_urls(pages: DataFrame, block: Iterable[str], allow: Iterable[str]) ->
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path, "rule": listed_rule(host, path, block | allow)})
     of_rule = F.when(F.col("rule").isin(sorted(block)), "block").otherwise("allow")
     index = cut_lineage(mine_rules(pages.where("rule is not null").select("url", of_rule.alias("verdict"))), "url_index")
-    learned = cut_lineage(associated_verdicts(pages.where("rule is null"), index), "url_verdicts").withColumnRenamed("verdict", "learned")
+    learned = associated_verdicts(pages.where("rule is null"), index).where(F.col("verdict") != DEFAULT_VERDICT)
+    learned = cut_lineage(learned, "url_verdicts").withColumnRenamed("verdict", "learned")
     verdict = F.when(F.col("rule").isNotNull(), of_rule).otherwise(F.coalesce("learned", F.lit(DEFAULT_VERDICT)))
     return pages.join(learned, "url", "left").withColumn("verdict", verdict).drop("learned")
