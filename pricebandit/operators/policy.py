@@ -24,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,9 @@ from pricebandit.operators.keys import join_null_safe
 
 FEATURES = ["day", "hour", "is_holiday", "is_weekend", "page_type", "ad_position"]
 
-# Largest action vocabulary that is broadcast to every task (a few MB at most).
-MAX_BROADCAST_ACTIONS = 100_000
+# Exact integers, and the fractions between them.
+_WHOLE = "decimal(38,0)"
+_FRACTION = "decimal(38,26)"
 
 
 def training_context_cells(rows: DataFrame) -> DataFrame:
@@ -51,21 +52,36 @@ def training_cells_from_log(log: DataFrame, holidays: DataFrame) -> DataFrame:
 def ips_cells(ctx_cells: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Aggregate context cells to ``(features, upr)`` cells with IPS estimates.
 
-    Each context adds ``sum_cost_e4 * n_context / n_price``.  Whole parts and
-    remainders are summed apart, so the sums are exact to eleven decimals.
+    Each context adds ``sum_cost_e4 * n_context / n_price`` to the numerator of the
+    cost.  The sum stays exact: ``whole_e4`` is its integer part and ``parts`` lists
+    the remainders, one per divisor.  ``num_e4`` is the same number to eleven decimals.
     """
-    features = features or FEATURES
-    product = F.col("sum_cost_e4").cast("decimal(38,0)") * F.col("n_context")
-    rest = (product % F.col("n_price")).cast("decimal(18,0)")
-    whole = ((product - rest) / F.col("n_price")).cast("decimal(26,0)")
-    part = rest / F.col("n_price").cast("decimal(18,0)")
-    out = ctx_cells.groupBy(*features, "upr").agg(
+    keys = [*(features or FEATURES), "upr"]
+    amount = F.col("sum_cost_e4").cast(_WHOLE) * F.col("n_context")
+    terms = ctx_cells.groupBy(*keys, F.col("n_price").alias("divisor")).agg(
         F.sum("n_price").alias("n"),
         F.sum("n_context").alias("weight_n"),
-        (F.sum(whole).cast("decimal(26,0)") + F.sum(part).cast("decimal(22,11)")).alias("num_e4"),
+        F.sum(amount).cast(_WHOLE).alias("amount"),
+        F.sum("sum_cost_e4").alias("sum_cost_e4"),
+    )
+    return _add_up(terms, keys)
+
+
+def _add_up(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """Price cells from ``terms``, which hold one ``amount`` per key and ``divisor``."""
+    rest = F.col("amount") % F.col("divisor")
+    whole = (F.col("amount") - rest) / F.col("divisor")
+    part = rest.cast("decimal(18,0)") / F.col("divisor").cast("decimal(18,0)")
+    out = terms.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum("weight_n").alias("weight_n"),
+        F.sum(whole.cast(_WHOLE)).cast(_WHOLE).alias("whole_e4"),
+        F.collect_list(F.when(rest != 0, F.struct("divisor", rest.cast("bigint").alias("rest")))).alias("parts"),
+        F.sum(part).cast("decimal(22,11)").alias("_part"),
         F.sum("sum_cost_e4").alias("sum_cost_e4"),
     )
-    return out.withColumns(
+    num_e4 = F.col("whole_e4").cast("decimal(26,0)") + F.col("_part")
+    return out.withColumn("num_e4", num_e4).drop("_part").withColumns(
         {
             "weight": F.col("weight_n").cast("double"),
             "est_cost": F.col("num_e4").cast("double") / F.col("weight_n") / F.lit(10000.0),
@@ -73,6 +89,60 @@ def ips_cells(ctx_cells: DataFrame, features: list[str] | None = None) -> DataFr
     )
 
 
+def _cheaper(x: Column, y: Column) -> Column:
+    """Whether price cell ``x`` has a lower cost than ``y``, as exact fractions.
+
+    Both are multiplied by both weights.  What the remainders add up to is split once
+    more into integers and fractions; a sum of fractions that is an integer but for the
+    error of their 26 decimals is that integer.
+    """
+    scaled = lambda cell, weight: F.transform(
+        cell["parts"],
+        lambda p: F.struct((p["rest"].cast("decimal(19,0)") * weight.cast("decimal(19,0)")).cast(_WHOLE).alias("amount"), p["divisor"].cast("decimal(12,0)").alias("divisor")),
+    )
+    parts = F.concat(scaled(x, y["weight_n"]), scaled(y, -x["weight_n"]))
+    whole = F.aggregate(
+        parts, F.lit(0).cast(_WHOLE), lambda total, p: (total + (p["amount"] - p["amount"] % p["divisor"]) / p["divisor"]).cast(_WHOLE)
+    )
+    fraction = F.aggregate(
+        parts, F.lit(0).cast(_FRACTION), lambda total, p: (total + (p["amount"] % p["divisor"]).cast(_FRACTION) / p["divisor"]).cast(_FRACTION)
+    )
+    apart = (x["whole_e4"] * y["weight_n"]).cast(_WHOLE) - (y["whole_e4"] * x["weight_n"]).cast(_WHOLE)
+    return apart + whole + F.floor(fraction + F.lit("1e-20").cast(_FRACTION)) < 0
+
+
+def cheapest(cells: DataFrame, by: list[str], carry: tuple[str, ...] = ("est_cost", "weight")) -> DataFrame:
+    """Per group ``by`` the price with the lowest cost, ties to the lower price, with the columns ``carry``.
+
+    Floating-point costs leave only the near ties, mostly one price; these are
+    compared as exact fractions.
+    """
+    least = F.min("est_cost").over(Window.partitionBy(*by))
+    near = cells.withColumn("_limit", least + F.lit(1e-9) + F.abs(least) * F.lit(1e-9)).where("est_cost <= _limit")
+    fields = ["upr", *dict.fromkeys([*carry, "weight_n", "whole_e4", "parts"])]
+    listed = near.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_near"))
+    best = F.aggregate(
+        F.slice("_near", 2, F.greatest(F.size("_near"), F.lit(1))),
+        F.get("_near", F.lit(0)),
+        lambda best, x: F.when(_cheaper(x, best), x).otherwise(best),
+    )
+    return listed.select(*by, best.alias("_best")).select(*by, *[F.col(f"_best.{c}") for c in ["upr", *carry]])
+
+
+def merge_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Price cells of the wider groups ``keys``, which must include ``upr``."""
+    none = F.lit(0).cast("bigint")
+    first = F.struct(F.lit(1).cast("bigint").alias("divisor"), F.col("whole_e4").alias("amount"), "n", "weight_n", "sum_cost_e4")
+    others = F.transform(
+        "parts",
+        lambda p: F.struct(p["divisor"].alias("divisor"), p["rest"].cast(_WHOLE).alias("amount"), none.alias("n"), none.alias("weight_n"), none.alias("sum_cost_e4")),
+    )
+    terms = cells.select(*keys, F.inline(F.concat(F.array(first), others))).groupBy(*keys, "divisor").agg(
+        F.sum("amount").cast(_WHOLE).alias("amount"), *[F.sum(c).alias(c) for c in ("n", "weight_n", "sum_cost_e4")]
+    )
+    return _add_up(terms, keys)
+
+
 def ips_report(cells: DataFrame, features: list[str] | None = None) -> DataFrame:
     features = features or FEATURES
     return cells.select(*features, "upr", "n", "weight", "est_cost")
@@ -81,23 +151,13 @@ def ips_report(cells: DataFrame, features: list[str] | None = None) -> DataFrame
 def table_policy(cells: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Lowest-cost price per feature combination, plus the all-null fallback row.
 
-    Equal costs go to the lower price.  Costs are compared to twelve decimals:
-    the same fraction, summed from other terms, may differ in its last bits.
+    Costs are compared as exact fractions; equal ones go to the lower price.  The
+    fallback is chosen among all prices, one row each.
     """
     features = features or FEATURES
-    pick = F.min_by(F.struct("upr", "est_cost", "weight"), F.struct(F.round("est_cost", 12), "upr")).alias("b")
-    best = cells.groupBy(*features).agg(pick).select(*features, "b.*")
-    per_price = cells.groupBy("upr").agg(
-        F.sum("num_e4").alias("num_e4"), F.sum("weight_n").alias("weight_n")
-    ).select(
-        "upr",
-        (F.col("num_e4").cast("double") / F.col("weight_n") / F.lit(10000.0)).alias("est_cost"),
-        F.col("weight_n").cast("double").alias("weight"),
-    )
-    fallback = per_price.agg(pick).select(
-        *[F.lit(None).cast(cells.schema[f].dataType).alias(f) for f in features], "b.*"
-    )
-    return best.unionByName(fallback)
+    fallback = cheapest(merge_cells(cells, ["upr"]), [])
+    none = [F.lit(None).cast(cells.schema[f].dataType).alias(f) for f in features]
+    return cheapest(cells, features).unionByName(fallback.select(*none, "upr", "est_cost", "weight"))
 
 
 def choose_prices(
@@ -327,9 +387,7 @@ def explore(
     pick = F.pmod(F.xxhash64(F.lit(seed), F.lit("action"), *keys), F.lit(k)).cast("int")
     out = contexts.withColumns({"explored": draw < F.lit(epsilon), "_pick": pick})
     prices = vocab.select(F.col("action_id").alias("_pick"), F.col("upr").alias("_random_upr"))
-    # The vocabulary has k rows, counted by the caller; broadcast only when that
-    # count is small, otherwise let Spark plan the join.
-    out = out.join(F.broadcast(prices) if k <= MAX_BROADCAST_ACTIONS else prices, "_pick", "left")
+    out = out.join(prices, "_pick", "left")
     return out.withColumn(
         "upr", F.when(F.col("explored"), F.col("_random_upr")).otherwise(F.col(greedy_col))
     ).drop("_pick", "_random_upr")

@@ -1,6 +1,7 @@
 """Learners and scorers against brute-force versions built in the test."""
 
 import os
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -82,11 +83,11 @@ def test_linear_scores_every_context_including_unseen(spark):
 
 
 def test_table_policy_ties_go_to_lower_price_and_fallback(spark):
-    rows = [(0, 1, "no", "no", "AT_a", "top", 3.0, 1, 2, 2.0, -10000.0), (0, 1, "no", "no", "AT_a", "top", 1.5, 1, 2, 2.0, -10000.0)]
+    rows = [(0, 1, "no", "no", "AT_a", "top", 3.0, 1, -5000, 2), (0, 1, "no", "no", "AT_a", "top", 1.5, 1, -5000, 2)]
     cells = spark.createDataFrame(
-        rows, "day int, hour int, is_holiday string, is_weekend string, page_type string, ad_position string, upr double, n long, weight_n long, weight double, num_e4 double"
-    ).withColumn("num_e4", F.col("num_e4").cast("decimal(38,6)")).withColumn("est_cost", F.lit(-0.5))
-    out = pol.table_policy(cells).collect()
+        rows, "day int, hour int, is_holiday string, is_weekend string, page_type string, ad_position string, upr double, n_price long, sum_cost_e4 long, n_context long"
+    )
+    out = pol.table_policy(pol.ips_cells(cells)).collect()
     assert len(out) == 2
     assert {r.upr for r in out} == {1.5}
 
@@ -104,6 +105,27 @@ def test_equal_costs_from_different_terms_tie(spark):
     assert sorted(r.day is None for r in out) == [False, True]
 
 
+def test_costs_are_compared_as_exact_fractions(spark):
+    # Mean costs -19999/20000 and -20000/20001 differ by 2.5e-9 in units of 1e-4.
+    rng = np.random.default_rng(3)
+    rows = [(0, 1.0, 20000, -19999, 40001), (0, 2.0, 20001, -20000, 40001)]
+    big = 10**9
+    rows += [(1, 1.0, big, -(big - 1), 2 * big + 1), (1, 2.0, big + 1, -big, 2 * big + 1)]
+    for group in range(2, 60):
+        # Few small numbers, so that many sums of different fractions are equal.
+        for upr in (3.0, 2.0, 1.0):
+            rows += [(group, upr, int(n), -int(rng.integers(0, 3) * n), int(n + rng.integers(0, 2) * 6)) for n in rng.choice([1, 2, 3, 4, 6, 7], 3)]
+    cells = spark.createDataFrame(rows, "day int, upr double, n_price long, sum_cost_e4 long, n_context long")
+    got = {r.day: r.upr for r in pol.table_policy(pol.ips_cells(cells, ["day"]), ["day"]).collect()}
+
+    def best(rows):
+        cost = {u: Fraction(sum(Fraction(s * c, n) for _, p, n, s, c in rows if p == u), sum(c for _, p, n, s, c in rows if p == u)) for u in {r[1] for r in rows}}
+        return min(cost, key=lambda u: (cost[u], u))
+
+    assert got == {None: best(rows), **{g: best([r for r in rows if r[0] == g]) for g in {r[0] for r in rows}}}
+    assert got[0] == got[1] == 2.0
+
+
 def test_schedule_changes_name_every_kind(spark):
     from pricebandit.operators.schedule import schedule_changes
 
