@@ -1,7 +1,7 @@
 """Weekday, weekend and public-holiday features.
 
 The weekday is derived from the date, Monday=0 to Sunday=6; an exported ``day``
-column is never trusted because exports have numbered weekdays differently.
+column is trusted only on request because exports have numbered weekdays differently.
 "Weekend" means a weekday above ``weekend_from - 1``; the default of 6 flags
 Sunday only, as the original pricing scheme did.
 
@@ -67,9 +67,13 @@ def add_calendar_features(
     holidays: DataFrame,
     day_col: str = "day",
     weekend_from: int = 6,
+    trust_day: bool = False,
 ) -> DataFrame:
-    """Replace or add ``day_col`` with the weekday of ``date``; add the two flags."""
-    out = df.withColumn(day_col, weekday_of(F.col("date")))
+    """Replace or add ``day_col`` with the weekday of ``date``; add the two flags.
+
+    ``trust_day`` keeps the weekday that the export wrote.
+    """
+    out = df if trust_day else df.withColumn(day_col, weekday_of(F.col("date")))
     out = out.withColumn("is_weekend", weekend_flag(F.col(day_col), weekend_from))
     return add_holiday_flag(out, holidays)
 

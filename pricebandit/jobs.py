@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebandit.functions.adunit import parse_adunit_cols
+from pricebandit.functions.adunit import add_placement, parse_adunit_cols
 from pricebandit.functions.calendar import add_calendar_features, holiday_calendar, years_spanned
 from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
 from pricebandit.operators import context as ctx
@@ -22,11 +22,12 @@ from pricebandit.operators import policy as pol
 from pricebandit.operators import profile as prof
 from pricebandit.operators import schedule as sched
 from pricebandit.operators import vocab
-from pricebandit.plans import evaluation, feedback_merge, recommend, resume, training
-from pricebandit.session import fresh_dir
+from pricebandit.plans import aging, evaluation, evidence, feedback_merge, recommend, resume, serving, training
+from pricebandit.session import cut_lineage, fresh_dir
 from pricebandit.sources import csv_lines
 from pricebandit.sources.model_store import load_model, save_model
 from pricebandit.sources.tables import (
+    read_ad_requests,
     read_feature_codes,
     read_feedback_log,
     read_holidays,
@@ -38,6 +39,8 @@ from pricebandit.streaming import feedback_streams as streams
 HOLDOUT_FROM = _dt.date(2024, 9, 1)
 MERGE_CUTOFF = _dt.datetime(2024, 6, 1)
 RESUME_STOP_AFTER = _dt.date(2023, 6, 30)
+SERVED_MODEL_UNTIL = _dt.date(2024, 7, 1)
+CANDIDATE_UNTIL = _dt.date(2024, 10, 1)
 EPSILON = 0.1
 EXPLORATION_SEED = 20240101
 CHANGE_WINDOW_DAYS = 28
@@ -155,8 +158,6 @@ def encode_with_saved_vocab(spark: SparkSession, d: str) -> DataFrame:
 def unseen_feature_values(spark: SparkSession, d: str) -> DataFrame:
     """Feature values in the log and the contexts that the saved codes do not know."""
     hol, codes = _hol(spark, d), read_feature_codes(spark, d)
-    from pricebandit.functions.adunit import add_placement
-
     log_rows = add_placement(add_calendar_features(usable_rows(_log(spark, d)), hol))
     contexts = read_scoring_contexts(spark, d).where(
         F.col("date").isNotNull() & F.col("adunit").isNotNull() & F.col("hour").isNotNull()
@@ -249,6 +250,11 @@ def adunit_monthly_trend(spark: SparkSession, d: str) -> DataFrame:
     return prof.monthly_trend(_log(spark, d))
 
 
+def adunit_reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Stretches of days on which an ad unit did not report, with the ongoing ones marked."""
+    return prof.reporting_gaps(_log(spark, d))
+
+
 def best_price_per_context(spark: SparkSession, d: str) -> DataFrame:
     """Per context, the price with the lowest mean cost and its share of trials."""
     return prof.best_price_per_context(_log(spark, d), _hol(spark, d))
@@ -304,6 +310,16 @@ def holdout_policy_evaluation(spark: SparkSession, d: str) -> DataFrame:
     return evaluation.holdout_evaluation(_log(spark, d), _hol(spark, d), HOLDOUT_FROM)
 
 
+def model_aging_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """The value of models trained up to each quarter on every month after it."""
+    return aging.aging_backtest(_training_rows(spark, d))
+
+
+def publish_if_better(spark: SparkSession, d: str) -> DataFrame:
+    """A served model and a candidate with newer rows, tried on the newest traffic; the winner serves."""
+    return serving.publish_if_better(spark, _log(spark, d), _hol(spark, d), fresh_dir(spark, "models"), SERVED_MODEL_UNTIL, CANDIDATE_UNTIL)
+
+
 def fit_ridge_cost_model(spark: SparkSession, d: str) -> DataFrame:
     """Per-price ridge coefficients of the linear cost model."""
     return pol.fit_ridge(_ips(spark, d))
@@ -388,9 +404,25 @@ def model_round_trip(spark: SparkSession, d: str) -> DataFrame:
 # Recommendation and the schedule
 
 
-def _policy_of(log: DataFrame, hol: DataFrame) -> DataFrame:
+def _training_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct usable rows of the log with calendar features."""
+    return add_calendar_features(usable_rows(distinct_observations(_log(spark, d), TRAINING_COLUMNS)), _hol(spark, d))
+
+
+def _price_cells(log: DataFrame, hol: DataFrame) -> DataFrame:
     cells = training.placed_cells(add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), hol))
-    return pol.table_policy(pol.ips_cells(training._parsed(cells)))
+    return pol.ips_cells(training._parsed(cells))
+
+
+def _policy_of(log: DataFrame, hol: DataFrame) -> DataFrame:
+    return pol.table_policy(_price_cells(log, hol))
+
+
+def _written(spark: SparkSession, schedule: DataFrame) -> DataFrame:
+    """Write a schedule as a table of its own and read it back."""
+    path = fresh_dir(spark, "schedules")
+    schedule.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _priced_with(log: DataFrame, hol: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -464,6 +496,47 @@ def preview_slots(spark: SparkSession, d: str) -> DataFrame:
     return sched.preview_slots(_slots(spark, d))
 
 
+def price_with_published_model(spark: SparkSession, d: str) -> DataFrame:
+    """Contexts priced by a retrained model that was published before, without reading the log."""
+    root = fresh_dir(spark, "models")
+    training.retrain(spark, _log(spark, d), _hol(spark, d), read_feature_codes(spark, d), root, linear=False)
+    priced = recommend.price_with_model(spark, read_scoring_contexts(spark, d), _hol(spark, d), root)
+    return priced.select("date", "adunit", "hour", "day", "action_id", "upr", "from_fallback")
+
+
+def price_slots_by_own_evidence(spark: SparkSession, d: str) -> DataFrame:
+    """Every slot priced from its ad unit's own feedback, or from the narrowest wider group with enough."""
+    choices = cut_lineage(evidence.trusted_choices(_training_rows(spark, d)), "trusted_choices")
+    return _written(spark, evidence.slots_by_own_evidence(read_scoring_contexts(spark, d), choices))
+
+
+def traffic_weighted_schedule(spark: SparkSession, d: str) -> DataFrame:
+    """The schedule when each logged hour counts by its ad requests, with the requests behind each slot."""
+    requests = read_ad_requests(spark, d).where("requests > 0")
+    cells = cut_lineage(training._parsed(add_placement(ctx.weighted_context_cells(_training_rows(spark, d).join(requests, "log_id"), "requests"))), "traffic_cells")
+    priced = recommend.price_contexts(read_scoring_contexts(spark, d), _hol(spark, d), pol.table_policy(pol.ips_cells(cells)))
+    behind = cells.groupBy(*sched.SLOT).agg(F.sum("n_price").alias("requests"))
+    slots = sched.dedupe_slots(priced).join(behind, sched.SLOT, "left")
+    return _written(spark, slots.select(*sched.SLOT, "date", "upr", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")))
+
+
+def schedule_by_exported_weekday(spark: SparkSession, d: str) -> DataFrame:
+    """The schedule of an ad server that numbers weekdays its own way: ``day`` is taken as exported."""
+    hol = _hol(spark, d)
+    log = usable_rows(distinct_observations(_log(spark, d), [*TRAINING_COLUMNS, "day"])).where("day is not null")
+    cells = training.placed_cells(add_calendar_features(log, hol, trust_day=True))
+    contexts = read_scoring_contexts(spark, d).dropna().select("date", *sched.SLOT).distinct()
+    featured = add_placement(add_calendar_features(contexts, hol, trust_day=True))
+    priced = pol.choose_prices(featured, pol.table_policy(pol.ips_cells(training._parsed(cells))))
+    return sched.dedupe_slots(priced).select(*sched.SLOT, "date", "upr")
+
+
+def schedule_reward_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Per ad unit, the reward expected at recommended prices and at prices as before."""
+    cells = cut_lineage(_price_cells(_log(spark, d), _hol(spark, d)), "ips_cells")
+    return recommend.forecast_reward(read_scoring_contexts(spark, d), _hol(spark, d), cells)
+
+
 def _recommend_run(spark: SparkSession, d: str) -> recommend.Recommendation:
     return recommend.recommend(
         spark, _log(spark, d), _hol(spark, d), read_scoring_contexts(spark, d),

@@ -47,6 +47,15 @@ def context_cells(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return cells.withColumn("n_context", F.sum("n_price").over(Window.partitionBy(*keys)))
 
 
+def weighted_context_cells(rows: DataFrame, weight: str) -> DataFrame:
+    """Context cells in which each row counts ``weight`` times, a positive integer."""
+    cells = rows.groupBy(*CONTEXT_COLS, "upr").agg(
+        F.sum(weight).alias("n_price"),
+        F.sum(F.col("cost_e4").cast("decimal(19,0)") * F.col(weight)).cast("decimal(38,0)").alias("sum_cost_e4"),
+    )
+    return cells.withColumn("n_context", F.sum("n_price").over(Window.partitionBy(*CONTEXT_COLS)))
+
+
 def context_counts(log: DataFrame, holidays: DataFrame) -> DataFrame:
     cells = context_cells(usable_with_context(log, holidays))
     return cells.select(*CONTEXT_COLS, "upr", "n_price", "n_context")

@@ -36,7 +36,7 @@ FEATURES = ["day", "hour", "is_holiday", "is_weekend", "page_type", "ad_position
 
 # Exact integers, and the fractions between them.
 _WHOLE = "decimal(38,0)"
-_FRACTION = "decimal(38,26)"
+_FRACTION = "decimal(38,22)"
 
 
 def training_context_cells(rows: DataFrame) -> DataFrame:
@@ -94,11 +94,11 @@ def _cheaper(x: Column, y: Column) -> Column:
 
     Both are multiplied by both weights.  What the remainders add up to is split once
     more into integers and fractions; a sum of fractions that is an integer but for the
-    error of their 26 decimals is that integer.
+    error of their 22 decimals is that integer.
     """
     scaled = lambda cell, weight: F.transform(
         cell["parts"],
-        lambda p: F.struct((p["rest"].cast("decimal(19,0)") * weight.cast("decimal(19,0)")).cast(_WHOLE).alias("amount"), p["divisor"].cast("decimal(12,0)").alias("divisor")),
+        lambda p: F.struct((p["rest"].cast("decimal(19,0)") * weight.cast("decimal(19,0)")).cast(_WHOLE).alias("amount"), p["divisor"].cast("decimal(15,0)").alias("divisor")),
     )
     parts = F.concat(scaled(x, y["weight_n"]), scaled(y, -x["weight_n"]))
     whole = F.aggregate(
@@ -108,7 +108,7 @@ def _cheaper(x: Column, y: Column) -> Column:
         parts, F.lit(0).cast(_FRACTION), lambda total, p: (total + (p["amount"] % p["divisor"]).cast(_FRACTION) / p["divisor"]).cast(_FRACTION)
     )
     apart = (x["whole_e4"] * y["weight_n"]).cast(_WHOLE) - (y["whole_e4"] * x["weight_n"]).cast(_WHOLE)
-    return apart + whole + F.floor(fraction + F.lit("1e-20").cast(_FRACTION)) < 0
+    return apart + whole + F.floor(fraction + F.lit("1e-17").cast(_FRACTION)) < 0
 
 
 def cheapest(cells: DataFrame, by: list[str], carry: tuple[str, ...] = ("est_cost", "weight")) -> DataFrame:
@@ -131,11 +131,11 @@ def cheapest(cells: DataFrame, by: list[str], carry: tuple[str, ...] = ("est_cos
 
 def merge_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Price cells of the wider groups ``keys``, which must include ``upr``."""
-    none = F.lit(0).cast("bigint")
+    none, no_cost = F.lit(0).cast("bigint"), F.lit(0).cast(cells.schema["sum_cost_e4"].dataType)
     first = F.struct(F.lit(1).cast("bigint").alias("divisor"), F.col("whole_e4").alias("amount"), "n", "weight_n", "sum_cost_e4")
     others = F.transform(
         "parts",
-        lambda p: F.struct(p["divisor"].alias("divisor"), p["rest"].cast(_WHOLE).alias("amount"), none.alias("n"), none.alias("weight_n"), none.alias("sum_cost_e4")),
+        lambda p: F.struct(p["divisor"].alias("divisor"), p["rest"].cast(_WHOLE).alias("amount"), none.alias("n"), none.alias("weight_n"), no_cost.alias("sum_cost_e4")),
     )
     terms = cells.select(*keys, F.inline(F.concat(F.array(first), others))).groupBy(*keys, "divisor").agg(
         F.sum("amount").cast(_WHOLE).alias("amount"), *[F.sum(c).alias(c) for c in ("n", "weight_n", "sum_cost_e4")]
@@ -148,38 +148,57 @@ def ips_report(cells: DataFrame, features: list[str] | None = None) -> DataFrame
     return cells.select(*features, "upr", "n", "weight", "est_cost")
 
 
-def table_policy(cells: DataFrame, features: list[str] | None = None) -> DataFrame:
+def table_policy(cells: DataFrame, features: list[str] | None = None, per: list[str] | None = None) -> DataFrame:
     """Lowest-cost price per feature combination, plus the all-null fallback row.
 
     Costs are compared as exact fractions; equal ones go to the lower price.  The
-    fallback is chosen among all prices, one row each.
+    fallback is chosen among all prices, one row each.  ``per`` names columns of
+    ``cells`` that tell several policies apart; each gets its own fallback.
     """
+    features, per = features or FEATURES, per or []
+    fallback = cheapest(merge_cells(cells, [*per, "upr"]), per)
+    none = [F.lit(None).cast(cells.schema[f].dataType).alias(f) for f in features]
+    return cheapest(cells, [*per, *features]).unionByName(fallback.select(*per, *none, "upr", "est_cost", "weight"))
+
+
+def cell_totals(cells: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """Rows and plain mean cost per feature combination at any price, and of all rows in an all-null row."""
     features = features or FEATURES
-    fallback = cheapest(merge_cells(cells, ["upr"]), [])
+    totals = [F.sum("n").alias("rows"), (F.sum("sum_cost_e4") / F.sum("n") / F.lit(10000.0)).alias("mean_cost")]
     none = [F.lit(None).cast(cells.schema[f].dataType).alias(f) for f in features]
-    return cheapest(cells, features).unionByName(fallback.select(*none, "upr", "est_cost", "weight"))
+    return cells.groupBy(*features).agg(*totals).unionByName(cells.agg(*totals).select(*none, "rows", "mean_cost"))
 
 
-def choose_prices(
-    contexts: DataFrame, policy: DataFrame, features: list[str] | None = None, price_col: str = "upr"
+def look_up(
+    contexts: DataFrame, policy: DataFrame, columns: list[str], features: list[str] | None = None, fallback_flag: str | None = None
 ) -> DataFrame:
-    """Look up each context's feature combination in a table policy.
+    """Attach ``columns`` of the policy's row for each context's feature combination.
 
-    A combination the policy has not seen (including one with a null feature)
-    gets the fallback price.  The policy has one row per logged combination, far
-    fewer than contexts; the fallback is one row and is broadcast.
+    A combination the policy has not seen gets the fallback row's values, and true in
+    the column ``fallback_flag`` if one is named.  The policy has one row per logged
+    combination, far fewer than contexts; the fallback is one row and is broadcast.
     """
     features = features or FEATURES
     any_feature = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in features])
-    seen = policy.where(any_feature).select(*features, F.col("upr").alias("_chosen"))
-    fallback_cond = F.lit(True)
-    for f in features:
-        fallback_cond = fallback_cond & F.col(f).isNull()
+    seen = policy.where(any_feature).select(*features, F.struct(*columns).alias("_seen"))
     # At most one fallback row: joined on a constant key and broadcast.
-    fallback = policy.where(fallback_cond).select(F.lit(0).alias("_fk"), F.col("upr").alias("_fallback"))
+    fallback = policy.where(~any_feature).select(F.lit(0).alias("_fk"), F.struct(*columns).alias("_fallback"))
     out = join_null_safe(contexts, seen, features, "left").withColumn("_fk", F.lit(0))
     out = out.join(F.broadcast(fallback), "_fk", "left")
-    return out.withColumn(price_col, F.coalesce("_chosen", "_fallback")).drop("_chosen", "_fallback", "_fk")
+    found = {c: F.when(F.col("_seen").isNotNull(), F.col(f"_seen.{c}")).otherwise(F.col(f"_fallback.{c}")) for c in columns}
+    if fallback_flag:
+        found[fallback_flag] = F.col("_seen").isNull()
+    return out.withColumns(found).drop("_seen", "_fallback", "_fk")
+
+
+def choose_prices(
+    contexts: DataFrame, policy: DataFrame, features: list[str] | None = None, price_col: str = "upr"
+) -> DataFrame:
+    """Each context's price in a table policy; the fallback price for combinations it has not seen.
+
+    A combination with a null feature counts as unseen unless the policy lists it.
+    """
+    return look_up(contexts, policy.withColumnRenamed("upr", price_col), [price_col], features)
 
 
 def policy_value(cells: DataFrame, policy: DataFrame, features: list[str] | None = None) -> DataFrame:

@@ -380,3 +380,20 @@ def monthly_trend(log: DataFrame) -> DataFrame:
     )
     prev = F.lag("mean_reward").over(Window.partitionBy("adunit").orderBy("month"))
     return per_month.withColumn("reward_change", F.col("mean_reward") - prev)
+
+
+def reporting_gaps(log: DataFrame) -> DataFrame:
+    """Stretches of days without a row of an ad unit, from its first day to the log's last one.
+
+    Each present day is compared with the ad unit's next one.  Returns adunit, gap_start
+    and gap_end, the first and last missing day, days, and ongoing, whether the ad unit
+    has not reported since.  Rows without a date or an ad unit say nothing about presence,
+    but any row's date counts for the log's last day.
+    """
+    present = log.where("adunit is not null and date is not null").select("adunit", "date").distinct()
+    last = log.agg(F.max("date").alias("last")).withColumn("_k", F.lit(0))
+    following = F.lead("date").over(Window.partitionBy("adunit").orderBy("date"))
+    # One row with the last day.
+    days = present.withColumn("next", following).withColumn("_k", F.lit(0)).join(F.broadcast(last), "_k")
+    gaps = days.select("adunit", F.date_add("date", 1).alias("gap_start"), F.coalesce(F.date_sub("next", 1), "last").alias("gap_end"), F.col("next").isNull().alias("ongoing"))
+    return gaps.where("gap_start <= gap_end").select("adunit", "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).alias("days"), "ongoing")

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pricebandit.functions.calendar import add_calendar_features
 from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
 from pricebandit.operators.keys import join_null_safe
-from pricebandit.operators.policy import FEATURES, choose_prices, fit_ridge, ips_cells, score_linear, table_policy
+from pricebandit.operators.policy import FEATURES, cell_totals, choose_prices, look_up, score_linear, table_policy
 from pricebandit.operators.schedule import collate_schedule, contexts_to_price, dedupe_slots, schedule_json
-from pricebandit.operators.vocab import encode_features, fit_feature_vocabulary
-from pricebandit.plans.training import CODED_FEATURES, _parsed, fit_action_vocabulary_from_cells, placed_cells
+from pricebandit.operators.vocab import encode_features
+from pricebandit.plans.training import CODED_FEATURES, placed_cells, save_table_model
 from pricebandit.session import cut_lineage
-from pricebandit.sources.model_store import load_model, save_model
+from pricebandit.sources.model_store import load_model
 
 
 @dataclass
@@ -44,17 +44,7 @@ def fit_recommendation_model(
     With ``linear=True`` the linear policy's coefficients are fitted and saved too.
     """
     rows = add_calendar_features(usable_rows(distinct_observations(log, TRAINING_COLUMNS)), holidays)
-    cells = cut_lineage(placed_cells(rows))
-    train = _parsed(cells)
-    ips = ips_cells(train, FEATURES)
-    parts = dict(
-        action_vocabulary=fit_action_vocabulary_from_cells(cells),
-        feature_vocabulary=fit_feature_vocabulary(train),
-        policy=table_policy(ips, FEATURES),
-    )
-    if linear:
-        parts["coefficients"] = fit_ridge(ips, FEATURES)
-    return save_model(spark, model_root, **parts)
+    return save_table_model(spark, cut_lineage(placed_cells(rows)), model_root, linear)[0]
 
 
 def price_contexts(
@@ -85,6 +75,37 @@ def price_contexts(
     return known.unionByName(unknown.drop("predicted_cost"))
 
 
+def price_with_model(spark: SparkSession, contexts: DataFrame, holidays: DataFrame, model_root: str, version: str | None = None) -> DataFrame:
+    """Price distinct complete contexts with a retrained model; the log is not read.
+
+    The contexts are coded with the model's own feature codes.  Adds ``upr``, its
+    ``action_id`` in the model's vocabulary, and ``from_fallback``, true where training
+    had no such combination.  ``version`` defaults to the latest complete one; without
+    any the job fails.
+    """
+    model = load_model(spark, model_root, version)
+    coded = scoring_set(contexts, holidays, model["feature_vocabulary"])
+    priced = look_up(coded, model["policy"], ["upr"], CODED_FEATURES, "from_fallback")
+    return priced.join(model["action_vocabulary"].select("upr", "action_id"), "upr", "left")
+
+
+def forecast_reward(contexts: DataFrame, holidays: DataFrame, cells: DataFrame) -> DataFrame:
+    """What each ad unit should earn over ``contexts`` at the policy's prices, and at prices as before.
+
+    ``cells`` are the price cells of the training rows.  The expected reward of a context
+    is its combination's estimate at the chosen price, the usual one the plain mean at all
+    logged prices.  Unseen combinations take both from the fallback.
+    """
+    policy = join_null_safe(table_policy(cells), cell_totals(cells), FEATURES)
+    priced = look_up(contexts_to_price(contexts, holidays), policy, ["est_cost", "mean_cost"], FEATURES, "from_fallback")
+    return priced.groupBy("adunit").agg(
+        F.count(F.lit(1)).alias("contexts"),
+        F.count_if("from_fallback").alias("fallback_contexts"),
+        (-F.sum("est_cost")).alias("expected_reward"),
+        (-F.sum("mean_cost")).alias("usual_reward"),
+    )
+
+
 def scoring_set(contexts: DataFrame, holidays: DataFrame, codes: DataFrame) -> DataFrame:
     """Distinct complete contexts with values and codes of the four coded features."""
     return encode_features(contexts_to_price(contexts, holidays), codes)

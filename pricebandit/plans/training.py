@@ -17,10 +17,12 @@ from pricebandit.functions.adunit import add_placement
 from pricebandit.functions.calendar import add_calendar_features
 from pricebandit.functions.reward import TRAINING_COLUMNS, distinct_observations, usable_rows
 from pricebandit.operators.context import CONTEXT_COLS, context_cells
-from pricebandit.operators.policy import FEATURES, choose_prices, fit_ridge, ips_cells, table_policy
+from pricebandit.operators.policy import FEATURES, cell_totals, choose_prices, fit_ridge, ips_cells, table_policy
 from pricebandit.operators.vocab import encode_features, fit_feature_vocabulary
-from pricebandit.operators.keys import number_rows
+from pricebandit.operators.keys import join_null_safe, number_rows
 from pricebandit.session import cut_lineage
+from pricebandit.sources.csv_files import load_feedback_csv_files
+from pricebandit.sources.csv_lines import OUTPUT_COLUMNS
 from pricebandit.sources.model_store import load_model, save_model
 
 CODED_FEATURES = ["day", "hour", "is_holiday_code", "is_weekend_code", "page_type_code", "ad_position_code"]
@@ -128,13 +130,48 @@ def training_example_lines(training_set: DataFrame) -> DataFrame:
     return coded.select("log_id", line.alias("line"))
 
 
+def save_table_model(spark: SparkSession, cells: DataFrame, model_root: str, linear: bool = False) -> tuple[str, DataFrame]:
+    """Fit both vocabularies and the table policy on context cells with placements; publish them.
+
+    With ``linear=True`` the linear policy's coefficients are fitted and saved too.
+    Returns the version and the price cells per feature combination.
+    """
+    train = _parsed(cells)
+    ips = ips_cells(train, FEATURES)
+    parts = dict(
+        action_vocabulary=fit_action_vocabulary_from_cells(cells),
+        feature_vocabulary=fit_feature_vocabulary(train),
+        policy=table_policy(ips, FEATURES),
+    )
+    if linear:
+        parts["coefficients"] = fit_ridge(ips, FEATURES)
+    return save_model(spark, model_root, **parts), ips
+
+
+def retrain_from_exports(spark: SparkSession, path: str, holidays: DataFrame, model_root: str, out_dir: str) -> DataFrame:
+    """Train on a folder of CSV exports and publish the model.
+
+    Lines are typed by their file's header names, and bad ones are set aside below
+    ``out_dir``.  Exports carry no ids, so equal observations count once, also across
+    files.  Returns the policy with ``rows``, the training rows of each combination at
+    any price; the all-null row is the fallback.
+    """
+    accepted, _ = load_feedback_csv_files(spark, path, out_dir)
+    observations = spark.read.parquet(accepted).select(*OUTPUT_COLUMNS).distinct()
+    cells = cut_lineage(placed_cells(add_calendar_features(usable_rows(observations), holidays)), "export_cells")
+    version, ips = save_table_model(spark, cells, model_root)
+    policy = load_model(spark, model_root, version)["policy"]
+    return join_null_safe(policy, cell_totals(ips), FEATURES).select(*FEATURES, "upr", "est_cost", "rows")
+
+
 def retrain(
-    spark: SparkSession, log: DataFrame, holidays: DataFrame, codes: DataFrame, model_root: str
+    spark: SparkSession, log: DataFrame, holidays: DataFrame, codes: DataFrame, model_root: str, linear: bool = True
 ) -> tuple[TrainingRun, DataFrame]:
     """Refit the action vocabulary and the policies on the deduplicated log.
 
     The saved feature codes are kept unchanged.  Returns the run (choices per
     distinct coded combination) and the report of values the codes do not know.
+    With ``linear=False`` only the table policy is fitted.
     """
     cells = cut_lineage(coded_cells(log, holidays, codes))
     unseen = _unseen_from_cells(cells)
@@ -146,7 +183,7 @@ def retrain(
         action_vocabulary=action_vocab,
         feature_vocabulary=codes,
         policy=table_policy(ips, CODED_FEATURES),
-        coefficients=fit_ridge(ips, CODED_FEATURES),
+        **({"coefficients": fit_ridge(ips, CODED_FEATURES)} if linear else {}),
     )
     # The values the saved codes do not know, published beside the model version.
     unseen.write.mode("errorifexists").parquet(f"{model_root}/unseen_values/{version}")

@@ -6,7 +6,7 @@ by header *name*.  Every field is validated; a failing line is quarantined with
 the first reason found, in the order field count, date, integers, numbers.
 
 * one trailing carriage return is stripped and empty lines are skipped;
-* a field may be double-quoted (quotes removed, commas inside kept);
+* a field may be double-quoted (quotes removed, commas inside kept), but not in part;
 * numeric fields are trimmed, and 'NA', 'NaN', 'null' or empty mean null;
 * dates must be ``yyyy-MM-dd``; day and hour integers; prices and metrics decimal;
 * columns beyond the known ones are ignored.
@@ -27,14 +27,16 @@ NULL_TOKENS = ["NA", "NaN", "null", ""]
 # One field: a double-quoted run (commas allowed inside) or a run without commas,
 # after a comma; a comma is put before the line, so that an empty first field counts.
 # Matching fields left to right is linear in the line length.
-_FIELD = r',("[^"]*"|[^,]*)'
+_FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
+# Text between a closing quote and the next comma: where the field ends is anybody's guess.
+_BAD_QUOTE = r'(?s)^"[^"]*".'
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _unquote(field: Column) -> Column:
-    return F.regexp_replace(field, r'^"(.*)"$', "$1")
+    return F.regexp_replace(field, r'(?s)^"([^"]*)"\z', "$1")
 
 
 def _clean_lines(lines: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     raw = {c: _field(c) for c in OUTPUT_COLUMNS}
     trimmed = {c: F.trim(raw[c]) for c in INTEGER_FIELDS + NUMBER_FIELDS}
     date_raw = F.trim(raw["date"])
-    bad_count = F.size("_fields") != F.size("_header")
+    bad_count = (F.size("_fields") != F.size("_header")) | F.exists("_fields", lambda x: x.rlike(_BAD_QUOTE))
     bad_date = ~_is_null_token(date_raw) & (
         ~date_raw.rlike(_DATE) | F.try_to_date(date_raw, "yyyy-MM-dd").isNull()
     )

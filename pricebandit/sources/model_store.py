@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebandit.sources.versioned import latest_version, read_version, write_version
+from pricebandit.sources.versioned import last_pointed, latest_version, point, read_version, write_version
 
 PARTS = ("action_vocabulary", "feature_vocabulary", "policy", "coefficients")
 
@@ -29,5 +29,24 @@ def load_model(spark: SparkSession, root: str, version: str | None = None) -> di
     return read_version(spark, root, version)
 
 
+def serve_model(spark: SparkSession, root: str, version: str) -> None:
+    """Make a published version the one that pricing runs use from now on.
+
+    Serving is a pointer apart from the versions: saving a model doesn't move it, and
+    the pointers before it stay as a record.
+    """
+    read_version(spark, root, version)
+    point(spark, f"{root}/_serving", version)
+
+
+def serving_version(spark: SparkSession, root: str) -> str:
+    """The version that was last made the serving one."""
+    return last_pointed(spark, f"{root}/_serving")
+
+
+def load_serving_model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return load_model(spark, root, serving_version(spark, root))
+
+
 def model_version(spark: SparkSession, root: str) -> str:
     return latest_version(spark, root)

@@ -24,6 +24,8 @@ FEEDBACK_LOG_SCHEMA = T.StructType(
     ]
 )
 
+AD_REQUESTS_SCHEMA = T.StructType([T.StructField("log_id", T.LongType()), T.StructField("requests", T.LongType())])
+
 SCORING_CONTEXTS_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -55,6 +57,7 @@ FEATURE_CODES_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "feedback_log": FEEDBACK_LOG_SCHEMA,
+    "ad_requests": AD_REQUESTS_SCHEMA,
     "scoring_contexts": SCORING_CONTEXTS_SCHEMA,
     "log_lines": LOG_LINES_SCHEMA,
     "public_holidays": HOLIDAYS_SCHEMA,
@@ -75,6 +78,10 @@ def read_feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feedback_log")
 
 
+def read_ad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ad_requests")
+
+
 def read_scoring_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_contexts")
 

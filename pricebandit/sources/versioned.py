@@ -49,7 +49,19 @@ def read_part(spark: SparkSession, root: str, name: str, version: str | None = N
     return spark.read.parquet(f"{root}/versions/{version}/{name}")
 
 
+def point(spark: SparkSession, pointers: str, version: str) -> None:
+    """Record ``version`` as the newest pointer below the folder ``pointers``."""
+    spark.createDataFrame([(version,)], "target string").coalesce(1).write.mode("errorifexists").parquet(f"{pointers}/pointer={new_version()}")
+
+
+def last_pointed(spark: SparkSession, pointers: str) -> str:
+    """The version of the newest pointer; an error if there is none."""
+    return spark.read.parquet(pointers).agg(F.max_by("target", "pointer")).first()[0]
+
+
 def read_version(spark: SparkSession, root: str, version: str | None = None) -> dict[str, DataFrame]:
     version = version or latest_version(spark, root)
     manifest = spark.read.parquet(f"{root}/_published").where(F.col("version") == version).first()
+    if manifest is None:
+        raise FileNotFoundError(f"version {version} is not published under {root}")
     return {name: spark.read.parquet(f"{root}/versions/{version}/{name}") for name in manifest["parts"]}
