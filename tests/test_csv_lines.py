@@ -48,3 +48,12 @@ def test_quoted_header_empty_first_field_and_missing_header(spark):
     assert got["a", 3].reason is None and (got["a", 3].adunit, got["a", 3].hour, got["a", 3].fill_rate) == ("/n/x", 5, 0.5)
     assert got["a", 2].reason != "field_count" and got["a", 2].upr == 1.5
     assert got["b", 2].reason == "bad_header"
+
+
+def test_quotes_enclose_whole_fields(spark):
+    header = "adunit,date,day,hour,upr,yield,fill_rate"
+    fields = {'"/a\u2028,b"': "/a\u2028,b", '"/a"b/c': None, '"/a"b"': None, '""': "", '/a"b"': '/a"b"'}
+    rows = [("a", 1, header)] + [("a", i, f"{f},2024-01-02,1,5,1.5,2.0,0.5") for i, f in enumerate(fields, 2)]
+    got = parse_export_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string")).orderBy("line_no").collect()
+    assert [None if r.reason else r.adunit for r in got] == list(fields.values())
+    assert {r.reason for r in got} == {None, "field_count"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricebandit.functions.calendar import stack_calendars
 from pricebandit.operators.vocab import encode_features
-from pricebandit.sources.csv_files import load_feedback_csv_files
+from pricebandit.sources.csv_files import load_feedback_csv_files, read_export_lines
 from pricebandit.sources.model_store import load_model, save_model
 from pricebandit.sources.tables import HOLIDAYS_SCHEMA, register_tables
 
@@ -68,3 +68,22 @@ def test_model_versions_publish_whole(spark):
     assert loaded["action_vocabulary"].collect() == av.collect()
     v2 = save_model(spark, root, action_vocabulary=av.withColumn("rows", F.lit(9).cast("long")), feature_vocabulary=fv, policy=pol)
     assert v2 > v1 and load_model(spark, root)["action_vocabulary"].first().rows == 9
+
+
+def test_large_file_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up lines with both line ends, empty lines and a carriage return within a line.
+    lines = ["date,day,hour,adunit,upr,yield,fill_rate\r"] + [["", "\r", f"2024-01-02,1,{i % 24},/n/{i},1.5,2,0.5\r", f"a\rb{i}", "é" * (i % 50)][i % 5] for i in range(2000)]
+    for name, mine in (("one", lines), ("two", lines[:700])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.csv").write_bytes("\n".join(mine).encode())
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert spark.read.text(f"{tmp_path}/one", lineSep="\n").rdd.getNumPartitions() > 5
+        got = sorted(tuple(r) for r in read_export_lines(spark, str(tmp_path)).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == [(f"{name}/part.csv", i, line) for name, mine in (("one", lines), ("two", lines[:700])) for i, line in enumerate(mine, 1)]
