@@ -43,7 +43,8 @@ MAX_COMMON = 1 << 20
 NEEDED_BITS = 26
 #: 64-bit words of a set's parity bitmap.
 PARITY_WORDS = 16
-_FLUSH = 4_000_000
+_FLUSH = 1_000_000
+_BLOCK_BYTES = 1 << 20
 
 
 def shingle_sets(block: Block, shingle_words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +88,7 @@ def common_shingles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> tupl
             return pa.RecordBatch.from_arrays([pa.array(shingle[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), _BLOCK_BYTES):
                 held.append(shingle_sets(block, shingle_words)[1])
                 if sum(map(len, held)) > _FLUSH:
                     yield flushed()
@@ -137,7 +138,7 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = common.value
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), _BLOCK_BYTES):
                 rows = block.stop - block.first
                 text, shingle = shingle_sets(block, shingle_words)
                 size = np.bincount(text, minlength=rows)
@@ -188,7 +189,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, shingle_words: int = SHING
         for batch in batches:
             at = batch.column("cell").to_numpy() - 1
             batch = batch.filter(pa.array((bitmap.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), _BLOCK_BYTES):
                 rows = block.stop - block.first
                 text, shingle = shingle_sets(block, shingle_words)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=rows))]).astype(np.int32)

@@ -10,7 +10,9 @@ span but a quoted passage does.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,10 @@ SWITCH_COST = 12.0
 SCRIPT_SHARE = 0.02
 BUCKET_BITS = 16
 NGRAM_BYTES = 3
-_BLOCK_BYTES = 1 << 24
+_BLOCK_BYTES = 1 << 20
 _PLAIN = np.where(IS_SEPARATOR, np.uint8(0x20), LOWER_ASCII)
 
-#: First code point of each range, and its script; 0 stands for characters that are no letters of a script.
+#: First code point of each range, and the script of its letters; 0 stands for ranges of no script in particular.
 SCRIPT_RANGES = [
     (0x0000, 0), (0x0041, 1), (0x005B, 0), (0x0061, 1), (0x007B, 0), (0x00AA, 1), (0x00AB, 0), (0x00B5, 1), (0x00B6, 0),
     (0x00BA, 1), (0x00BB, 0), (0x00C0, 1), (0x00D7, 0), (0x00D8, 1), (0x00F7, 0), (0x00F8, 1), (0x02B0, 0),
@@ -38,6 +40,8 @@ SCRIPT_RANGES = [
     (0xAC00, 14), (0xD7B0, 0), (0xF900, 17), (0xFB00, 1), (0xFB07, 15), (0xFE00, 0), (0xFF21, 1), (0xFF5B, 0), (0x10000, 15), (0x1F000, 0), (0x20000, 17), (0x32000, 0),
 ]
 N_SCRIPTS = 18
+#: The script of all letters that the ranges don't place.
+OTHER_SCRIPT = 15
 _RANGE_STARTS = np.array([start for start, _ in SCRIPT_RANGES])
 _RANGE_SCRIPTS = np.array([script for _, script in SCRIPT_RANGES], np.uint8)
 
@@ -52,6 +56,14 @@ class LanguageModel(NamedTuple):
     usual: int
 
 
+@lru_cache(1)
+def _scripts() -> np.ndarray:
+    """The script of every code point that is a letter by its Unicode category, 0 for all others."""
+    letter = np.fromiter((category(chr(point))[0] == "L" for point in range(0x110000)), bool, 0x110000)
+    script = np.repeat(_RANGE_SCRIPTS, np.diff(np.append(_RANGE_STARTS, 0x110000)))
+    return np.where(letter, np.where(script > 0, script, np.uint8(OTHER_SCRIPT)), np.uint8(0))
+
+
 def _first_letter_script(data: np.ndarray, words: Words) -> np.ndarray:
     """The script of each word: the highest-numbered one among its letters, 0 if it has none."""
     start = np.flatnonzero((data & 0xC0) != 0x80)
@@ -61,7 +73,7 @@ def _first_letter_script(data: np.ndarray, words: Words) -> np.ndarray:
     for low, high, value in ((0xC0, 0xE0, (lead & 0x1F) << 6 | b & 0x3F), (0xE0, 0xF0, (lead & 0x0F) << 12 | (b & 0x3F) << 6 | c & 0x3F), (0xF0, 0x100, (lead & 7) << 18 | (b & 0x3F) << 12 | (c & 0x3F) << 6 | d & 0x3F)):
         point = np.where((lead >= low) & (lead < high), value, point)
     script = np.zeros(len(data) + 1, np.uint8)
-    script[start] = _RANGE_SCRIPTS[np.searchsorted(_RANGE_STARTS, point, "right") - 1]
+    script[start] = _scripts()[point]
     spans = np.column_stack([words.starts, words.ends]).ravel()
     return np.maximum.reduceat(script, spans)[::2] if len(spans) else np.zeros(0, np.uint8)
 

@@ -2,8 +2,8 @@
 
 Menus, notices and footers repeat from page to page of a host.  Lines are normalised
 and hashed, the distinct documents of each host that have a line are counted, and
-lines that enough of them have are removed, however large the host is.  A document that loses most of its words that way
-has no text of its own and is rejected.
+lines that enough of them have are removed, however large the host is.  A document that
+loses most of its words that way has no text of its own and is rejected.
 """
 
 from __future__ import annotations
@@ -73,18 +73,21 @@ def base_features(docs: DataFrame) -> DataFrame:
 
 
 def frequent_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """The frequent lines of each document that has any: (row, frequent), with the keys of the lines.
+    """The frequent lines of each document that has any: (row, frequent, n_words_removed), with the keys of the lines.
 
     ``docs`` has host, text and row, which is equal for equal documents only.  Documents
     with the same text count as one, so copies don't make their own lines frequent.
     """
-    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_word), line_key))
-    keyed = cut_lineage(docs.select("row", F.xxhash64("host").alias("host"), F.xxhash64("text").alias("content"), keys.alias("keys")), "line_keys")
-    contents = keyed.groupBy("host", "content").agg(F.first("keys").alias("keys"))
-    counts = contents.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
+    lines = F.transform(F.filter(F.split("text", "\n"), _has_word), lambda line: F.struct(line_key(line).alias("key"), F.size(words(line)).alias("n_words")))
+    keyed = cut_lineage(docs.select("row", F.xxhash64("host").alias("host"), F.xxhash64("text").alias("content"), lines.alias("lines")), "line_keys")
+    contents = keyed.groupBy("host", "content").agg(F.first("lines.key").alias("keys"))
+    counts = contents.select("host", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
     frequent = cut_lineage(counts.where(F.col("n") >= least).select("host", "key"), "frequent_lines")
-    found = keyed.select("row", "host", F.explode("keys").alias("key")).join(frequent, ["host", "key"], "left_semi")
-    return cut_lineage(found.groupBy("row").agg(F.collect_set("key").alias("frequent")), "lines_to_remove")
+    found = keyed.select("row", "host", F.posexplode("lines").alias("at", "line")).select("row", "host", "at", "line.*").join(frequent, ["host", "key"], "left_semi")
+    # As a set, since repeated rows list their lines several times.
+    removed = cut_lineage(found.groupBy("row").agg(F.collect_set(F.struct("at", "n_words", "key")).alias("removed")), "lines_to_remove")
+    n_words = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, line: total + line["n_words"])
+    return removed.select("row", F.array_distinct("removed.key").alias("frequent"), n_words.alias("n_words_removed"))
 
 
 def apply_quality_rules(docs: DataFrame, least: int = LEAST_DOCUMENTS, words_left: float = WORDS_LEFT) -> DataFrame:
@@ -100,7 +103,8 @@ def apply_quality_rules(docs: DataFrame, least: int = LEAST_DOCUMENTS, words_lef
     frequent = frequent_lines(docs.select("host", "text", row), least)
     judged = base_features(docs).withColumn("row", row).join(frequent, "row", "left")
     left = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), lambda line: ~(_has_word(line) & F.array_contains("frequent", line_key(line)))), "\n"))
-    judged = judged.withColumn("left", left).withColumn("n_words_left", F.when(F.col("left") == F.col("text"), F.col("n_words")).otherwise(F.size(words(F.col("left")))).cast("bigint"))
+    # Not counted in the text that is left, so a caller that drops the text never shuffles it.
+    judged = judged.withColumn("left", left).withColumn("n_words_left", F.col("n_words") - F.coalesce("n_words_removed", F.lit(0)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     kept = ~failed & (F.col("n_words_left") >= words_left * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), kept.alias("kept"), "n_words_left", F.col("left").alias("text"))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pricebandit.llm import byte_bpe, pseudonyms, token_store
 from pricebandit.llm.decontamination import find_leaks
 from pricebandit.llm.jaccard_join import jaccard_components
-from pricebandit.llm.language_id import identify_language, train_languages
+from pricebandit.llm.language_id import best_paths, identify_language, train_languages
 from pricebandit.llm.line_frequency import apply_quality_rules
 from pricebandit.llm.line_templates import drop_recurring_lines, lines_as_tokens
 from pricebandit.llm.substring_dedup import remove_repeated_passages
@@ -154,9 +155,19 @@ def test_language_spans(spark, none):
     got = [r[0] for r in odd.coalesce(1).select(identify_language(odd, model)("text")).collect()]
     assert [(s.lang, s.n_words) for s in got[0].spans] == [("aa", 30), ("cc", 12), ("bb", 20)]
     assert [g.lang for g in got] == ["aa", "und", "und", "und", "cc"]
+    digits_and_letters = odd.sparkSession.createDataFrame([("\u0663\u0664\u0665",), ("\uff71\uff72\uff73",)], "text string").coalesce(1)
+    assert [r[0].lang == "und" for r in digits_and_letters.select(identify_language(odd, model)("text")).collect()] == [True, False]
     assert odd.select(identify_language(odd, train_languages(none))("text")).count() == 5
 
 
+def test_best_path_beats_all_others():
+    rng = np.random.default_rng(2)
+    for _ in range(40):
+        scores = rng.normal(size=(6, 3)).astype(np.float32) * 3
+        value = lambda path: sum(scores[i, k] for i, k in enumerate(path)) - 2.5 * sum(a != b for a, b in zip(path, path[1:]))
+        assert value(best_paths(scores, np.array([0, 6]), 2.5)) > max(map(value, product(range(3), repeat=6))) - 1e-4
+
+
 def test_quality_counts_and_frequent_lines(spark):
     rng = random.Random(6)
     notice = "Cookies help us to serve this page number"
@@ -173,6 +184,7 @@ def test_quality_counts_and_frequent_lines(spark):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
         assert r.base_failed == (len(w) < 20 or 100 * len(again) > 30 * len(w))
         assert notice not in r.text or r.doc_id >= 200
+        assert r.n_words_left == len(WORDS.findall(r.text))
         assert r.kept == (r.doc_id < 100 and not r.base_failed)
 
 
