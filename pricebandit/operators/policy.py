@@ -13,8 +13,8 @@ Two policies are learned from the cells:
   ``est_cost`` (ties to the lower price), plus a fallback price for unseen
   combinations;
 * the *linear policy*: per price, a ridge regression of ``est_cost`` on one-hot
-  features, weighted by ``weight``.  Its sufficient statistics (the weighted Gram
-  matrix and right-hand side) are aggregated on the cluster; each price's small
+  features, weighted by ``weight``.  Its sufficient statistics (the observed pairs of
+  feature values and the right-hand side) are aggregated on the cluster; each price's
   system is then solved in one task.  It prices combinations never logged.
 """
 
@@ -262,35 +262,45 @@ _COEF_SCHEMA = T.StructType(
 )
 
 
+def solve_one_hot(i: np.ndarray, j: np.ndarray, shared: np.ndarray, own: np.ndarray, rhs: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """Solve the normal equations of one-hot columns, ``feature`` naming each column's feature.
+
+    ``own`` is the diagonal of the symmetric matrix, and ``shared`` its entries at (i, j),
+    each pair once.  No row has two values of one feature, so a feature's own block is
+    diagonal.  The feature with most values is eliminated through that diagonal, and only
+    a system of the size of all others is solved: thousands of page types cost no more
+    than their products with the few other values.
+    """
+    names, counts = np.unique(feature, return_counts=True)
+    large = feature == names[counts.argmax()]
+    place = np.where(large, np.cumsum(large), np.cumsum(~large)) - 1
+    i, j = np.where(large[i], j, i), np.where(large[i], i, j)
+    both = ~large[j]
+    system, across = np.diag(own[~large]), np.zeros(((~large).sum(), large.sum()))
+    system[place[i[both]], place[j[both]]] = system[place[j[both]], place[i[both]]] = shared[both]
+    across[place[i[~both]], place[j[~both]]] = shared[~both]
+    scaled = across / own[large]
+    system -= scaled @ across.T
+    reduced = rhs[~large] - scaled @ rhs[large]
+    out = np.empty(len(rhs))
+    try:
+        out[~large] = np.linalg.solve(system, reduced)
+    except np.linalg.LinAlgError:
+        out[~large] = np.linalg.lstsq(system, reduced, rcond=None)[0]
+    out[large] = (rhs[large] - across.T @ out[~large]) / own[large]
+    return out
+
+
 def _solve_price(penalty: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        upr = float(pdf["upr"].iloc[0])
-        rhs = pdf[pdf["b_feature"].isna()]
-        tokens = list(zip(rhs["a_feature"], rhs["a_value"]))
-        index = {t: i for i, t in enumerate(tokens)}
-        size = len(tokens)
-        gram = np.zeros((size, size))
-        vec = np.zeros(size)
-        for t, s in zip(tokens, rhs["s"]):
-            vec[index[t]] = s
-        pairs = pdf[pdf["b_feature"].notna()]
-        rows = [index[t] for t in zip(pairs["a_feature"], pairs["a_value"])]
-        cols = [index[t] for t in zip(pairs["b_feature"], pairs["b_value"])]
-        gram[rows, cols] = pairs["s"].to_numpy()
-        ridge = np.array([0.0 if t[0] == "intercept" else penalty for t in tokens])
-        system = gram + np.diag(ridge)
-        try:
-            coef = np.linalg.solve(system, vec)
-        except np.linalg.LinAlgError:
-            coef = np.linalg.lstsq(system, vec, rcond=None)[0]
-        return pd.DataFrame(
-            {
-                "upr": upr,
-                "feature": [t[0] for t in tokens],
-                "value": [t[1] for t in tokens],
-                "coef": coef,
-            }
-        )
+        single = pdf["b_feature"].isna()
+        values, pairs = pdf[single], pdf[~single]
+        index = pd.Series(range(len(values)), pd.MultiIndex.from_frame(values[["a_feature", "a_value"]]))
+        place = lambda side: index.reindex(pd.MultiIndex.from_frame(pairs[[f"{side}_feature", f"{side}_value"]])).to_numpy(int)
+        feature = values["a_feature"].to_numpy(str)
+        own = values["w"].to_numpy() + np.where(feature == "intercept", 0.0, penalty)
+        coef = solve_one_hot(place("a"), place("b"), pairs["s"].to_numpy(), own, values["s"].to_numpy(), feature)
+        return pd.DataFrame({"upr": pdf["upr"].iloc[0], "feature": feature, "value": values["a_value"].to_numpy(), "coef": coef})
 
     return solve
 
@@ -301,25 +311,19 @@ def fit_ridge(cells: DataFrame, features: list[str] | None = None, penalty: floa
     For each price, minimise ``sum_c weight_c (est_cost_c - b - sum_j w_j)^2 +
     penalty * sum w_j^2`` over its cells; the intercept ``b`` is not penalised.
     Returns ``(upr, feature, value, coef)`` with ``feature='intercept'`` and
-    ``value=''`` for ``b``.  The Gram matrix of each price has one entry per pair
-    of feature values present in its cells, a size fixed by the vocabularies.
+    ``value=''`` for ``b``.  A cell adds its weight to each pair of its values once,
+    since the Gram matrix is symmetric, and to each value itself.
     """
-    features = features or FEATURES
-    base = cells.select("upr", "weight", "est_cost", _feature_tokens(features).alias("tokens"))
-    one = base.select("upr", "weight", "est_cost", F.explode("tokens").alias("a"), "tokens")
-    gram = (
-        one.select("upr", "weight", "a", F.explode("tokens").alias("b"))
-        .groupBy("upr", F.col("a.feature").alias("a_feature"), F.col("a.value").alias("a_value"),
-                 F.col("b.feature").alias("b_feature"), F.col("b.value").alias("b_value"))
-        .agg(F.sum("weight").alias("s"))
-    )
-    rhs = one.groupBy(
-        "upr", F.col("a.feature").alias("a_feature"), F.col("a.value").alias("a_value")
-    ).agg(F.sum(F.col("weight") * F.col("est_cost")).alias("s")).select(
-        "upr", "a_feature", "a_value",
-        F.lit(None).cast("string").alias("b_feature"), F.lit(None).cast("string").alias("b_value"), "s",
+    tokens = _feature_tokens(features or FEATURES)
+    none = F.struct(F.lit(None).cast("string").alias("feature"), F.lit(None).cast("string").alias("value"))
+    later = lambda a, i: F.transform(F.slice("tokens", i + 2, F.size("tokens")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = F.concat(F.flatten(F.transform("tokens", later)), F.transform("tokens", lambda a: F.struct(a.alias("a"), none.alias("b"))))
+    base = cells.select("upr", "weight", "est_cost", tokens.alias("tokens"))
+    stats = base.select("upr", "weight", "est_cost", F.inline(pairs)).groupBy(
+        "upr", F.col("a.feature").alias("a_feature"), F.col("a.value").alias("a_value"), F.col("b.feature").alias("b_feature"), F.col("b.value").alias("b_value")
     )
-    stats = gram.unionByName(rhs)
+    stats = stats.agg(F.sum("weight").alias("w"), F.sum(F.col("weight") * F.col("est_cost")).alias("cost"))
+    stats = stats.withColumn("s", F.when(F.col("b_feature").isNull(), F.col("cost")).otherwise(F.col("w"))).drop("cost")
     return stats.groupBy("upr").applyInPandas(_solve_price(penalty), schema=_COEF_SCHEMA)
 
 

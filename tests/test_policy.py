@@ -60,6 +60,18 @@ def test_ridge_matches_normal_equations(spark):
             assert abs(mine[t] - c) < 1e-8
 
 
+def test_large_feature_is_eliminated_exactly():
+    rng = np.random.default_rng(5)
+    sizes = {"intercept": 1, "hour": 24, "page_type": 900, "day": 7}
+    feature = np.repeat(list(sizes), list(sizes.values()))
+    values = np.hstack([np.eye(n)[rng.integers(0, n, 5000)] for n in sizes.values()])
+    weight, cost = rng.integers(1, 1000, 5000), rng.normal(size=5000)
+    gram = values.T @ (weight[:, None] * values) + np.diag(feature != "intercept")
+    rhs = values.T @ (weight * cost)
+    i, j = np.nonzero(np.triu(gram, 1))
+    assert np.abs(pol.solve_one_hot(i, j, gram[i, j], gram.diagonal().copy(), rhs, feature) - np.linalg.solve(gram, rhs)).max() < 1e-8
+
+
 def test_linear_scores_every_context_including_unseen(spark):
     cells, rows = small_cells(spark)
     coefs = pol.fit_ridge(cells)
