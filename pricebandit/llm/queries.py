@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from hashlib import sha256
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pricebandit.llm.toxicity import toxicity_score, train_toxicity
 from pricebandit.llm.url_filters import judge_urls
 from pricebandit.session import fresh_dir
 
-#: The environment variable with the secret key of pseudonyms; without it, pseudonyms can be recomputed by anybody.
+#: The environment variable with the secret key of pseudonyms; without it, every run draws a key of its own.
 KEY_VARIABLE = "PSEUDONYM_KEY"
 #: Hosts, with their subdomains, and path beginnings whose pages are kept out or let in.
 BLOCKED_URLS = ["net/", "example.com/de/"]
@@ -45,7 +46,7 @@ def held_out() -> Column:
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal values replaced, and their kinds."""
-    replace = pseudonymise(os.environ.get(KEY_VARIABLE, ""))
+    replace = pseudonymise(os.environ.get(KEY_VARIABLE) or token_hex())
     return read(spark, folder, "documents").select("doc_id", replace("text").alias("done")).select("doc_id", "done.text", "done.kinds")
 
 
