@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pricebandit.llm.words import IS_SEPARATOR, LOWER_ASCII, blocks
 
-NGRAM_BYTES = 5
+NGRAM = 5
 BUCKET_BITS = 18
 #: Only buckets whose shares differ by so many standard errors take part, at most ``MAX_FEATURES`` of them.
 LEAST_DIFFERENCE = 3.0
@@ -40,26 +40,26 @@ class ToxicityModel(NamedTuple):
 
 
 def _ngrams(data: np.ndarray, begin: int, end: int) -> np.ndarray:
-    """Buckets of the n-grams of one text, white space as spaces and A-Z in lower case; one space is put at each end."""
-    text = np.full(end - begin + 10, 0x20, np.uint8)
-    text[1 : end - begin + 1] = _PLAIN[data[begin:end]]
-    count = max(0, end - begin + 3 - NGRAM_BYTES)
-    eight = np.ndarray((count,), "<u8", text, strides=(1,)) & np.uint64((1 << 8 * NGRAM_BYTES) - 1)
-    return (eight * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    """Buckets of the n-grams of one text's characters, white space as spaces and A-Z in lower case; one space is put at each end."""
+    text = (b" " + _PLAIN[data[begin:end]].tobytes() + b" ").decode()
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    count = max(0, len(points) + 1 - NGRAM)
+    key = np.zeros(count, np.uint64)
+    for i in range(NGRAM):
+        key = key * np.uint64(0x100000001B3) + points[i : i + count]
+    return (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 def _count(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For clean and toxic examples: how many there are, and how many have each bucket."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, have, seen = np.zeros(2, np.int64), np.zeros((2, 1 << BUCKET_BITS), np.int64), np.zeros(1 << BUCKET_BITS, bool)
+        n, have = np.zeros(2, np.int64), np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for block in blocks(batch.column("text")):
                 for label, begin, end in zip(labels[block.first : block.stop], block.offsets[:-1], block.offsets[1:]):
-                    seen[:] = False
-                    seen[_ngrams(block.data, begin, end)] = True
-                    have[label] += seen
+                    have[label, np.unique(_ngrams(block.data, begin, end))] += 1
                     n[label] += 1
         for label in (0, 1):
             found = np.flatnonzero(have[label])
@@ -97,11 +97,13 @@ def train_toxicity(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tox
                 found = [np.unique(place[_ngrams(block.data, a, b)]) for a, b in zip(block.offsets[:-1], block.offsets[1:])]
                 found = [x[x >= 0] for x in found]
                 ends = np.cumsum([0] + [len(x) for x in found]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("label").slice(block.first, len(found)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["label", "features"])
+                of_text = [batch.column(c).slice(block.first, len(found)) for c in ("place", "label")]
+                yield pa.RecordBatch.from_arrays([*of_text, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["place", "label", "features"])
 
     share = min(1.0, max_examples / max(1, n.sum()))
-    sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= int(share * (1 << 20))).limit(max_examples)
-    rows = sample.mapInArrow(features, "label int, features array<int>").toArrow().combine_chunks()
+    sample = examples.withColumn("place", F.xxhash64("text")).where(F.pmod("place", F.lit(1 << 20)) <= int(share * (1 << 20)))
+    # In the order of their hashes, so that the same examples are picked however they are partitioned.
+    rows = sample.mapInArrow(features, "place bigint, label int, features array<int>").orderBy("place", "label").limit(max_examples).toArrow().combine_chunks()
     label = rows.column("label").to_numpy()
     lists = rows.column("features").combine_chunks()
     weight, bias = _fit(lists, label, ratio[chosen], np.log((n[1] + 0.5) / (n[0] + 1)))
