@@ -1,7 +1,8 @@
 """Benchmark items in a corpus, also with other numbers, names or units.
 
 Texts are turned into templates: each number, name and unit becomes a placeholder of
-its type, other words are compared without case and punctuation.  Runs of ``WINDOW``
+its type, other words are compared without case and punctuation.  A capitalised word that
+begins a sentence may be a name or not, so it is a slot that any such word fills.  Runs of ``WINDOW``
 template words are hash-joined with those of the benchmark.  A document contains an
 item if the joined runs line up, cover enough of the item, and fill its slots
 consistently: the same value in the item is always the same value in the document.
@@ -35,6 +36,9 @@ BITMAP_BITS = 26
 UNITS = "mm cm m km in inch inches ft feet foot yard yards mile miles mg g kg gram grams kilogram kilograms ton tons oz lb lbs pound pounds ml l liter liters litre litres s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years mph kmh kph percent degrees dollar dollars cent cents euro euros usd eur gbp"
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (0x1B873593CC9E2D51, 0x7F4A7C159E3779B9, 0x4CF5AD432745937F))
 
+#: The value of a slot that need not be filled consistently.
+ANY = np.uint64(1)
+
 
 def _hash_strings(values: list[str]) -> np.ndarray:
     sizes = np.array([len(v) for v in values])
@@ -53,10 +57,11 @@ _IS_UPPER[0x41:0x5B] = True
 
 
 def template(block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of a block with template hashes, each word's own value if it fills a slot, and the words' texts.
+    """The words of a block with template hashes, each word's value if it fills a slot, and the words' texts.
 
     Words of punctuation only are left out.  A number is a word that begins with a
-    digit; a name begins with a capital, goes on in lower case and begins no sentence.
+    digit; a name begins with a capital and goes on in lower case.  The value is 0 for
+    ordinary words and ``ANY`` for names that begin a sentence.
     """
     words = words_of(block.data, block.offsets)
     starts, ends = words.starts.copy(), words.ends.copy()
@@ -75,11 +80,12 @@ def template(block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
     own = _hash_spans(LOWER_ASCII[block.data], starts, ends - starts)
     head, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     number = _IS_DIGIT[head]
-    name = _IS_UPPER[head] & (second >= 0x61) & (second <= 0x7A) & ~begins & ~number
+    name = _IS_UPPER[head] & (second >= 0x61) & (second <= 0x7A) & ~number
     unit = (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, own), len(_UNIT_HASHES) - 1)] == own) & ~number & ~name
     kind = np.where(number, NUMBER, np.where(name, NAME, np.where(unit, UNIT, own)))
     first = np.searchsorted(text, np.arange(len(words.first)))
-    return Words(starts, ends, first, kind), np.where(number | name | unit, own, np.uint64(0)), text
+    value = np.where(name & begins, ANY, own)
+    return Words(starts, ends, first, kind), np.where(number | name | unit, value, np.uint64(0)), text
 
 
 def _runs(block: Block) -> tuple[np.ndarray, ...]:
@@ -157,7 +163,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
     found = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").mapInArrow(_windows(bitmap), _WINDOW_ROWS)
     d, i = found.alias("d"), items.alias("i")
-    pairs = F.filter(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")), lambda p: p["item"] != 0)
+    pairs = F.filter(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")), lambda p: (p["item"] != 0) & (p["item"] != int(ANY)) & (p["doc"] != int(ANY)))
     joined = d.join(i, F.col("d.key") == F.col("i.key")).select(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("at"), F.col("i.runs").alias("runs"), pairs.alias("pairs"))
     runs = joined.groupBy("doc_id", "item_id").agg(F.first("runs").alias("runs"), F.size(F.collect_set("at")).alias("n"), F.collect_set(F.struct("shift", "at", "pairs")).alias("found"))
     # Few pairs share enough runs anywhere; only those are lined up.
