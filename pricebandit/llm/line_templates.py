@@ -2,7 +2,9 @@
 
 Lines such as "Page 3 of 12" or "Posted by Ann on Monday" differ only in some fields.
 As in a log parser's fixed-depth tree, a line first goes to the leaf of its number of
-tokens and its leading tokens, with tokens that hold digits already wild.  Within a
+tokens and its leading tokens, with tokens that hold digits already wild.  A leading
+token also becomes wild if few lines have it compared with those that have the same
+words around it, so "Posted by Ann on" and "Posted by Tom on" lead to one leaf.  Within a
 leaf, the most common tokens of a line are its frame, and a token that few lines have
 compared with the frame is a variable field.  Only such shares decide, so a template is
 the same in a small corpus and in a large one.  The tokens that remain, with the fields
@@ -12,6 +14,9 @@ of them but the first.  Lines whose own template is too rare are judged by their
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +28,7 @@ LEADING_TOKENS = 3
 LEAST_DOCUMENTS = 10
 #: A line follows a template only if at least this share of its tokens without digits is fixed, and one token at least.
 FIXED_SHARE = 0.6
-#: A token outside the frame is a field if it is in less than this share of the lines that the frame's tokens are in.
+#: A token is a field if it is in less than this share of the lines that have the words around it, or the frame's tokens.
 FIELD_SHARE = 0.1
 #: Into so many parts the instances of each template are dealt when they are looked up.
 SPREAD = 32
@@ -36,11 +41,34 @@ def lines_as_tokens(text: Column) -> Column:
     return F.transform(F.split(wild, "\n"), lambda line: F.array_remove(F.split(line, SEPARATORS), ""))
 
 
-def lead_key(line: Column) -> Column:
-    """A key of a line's leading tokens, found without reading on; lines without tokens share ``lead_key("")``."""
+def lead_tokens(line: Column) -> Column:
+    """A line's leading tokens and the one after them, found without reading on; null without tokens."""
     token, gap = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]++"
-    lead = f"^(?:{gap})?({token}(?:{gap}{token}){{0,{LEADING_TOKENS - 1}}})"
-    return F.xxhash64(lines_as_tokens(F.regexp_extract(line, lead, 1)))
+    lead = F.regexp_extract(line, f"^(?:{gap})?({token}(?:{gap}{token}){{0,{LEADING_TOKENS}}})", 1)
+    return F.when(lead != "", F.get(lines_as_tokens(lead), 0))
+
+
+def lead_key(tokens: Column) -> Column:
+    return F.xxhash64(F.slice(tokens, 1, LEADING_TOKENS))
+
+
+def key_around(tokens: Column, field: int) -> Column:
+    """A key of what stands around one leading token; null unless those are all words."""
+    others = [F.get(tokens, i) for i in range(LEADING_TOKENS + 1) if i != field]
+    return F.when(reduce(and_, [t != WILD for t in others]), F.xxhash64(F.lit(field), *others))
+
+
+def busy_leads(leads: DataFrame, least: int) -> DataFrame:
+    """Of the leading ``tokens`` of all lines, those that enough lines share: their key ``lead`` and the place ``field`` of a wild token, if any."""
+    around = [key_around(F.col("tokens"), i).alias(f"around{i}") for i in range(LEADING_TOKENS)]
+    keys = leads.select(lead_key(F.col("tokens")).alias("lead"), *around)
+    keys = cut_lineage(keys.groupBy(*keys.columns).agg(F.count("*").alias("n")), "leads")
+    places = keys.select("lead", "n", F.posexplode(F.array(*keys.columns[1:-1])).alias("field", "around")).where("around is not null")
+    shared = places.groupBy("around").agg(F.sum("n").alias("shared"), F.count("*").alias("values")).where((F.col("shared") >= least) & (F.col("values") > 1))
+    fields = places.join(shared, "around").groupBy("lead").agg(F.max(F.struct("shared", "field")).alias("best"))
+    own = keys.groupBy("lead").agg(F.sum("n").alias("own")).join(fields, "lead", "left")
+    is_field = F.col("own") < F.greatest(F.lit(least), FIELD_SHARE * F.col("best.shared"))
+    return own.select("lead", "own", F.when(is_field, F.col("best.field")).alias("field")).where((F.col("own") >= least) | F.col("field").isNotNull()).drop("own")
 
 
 def leaf(of: Column) -> Column:
@@ -50,12 +78,12 @@ def leaf(of: Column) -> Column:
 def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """The lines to drop, as (doc_id, drop) with the positions of the lines in their document."""
     docs = docs.where("doc_id is not null")
-    raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("lead", lead_key(F.col("line")))
+    raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("tokens", lead_tokens(F.col("line"))).where("tokens is not null")
 
     # Most lines begin like few others and end here; only the rest is parsed to its end.
-    busy = raw.groupBy("lead").agg(F.count("*").alias("n")).where((F.col("n") >= least) & (F.col("lead") != lead_key(F.lit(""))))
-    busy = cut_lineage(busy.select("lead"), "leads")
-    parsed = raw.join(busy, "lead", "left_semi").select("doc_id", "line_no", F.get(lines_as_tokens(F.col("line")), 0).alias("tokens"))
+    busy = cut_lineage(busy_leads(raw.select("tokens"), least), "busy_leads")
+    parsed = raw.select("doc_id", "line_no", "line", lead_key(F.col("tokens")).alias("lead")).join(busy, "lead").withColumn("tokens", F.get(lines_as_tokens(F.col("line")), 0))
+    parsed = parsed.withColumn("tokens", F.when(F.col("field").isNull(), F.col("tokens")).otherwise(F.transform("tokens", lambda t, i: F.when(i == F.col("field"), WILD).otherwise(t))))
     lines = cut_lineage(parsed.select("doc_id", "line_no", leaf(F.col("tokens")).alias("leaf"), "tokens", F.xxhash64("tokens").alias("same")), "lines")
 
     # Equal lines are counted first, so a line that a third of all documents have is one row.

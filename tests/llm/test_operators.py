@@ -146,6 +146,13 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert all(0 <= r[0] <= 1 for r in odd.select(toxicity_score(odd, train_toxicity(none))("text")).collect())
 
 
+def test_toxicity_model_is_the_same_however_examples_are_partitioned(spark):
+    rng = random.Random(12)
+    rows = [(prose(rng, 30) + (" größter Blödsinn" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(400)]
+    one, other = (train_toxicity(spark.createDataFrame(r, "text string, label int").repartition(n), max_examples=100) for r, n in ((rows, 2), (rows[::-1], 5)))
+    assert one.bias == other.bias and (one.weight == other.weight).all()
+
+
 def test_language_spans(spark, none):
     rng = random.Random(4)
     make = {"aa": lambda n: " ".join(rng.choice(["the", "thing", "with", "that", "wh"]) for _ in range(n)), "bb": lambda n: " ".join(rng.choice(["größe", "und", "der", "zug", "ich"]) for _ in range(n)), "cc": lambda n: " ".join(rng.choice(["это", "мир", "дом"]) for _ in range(n))}
@@ -227,6 +234,25 @@ def test_short_template_lines(spark):
     assert got == {i: t if i == 0 else f"{i}\n{i} 7" for i, t in rows}
 
 
+def test_template_with_a_field_among_the_leading_tokens(spark):
+    rng = random.Random(11)
+    names = ["".join(rng.choices("abcdefgh", k=6)).title() for _ in range(50)]
+    # The last two lines differ in more than one place, or have too few words around the field.
+    lines = ["Posted by {0} on Monday", "{0} wrote this for our readers", "See {0} for all the details", "by {0}", "A {0} {0} {1} {1} day"]
+    rows = [(i, "\n".join(lines).format(names[i % 50], rng.choice(names))) for i in range(300)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[0] == rows[0][1]
+    assert all("Posted" not in t and "wrote" not in t and "See" not in t for i, t in got.items() if i)
+    assert all(t.endswith(" day") for t in got.values())
+
+
+def test_leaks_with_other_names_at_the_beginning_of_sentences(spark):
+    item = "{0} has a garden behind the old house. {1} brings 12 apples from the market there. {0} eats some of them with bread and cheese. {2} asks how many of them are left now."
+    bench = spark.createDataFrame([(7, item.format("Anna", "Peter", "Maria"))], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, item.format("Otto", "Clara", "Bruno")), (2, "Otto has a garden behind the new school. Clara brings 12 friends from the village there.")], "doc_id bigint, text string")
+    assert [(r.doc_id, r.share) for r in find_leaks(docs, bench).collect()] == [(1, 1.0)]
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "a train leaves at 12 and runs for 40 km before 12 guards board it with Anna near the river bridge"
     other = item.replace("12", "17").replace("40", "55").replace("Anna", "Otto")
