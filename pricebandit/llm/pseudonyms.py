@@ -72,17 +72,55 @@ def _ascii_digit(c: str) -> bool:
     return "0" <= c <= "9"
 
 
+def _within(text: str, key: bytes, kind: str, belongs: Callable[[str], bool]) -> str:
+    """Permute digits among those that ``belongs`` tells alike, so that others never become one of them."""
+    new = _permute_text(text, _DIGITS[:10], key, kind)
+    while belongs(new) != belongs(text):
+        new = _permute_text(new, _DIGITS[:10], key, kind)
+    return new
+
+
 def _card(found: str, key: bytes) -> str | None:
+    """Card numbers; others of that length, such as times in milliseconds, stay as they are."""
     digits = "".join(filter(_ascii_digit, found))
-    if luhn_digit(digits[:-1]) == digits[-1]:
-        body = _permute_text(digits[:-1], _DIGITS[:10], key, "card")
-        return _fill(found, body + luhn_digit(body), _ascii_digit)
-    return _fill(found, _permute_text(digits, _DIGITS[:10], key, "number"), _ascii_digit)
+    if luhn_digit(digits[:-1]) != digits[-1]:
+        return None
+    body = _permute_text(digits[:-1], _DIGITS[:10], key, "card")
+    return _fill(found, body + luhn_digit(body), _ascii_digit)
+
+
+def iban_digits(country: str, account: str) -> str:
+    """The two check digits between ``country`` and ``account``."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
+def _iban(found: str, key: bytes) -> str | None:
+    letters = found.replace(" ", "")
+    country, check, account = letters[:2], letters[2:4], letters[4:]
+    if len(letters) > 34 or iban_digits(country, account) != check:
+        return None
+    digits = "".join(filter(_ascii_digit, account))
+    # The bank's letters and the country stay, so they are part of the kind.
+    layout = "".join("0" if _ascii_digit(c) else c for c in account)
+    account = _fill(account, _permute_text(digits, _DIGITS[:10], key, f"iban/{country}/{layout}"), _ascii_digit)
+    return _fill(found, country + iban_digits(country, account) + account, lambda c: c != " ")
+
+
+def _social(found: str, key: bytes) -> str | None:
+    """Social security numbers: areas 001 to 899 without 666, groups from 01 and serials from 0001."""
+    area, group, serial = map(int, found.split("-"))
+    if not 0 < area < 900 or area == 666 or not group or not serial:
+        return None
+    value = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    rest, serial = divmod(permute(value, 898 * 99 * 9999, key, "social"), 9999)
+    area, group = divmod(rest, 99)
+    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
 def _phone(found: str, key: bytes) -> str | None:
+    """Phone numbers; one with a leading 0 keeps it."""
     digits = "".join(filter(_ascii_digit, found))
-    return _fill(found, _permute_text(digits, _DIGITS[:10], key, "phone"), _ascii_digit) if 8 <= len(digits) <= 15 else None
+    return _fill(found, _within(digits, key, "phone", lambda d: d[0] == "0"), _ascii_digit) if 8 <= len(digits) <= 15 else None
 
 
 def _ip(found: str, key: bytes) -> str | None:
@@ -125,7 +163,9 @@ KINDS = [
     ("secret", r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])", _secret),
     ("date", r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\w/-])", _date),
     ("ip", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", _ip),
-    ("phone", r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w])|(?<![\w+])\+[0-9](?:[ .-]?[0-9]){7,14}(?![\w])|(?<![\w.-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![\w-])", _phone),
+    ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])", _iban),
+    ("social", r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _social),
+    ("phone", r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w])|(?<![\w+])\+[0-9](?:[ .-]?[0-9]){7,14}(?![\w])|(?<![\w.-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![\w-])|(?<![\w./-])0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}(?![\w/-])", _phone),
     ("card", r"(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w])", _card),
 ]
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS))

@@ -296,6 +296,31 @@ def test_pseudonyms_keep_format_and_links(spark, docs):
     assert all(r.p.text == r.text for r in done)
 
 
+def test_pseudonyms_of_validated_numbers_only():
+    """The numbers are made up or taken from public format examples."""
+    key = hashlib.sha256(b"k").digest()
+    text = "DE89 3704 0044 0532 0130 00, DE89370400440532013000, GB82WEST12345698765432; 123-45-6789; 0171 2345678"
+    new, kinds = pseudonyms.pseudonymise_text(text, key)
+    spaced, joined, british = new.split(";")[0].split(", ")
+    assert kinds == ["iban", "iban", "iban", "social", "phone"] and spaced.replace(" ", "") == joined != text.split(", ")[1]
+    assert british.startswith("GB") and british[4:8] == "WEST"
+    for iban in (joined, british):
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    assert new.split("; ")[2][0] == "0"
+    unchanged = "1700000000123 4111111111111112 DE88370400440532013000 666-45-6789 123-00-6789"
+    assert pseudonyms.pseudonymise_text(unchanged, key) == (unchanged, [])
+
+
+def test_different_values_never_share_a_pseudonym():
+    key = hashlib.sha256(b"k").digest()
+    social = [f"{a:03}-{g:02}-{s:04}" for a in (1, 665, 667, 899) for g in (1, 99) for s in range(1, 200)]
+    phones = [f"{a} 555-{n:04}" for a in ("(020)", "(499)") for n in range(300)]
+    cards = [f"{n}{pseudonyms.luhn_digit(str(n))}" for n in range(411111111111000, 411111111111300)]
+    for values in (social, phones, cards):
+        new = [pseudonyms.pseudonymise_text(v, key) for v in values]
+        assert all(len(kinds) == 1 for _, kinds in new) and len({t for t, _ in new}) == len(values)
+
+
 def test_empty_tables(spark, none):
     assert remove_repeated_passages(none).count() == jaccard_components(none).count() == drop_recurring_lines(none).count() == apply_quality_rules(none).count() == 0
     assert find_leaks(none, spark.createDataFrame([(1, "a b")], "item_id bigint, text string")).count() == 0
