@@ -59,12 +59,15 @@ def key_around(tokens: Column, field: int) -> Column:
 
 
 def busy_leads(leads: DataFrame, least: int) -> DataFrame:
-    """Of the leading ``tokens`` of all lines, those that enough lines share: their key ``lead`` and the place ``field`` of a wild token, if any."""
+    """Of the leading ``tokens`` of all lines, those that enough lines share: their key ``lead`` and the place ``field`` of a wild token, if any.
+
+    A token is wild only if ``least`` different ones stand between the same words.
+    """
     around = [key_around(F.col("tokens"), i).alias(f"around{i}") for i in range(LEADING_TOKENS)]
     keys = leads.select(lead_key(F.col("tokens")).alias("lead"), *around)
     keys = cut_lineage(keys.groupBy(*keys.columns).agg(F.count("*").alias("n")), "leads")
     places = keys.select("lead", "n", F.posexplode(F.array(*keys.columns[1:-1])).alias("field", "around")).where("around is not null")
-    shared = places.groupBy("around").agg(F.sum("n").alias("shared"), F.count("*").alias("values")).where((F.col("shared") >= least) & (F.col("values") > 1))
+    shared = places.groupBy("around").agg(F.sum("n").alias("shared"), F.count("*").alias("values")).where(F.col("values") >= least)
     fields = places.join(shared, "around").groupBy("lead").agg(F.max(F.struct("shared", "field")).alias("best"))
     own = keys.groupBy("lead").agg(F.sum("n").alias("own")).join(fields, "lead", "left")
     is_field = F.col("own") < F.greatest(F.lit(least), FIELD_SHARE * F.col("best.shared"))
@@ -81,8 +84,9 @@ def recurring_lines(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("tokens", lead_tokens(F.col("line"))).where("tokens is not null")
 
     # Most lines begin like few others and end here; only the rest is parsed to its end.
+    # The leads grow with the corpus, so they are never broadcast.
     busy = cut_lineage(busy_leads(raw.select("tokens"), least), "busy_leads")
-    parsed = raw.select("doc_id", "line_no", "line", lead_key(F.col("tokens")).alias("lead")).join(busy, "lead").withColumn("tokens", F.get(lines_as_tokens(F.col("line")), 0))
+    parsed = raw.select("doc_id", "line_no", "line", lead_key(F.col("tokens")).alias("lead")).join(busy.hint("merge"), "lead").withColumn("tokens", F.get(lines_as_tokens(F.col("line")), 0))
     parsed = parsed.withColumn("tokens", F.when(F.col("field").isNull(), F.col("tokens")).otherwise(F.transform("tokens", lambda t, i: F.when(i == F.col("field"), WILD).otherwise(t))))
     lines = cut_lineage(parsed.select("doc_id", "line_no", leaf(F.col("tokens")).alias("leaf"), "tokens", F.xxhash64("tokens").alias("same")), "lines")
 
