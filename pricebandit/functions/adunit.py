@@ -28,6 +28,19 @@ AD_POSITIONS = [
 
 NOT_AVAILABLE = "not_available"
 
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def trimmed(adunit: Column) -> Column:
+    """The path without white space at its ends."""
+    return F.btrim(adunit, F.lit(WHITE_SPACE))
+
+
+def tree_path(adunit: Column) -> Column:
+    """The pieces that place an ad unit in the tree: white space at the ends and empty pieces don't count."""
+    return F.filter(F.split(trimmed(adunit), "/"), lambda piece: piece != "")
+
 
 def adunit_pieces(adunit: Column) -> Column:
     """Number of pieces after the first; null for a null path."""

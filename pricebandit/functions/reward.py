@@ -36,6 +36,11 @@ def cost_e4_of(reward: Column) -> Column:
     return (-F.rint(reward * F.lit(10000.0))).cast("bigint")
 
 
+def rounded(value: Column) -> Column:
+    """``value`` to four decimals, half to even as the cost; negative zero becomes zero."""
+    return F.rint(value * F.lit(10000.0)) / F.lit(10000.0) + F.lit(0.0)
+
+
 def cost_of(cost_e4: Column) -> Column:
     return cost_e4 / F.lit(10000.0)
 

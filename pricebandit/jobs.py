@@ -22,7 +22,7 @@ from pricebandit.operators import policy as pol
 from pricebandit.operators import profile as prof
 from pricebandit.operators import schedule as sched
 from pricebandit.operators import vocab
-from pricebandit.plans import aging, evaluation, evidence, feedback_merge, recommend, resume, serving, training
+from pricebandit.plans import aging, comparison, evaluation, evidence, feedback_merge, recommend, repair, resume, serving, training, trials, withdrawal
 from pricebandit.session import cut_lineage, fresh_dir
 from pricebandit.sources import csv_lines
 from pricebandit.sources.model_store import load_model, save_model
@@ -41,6 +41,7 @@ MERGE_CUTOFF = _dt.datetime(2024, 6, 1)
 RESUME_STOP_AFTER = _dt.date(2023, 6, 30)
 SERVED_MODEL_UNTIL = _dt.date(2024, 7, 1)
 CANDIDATE_UNTIL = _dt.date(2024, 10, 1)
+FAULTY_EXPORT = (_dt.date(2023, 5, 1), _dt.date(2023, 5, 14))
 EPSILON = 0.1
 EXPLORATION_SEED = 20240101
 CHANGE_WINDOW_DAYS = 28
@@ -255,6 +256,20 @@ def adunit_reporting_gaps(spark: SparkSession, d: str) -> DataFrame:
     return prof.reporting_gaps(_log(spark, d))
 
 
+def adunit_tree_report(spark: SparkSession, d: str) -> DataFrame:
+    """Traffic and reward of every network, site and section: each node of the ad-unit tree."""
+    # Dealt out by log_id, as the join with the requests needs it.
+    rows = _log(spark, d).select(*TRAINING_COLUMNS).dropDuplicates(["log_id"])
+    return prof.tree_report(usable_rows(rows), read_ad_requests(spark, d))
+
+
+def repair_feedback_log(spark: SparkSession, d: str) -> DataFrame:
+    """The log cleaned for training and written, with the reason for each row that was set aside."""
+    log, path = _log(spark, d), fresh_dir(spark, "repaired_log")
+    repair.write_repaired(log, path)
+    return repair.read_repaired(spark, path, log)
+
+
 def best_price_per_context(spark: SparkSession, d: str) -> DataFrame:
     """Per context, the price with the lowest mean cost and its share of trials."""
     return prof.best_price_per_context(_log(spark, d), _hol(spark, d))
@@ -320,6 +335,20 @@ def publish_if_better(spark: SparkSession, d: str) -> DataFrame:
     return serving.publish_if_better(spark, _log(spark, d), _hol(spark, d), fresh_dir(spark, "models"), SERVED_MODEL_UNTIL, CANDIDATE_UNTIL)
 
 
+def compare_pricing_policies(spark: SparkSession, d: str) -> DataFrame:
+    """Every kind of policy fitted on the same older traffic and tried on the newest."""
+    return comparison.compare_policies(_training_rows(spark, d), HOLDOUT_FROM)
+
+
+def withdraw_faulty_export(spark: SparkSession, d: str) -> DataFrame:
+    """A published model, corrected by the rows of a faulty fortnight alone: prices before and after."""
+    log, hol, root = _log(spark, d), _hol(spark, d), fresh_dir(spark, "models")
+    before, _ = training.save_table_model(spark, serving.training_cells(log, hol), root, keep_cells=True)
+    faulty = serving.training_cells(log.where(F.col("date").between(*FAULTY_EXPORT)), hol)
+    after = withdrawal.withdraw_rows(spark, root, before, faulty)
+    return withdrawal.withdrawal_report(spark, root, before, after, faulty)
+
+
 def fit_ridge_cost_model(spark: SparkSession, d: str) -> DataFrame:
     """Per-price ridge coefficients of the linear cost model."""
     return pol.fit_ridge(_ips(spark, d))
@@ -510,6 +539,12 @@ def price_slots_by_own_evidence(spark: SparkSession, d: str) -> DataFrame:
     return _written(spark, evidence.slots_by_own_evidence(read_scoring_contexts(spark, d), choices))
 
 
+def plan_price_trials(spark: SparkSession, d: str) -> DataFrame:
+    """The price that each hour of the coming period should try, so that rarely tried prices catch up."""
+    rows = usable_rows(distinct_observations(_log(spark, d), TRAINING_COLUMNS))
+    return _written(spark, trials.plan_trials(rows, read_scoring_contexts(spark, d), EXPLORATION_SEED))
+
+
 def traffic_weighted_schedule(spark: SparkSession, d: str) -> DataFrame:
     """The schedule when each logged hour counts by its ad requests, with the requests behind each slot."""
     requests = read_ad_requests(spark, d).where("requests > 0")

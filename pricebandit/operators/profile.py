@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebandit.functions.adunit import add_placement, parse_adunit_cols
+from pricebandit.functions.adunit import add_placement, parse_adunit_cols, tree_path
 from pricebandit.functions.calendar import weekday_of
 from pricebandit.functions.reward import is_usable, usable_rows
 from pricebandit.operators.context import CONTEXT_COLS, context_cells, usable_with_context
@@ -397,3 +397,27 @@ def reporting_gaps(log: DataFrame) -> DataFrame:
     days = present.withColumn("next", following).withColumn("_k", F.lit(0)).join(F.broadcast(last), "_k")
     gaps = days.select("adunit", F.date_add("date", 1).alias("gap_start"), F.coalesce(F.date_sub("next", 1), "last").alias("gap_end"), F.col("next").isNull().alias("ongoing"))
     return gaps.where("gap_start <= gap_end").select("adunit", "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).alias("days"), "ongoing")
+
+
+def tree_report(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Traffic and reward of every node of the ad-unit tree.
+
+    ``rows`` are distinct usable log rows, ``requests`` has the ad requests of each log_id;
+    a missing or negative number counts as 0.  A node is a beginning of an ad unit's path,
+    '' the whole tree.  Returns node, level, adunits (distinct paths at or below it),
+    observations, requests and mean_reward, the mean weighted by requests.
+    """
+    counted = rows.join(requests.select("log_id", "requests"), "log_id", "left")
+    n = F.greatest(F.coalesce("requests", F.lit(0)), F.lit(0)).cast("bigint")
+    # Rows are added up per path first, so a busy ad unit is one row in all of its nodes.
+    paths = counted.groupBy(tree_path(F.col("adunit")).alias("path")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.sum(n).alias("requests"),
+        F.sum(F.col("cost_e4").cast("decimal(19,0)") * n).cast("decimal(38,0)").alias("cost_e4"),
+    )
+    beginnings = F.transform(F.sequence(F.lit(0), F.size("path")), lambda i: F.struct(F.array_join(F.slice("path", F.lit(1), i), "/").alias("node"), i.alias("level")))
+    nodes = paths.select(F.inline(beginnings), "observations", "requests", "cost_e4").groupBy("node", "level").agg(
+        F.count(F.lit(1)).alias("adunits"), *[F.sum(c).alias(c) for c in ("observations", "requests", "cost_e4")]
+    )
+    mean = F.when(F.col("requests") > 0, -F.col("cost_e4").cast("double") / F.col("requests") / F.lit(10000.0) + F.lit(0.0))
+    return nodes.select("node", "level", "adunits", "observations", "requests", mean.alias("mean_reward"))

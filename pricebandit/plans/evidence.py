@@ -18,14 +18,18 @@ MIN_ROWS = 5
 
 
 def trusted_choices(rows: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The choices of :func:`trusted_cell_choices` for usable rows with calendar features."""
+    return trusted_cell_choices(placed_cells(rows), min_rows)
+
+
+def trusted_cell_choices(cells: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """The best trusted price of every group of every level: level, the group's columns, upr, est_cost, n.
 
-    ``rows`` are usable rows with calendar features.  A group needs two trusted prices
-    to choose from.  All levels are added up in one aggregation of the context cells;
+    ``cells`` are context cells with placements.  A group needs two trusted prices
+    to choose from.  All levels are added up in one aggregation of the cells;
     columns that a level doesn't use are null.
     """
     columns = ["adunit", "day", "hour", "page_type", "ad_position"]
-    cells = placed_cells(rows)
     none = {c: F.lit(None).cast(cells.schema[c].dataType) for c in columns}
     groups = [
         F.when(F.col("page_type").isNotNull() | F.lit("page_type" not in keys), F.struct(F.lit(level).alias("level"), *[(F.col(c) if c in keys else none[c]).alias(c) for c in columns]))
@@ -46,7 +50,12 @@ def slots_by_own_evidence(contexts: DataFrame, choices: DataFrame) -> DataFrame:
     null where no level can choose.
     """
     complete = contexts.where(F.col("date").isNotNull() & F.col("adunit").isNotNull() & F.col("hour").isNotNull())
-    out = add_placement(complete.select("adunit", weekday_of(F.col("date")).alias("day"), "hour").distinct())
+    return price_slots(complete.select("adunit", weekday_of(F.col("date")).alias("day"), "hour").distinct(), choices)
+
+
+def price_slots(slots: DataFrame, choices: DataFrame) -> DataFrame:
+    """As :func:`slots_by_own_evidence`, for distinct slots (adunit, day, hour)."""
+    out = add_placement(slots)
     found = []
     for level, keys in enumerate(LEVELS, 1):
         name = f"_of_level_{level}"

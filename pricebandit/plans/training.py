@@ -130,11 +130,11 @@ def training_example_lines(training_set: DataFrame) -> DataFrame:
     return coded.select("log_id", line.alias("line"))
 
 
-def save_table_model(spark: SparkSession, cells: DataFrame, model_root: str, linear: bool = False) -> tuple[str, DataFrame]:
+def save_table_model(spark: SparkSession, cells: DataFrame, model_root: str, linear: bool = False, keep_cells: bool = False) -> tuple[str, DataFrame]:
     """Fit both vocabularies and the table policy on context cells with placements; publish them.
 
-    With ``linear=True`` the linear policy's coefficients are fitted and saved too.
-    Returns the version and the price cells per feature combination.
+    With ``linear=True`` the linear policy's coefficients are fitted and saved too, with
+    ``keep_cells=True`` the cells, from which rows can be withdrawn later.  Returns the version and the price cells per feature combination.
     """
     train = _parsed(cells)
     ips = ips_cells(train, FEATURES)
@@ -145,6 +145,8 @@ def save_table_model(spark: SparkSession, cells: DataFrame, model_root: str, lin
     )
     if linear:
         parts["coefficients"] = fit_ridge(ips, FEATURES)
+    if keep_cells:
+        parts["context_cells"] = cells
     return save_model(spark, model_root, **parts), ips
 
 

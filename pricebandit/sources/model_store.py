@@ -2,7 +2,8 @@
 
 A model version holds the action vocabulary ``(upr, action_id, rows)``, the
 feature vocabulary ``(feature, value, code)``, the table policy and, when
-trained, the linear policy's coefficients.  Training publishes a version only
+trained, the linear policy's coefficients.  A model that can be corrected later also
+keeps the context cells it was fitted on.  Training publishes a version only
 after every part is written; recommendation loads the latest complete one.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricebandit.sources.versioned import last_pointed, latest_version, point, read_version, write_version
 
-PARTS = ("action_vocabulary", "feature_vocabulary", "policy", "coefficients")
+PARTS = ("action_vocabulary", "feature_vocabulary", "policy", "coefficients", "context_cells")
 
 
 def save_model(spark: SparkSession, root: str, **parts: DataFrame) -> str:
