@@ -170,35 +170,63 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, prefix_key bigint, prefix array<bigint>, parity array<bigint>")
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Keep the pairs (a, b) of doc_ids whose whole shingle sets are similar enough.
-
-    A bitmap of fixed size tells the tasks which documents are needed, so no text is
-    shuffled.  A document that only shares another's bit joins with no pair.
-    """
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << NEEDED_BITS)) + 1
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select(cell.alias("cell"))
-    maps = needed.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the cells of the column ``cell``."""
+    maps = ids.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
     bits = np.zeros(1 << NEEDED_BITS >> 3, np.uint8)
     for row in maps.collect():
         part = np.frombuffer(row["bits"], np.uint8)
         bits[(row["bucket"] - 1) * len(part) :][: len(part)] = part
-    bitmap = docs.sparkSession.sparkContext.broadcast(bits)
+    return bits
+
+
+def shared_shingles(docs: DataFrame, pairs: DataFrame, shingle_words: int = SHINGLE_WORDS, short: bool = False) -> DataFrame:
+    """The set sizes ``n_a`` and ``n_b`` of the pairs (a, b) of doc_ids, and how many shingles they share.
+
+    Two bitmaps tell the tasks which documents are needed on which side, so no text is
+    shuffled, and each set only for its side.  A document that only shares another's bit
+    joins with no pair.  With ``short`` hashes of half the length the sets take half the
+    space, and ``shared`` may be a little off.
+    """
+    cell = lambda c: (F.pmod(F.xxhash64(c), F.lit(1 << NEEDED_BITS)) + 1).alias("cell")
+    sides = docs.sparkSession.sparkContext.broadcast([_marked(pairs.select(cell(c))) for c in ("a", "b")])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column("cell").to_numpy() - 1
-            batch = batch.filter(pa.array((bitmap.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            of_a, of_b = ((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1 for bits in sides.value)
+            needed = of_a | of_b
+            batch, of_a, of_b = batch.filter(pa.array(needed)), of_a[needed], of_b[needed]
             for block in blocks(batch.column("text"), _BLOCK_BYTES):
                 rows = block.stop - block.first
                 text, shingle = shingle_sets(block, shingle_words)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=rows))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, rows), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64)))], ["doc_id", "shingles"])
+                values = (shingle >> np.uint64(32)).astype(np.uint32).view(np.int32) if short else shingle.view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(block.first, rows), pa.array(of_a[block.first : block.stop]), pa.array(of_b[block.first : block.stop]), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                    ["doc_id", "of_a", "of_b", "shingles"],
+                )
+
+    columns = f"doc_id bigint, of_a boolean, of_b boolean, shingles array<{'int' if short else 'bigint'}>"
+    sets = cut_lineage(docs.where("doc_id is not null").select("doc_id", "text", cell("doc_id")).mapInArrow(expand, columns), "shingle_sets")
+    side = lambda c: sets.where(f"of_{c}").select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a")
+    return both.select("a", "b", F.size("set_a").cast("bigint").alias("n_a"), F.size("set_b").cast("bigint").alias("n_b"), F.size(F.array_intersect("set_a", "set_b")).alias("shared"))
+
 
-    sets = cut_lineage(docs.where("doc_id is not null").select("doc_id", "text", cell.alias("cell")).mapInArrow(expand, "doc_id bigint, shingles array<bigint>"), "shingle_sets")
-    both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+def verified_links(docs: DataFrame, pairs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Keep the pairs (a, b) of doc_ids whose whole shingle sets are similar enough.
+
+    Short hashes decide all pairs but those so close to the limit that equal hashes of
+    different shingles could matter; these are compared again by their full hashes.
+    """
+    enough = lambda shared: (100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))
+    # Some 2^-32 of all pairs of shingles have equal short hashes; many times that is allowed for.
+    error = 6 + F.floor(F.col("n_a") * F.col("n_b") / F.lit(float(1 << 28)))
+    compared = shared_shingles(docs, pairs, shingle_words, short=True).where(enough(F.col("shared") + error))
+    compared = cut_lineage(compared.select("a", "b", enough(F.col("shared") - error).alias("sure")), "compared")
+    close = shared_shingles(docs, compared.where("not sure").select("a", "b"), shingle_words).where(enough(F.col("shared")))
+    return compared.where("sure").select("a", "b").union(close.select("a", "b"))
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
