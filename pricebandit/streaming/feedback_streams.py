@@ -4,12 +4,16 @@ Sources are ``readStream`` file streams of log files with the declared schema.
 Each job writes to a sink below a caller-given folder with its own checkpoint,
 so a restart resumes exactly where the last committed micro-batch ended.
 
-* Aggregations run in *update* mode into a changelog sink: every micro-batch
-  appends the groups it changed, tagged with the batch id (rewritten, not
-  duplicated, when a batch is replayed).  The current table is the latest row
-  per key, so nothing is ever rewritten in place.
-* Row-level outputs (deduplicated rows, quarantined late rows) run in append
-  mode into file sinks, which are exactly-once.
+* Counts and sums are additive: every micro-batch is summed up by itself and
+  its sums go to a partition named by the batch id (rewritten, not duplicated,
+  when a batch is replayed).  These partitions are the state of the stream, so
+  none is held in the executors' memory.
+* Aggregations that aren't additive run in *update* mode into a changelog sink:
+  every micro-batch appends the groups it changed, and the current table is the
+  latest row per key.
+* Deduplicated rows are written the same way; the table of rows passed so far
+  tells which ids have been seen.  Quarantined late rows run in append mode into
+  a file sink, which is exactly-once.
 
 Lateness is decided per row from its own arrival time (``loaded_at``) against its
 event hour, so results do not depend on how rows are cut into micro-batches;
@@ -18,26 +22,33 @@ watermarks on the event time only bound how long state is kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pricebandit.functions.reward import usable_rows
 from pricebandit.functions.calendar import add_calendar_features, weekday_of
 from pricebandit.operators.context import CONTEXT_COLS
 from pricebandit.operators.profile import best_from_slot_cells, event_start, whole_hours_between
+from pricebandit.session import cut_lineage
 from pricebandit.sources.tables import FEEDBACK_LOG_SCHEMA
 
 LATE_AFTER_HOURS = 48
+BATCH_BYTES = 1 << 30
 
 
-def read_log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The log as a stream of files, oldest file first."""
-    return (
-        spark.readStream.schema(FEEDBACK_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The log as a stream of files, oldest file first.
+
+    A micro-batch takes ``files_per_batch`` files or, by default, files of ``BATCH_BYTES``
+    together.  Each batch has a fixed cost, so a backlog of many small files must not
+    take a batch per file.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(FEEDBACK_LOG_SCHEMA).option(*limit).parquet(path)
 
 
 def _changelog_writer(path: str):
@@ -83,39 +94,43 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _derived_table_writer(cells_path: str, table_path: str, cell_keys: list[str], group_keys: list[str] | None, derive):
-    """Record a micro-batch's cell updates, then update the derived table.
+def _start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
-    With ``group_keys`` only the groups the batch touched are re-derived from
-    their current cells; without, the whole table is re-derived from the cell
-    state (never from the log).  Both writes replace the batch's own partition,
-    so a replayed batch rewrites rather than duplicates.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write_batch_partition(batch, cells_path, batch_id)
-        changes = spark.read.parquet(cells_path)
-        if group_keys is not None:
-            # Only the groups this batch touched are re-derived, from all their cells.
-            changes = changes.join(batch.select(*group_keys).distinct(), group_keys, "left_semi")
-        _write_batch_partition(derive(latest_rows(changes, cell_keys)), table_path, batch_id)
+def start_sums(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> StreamingQuery:
+    """Write the counts and sums that ``summarise`` makes of each micro-batch."""
+    return _start_batches(stream, lambda batch, batch_id: _write_batch_partition(summarise(batch), sink, batch_id), checkpoint)
 
-    return write
+
+def total_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """The counts and sums of all micro-batches together, one row per key."""
+    values = [c for c in sums.columns if c not in keys and c != "_batch"]
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
 def start_derived(
-    agg: DataFrame, sink: str, checkpoint: str, cell_keys: list[str], group_keys: list[str] | None, derive
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
+    cell_keys: list[str], group_keys: list[str] | None, derive: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Run an update-mode aggregation whose cells feed a table updated after each batch."""
-    writer = _derived_table_writer(f"{sink}/cells", f"{sink}/table", cell_keys, group_keys, derive)
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Record the cells of each micro-batch, then update the table derived from all cells.
+
+    With ``group_keys`` only the groups the batch touched are re-derived from
+    their current cells; without, the whole table is re-derived from the cells
+    (never from the log).  Both writes replace the batch's own partition,
+    so a replayed batch rewrites rather than duplicates.
+    """
+    cells_path, table_path = f"{sink}/cells", f"{sink}/table"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch_partition(summarise(batch), cells_path, batch_id)
+        cells = batch.sparkSession.read.parquet(cells_path)
+        if group_keys is not None and batch_id > 0:
+            touched = cells.where(F.col("_batch") == batch_id).select(*group_keys).distinct()
+            cells = cells.join(touched, group_keys, "left_semi")
+        _write_batch_partition(derive(total_sums(cells, cell_keys)), table_path, batch_id)
+
+    return _start_batches(stream, write, checkpoint)
 
 
 def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -208,6 +223,26 @@ def dedupe(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["log_id"])
 
 
+def start_dedupe(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Pass each ``log_id`` once into ``sink``, which itself tells the ids passed before."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = dedupe(batch)
+        if batch_id > 0:
+            # A replayed batch must not take its own earlier rows for copies.
+            schema = StructType([*FEEDBACK_LOG_SCHEMA, StructField("_batch", LongType())])
+            passed = batch.sparkSession.read.schema(schema).parquet(sink).where(F.col("_batch") < batch_id)
+            rows = rows.join(passed.select("log_id"), "log_id", "left_anti")
+        _write_batch_partition(rows, sink, batch_id)
+
+    return _start_batches(stream, write, checkpoint)
+
+
+def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows that ``start_dedupe`` passed."""
+    return spark.read.schema(FEEDBACK_LOG_SCHEMA).parquet(sink).select(*FEEDBACK_LOG_SCHEMA.names)
+
+
 # ---------------------------------------------------------------------------
 # Best price per slot
 
@@ -247,7 +282,9 @@ def policy_from_state(state: DataFrame) -> DataFrame:
     from pricebandit.functions.adunit import add_placement
 
     placed = add_placement(cells).where(F.col("page_type").isNotNull() & F.col("ad_position").isNotNull())
-    return table_policy(ips_cells(placed, FEATURES), FEATURES).select(*FEATURES, "upr", "est_cost", "weight")
+    # Both the choices and the fallback need the price cells: written down, they are made once.
+    priced = cut_lineage(ips_cells(placed, FEATURES), "online_policy_cells")
+    return table_policy(priced, FEATURES).select(*FEATURES, "upr", "est_cost", "weight")
 
 
 SLOT_KEYS = ["adunit", "day", "hour"]
@@ -255,9 +292,7 @@ SLOT_KEYS = ["adunit", "day", "hour"]
 
 def start_slot_schedule(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Keep the best price per slot, re-deriving only the slots each batch touched."""
-    return start_derived(
-        slot_price_state(stream), sink, checkpoint, [*SLOT_KEYS, "upr"], SLOT_KEYS, best_from_slot_cells
-    )
+    return start_derived(stream, slot_price_state, sink, checkpoint, [*SLOT_KEYS, "upr"], SLOT_KEYS, best_from_slot_cells)
 
 
 def read_slot_schedule(spark: SparkSession, sink: str) -> DataFrame:
@@ -267,7 +302,8 @@ def read_slot_schedule(spark: SparkSession, sink: str) -> DataFrame:
 def start_online_policy(stream: DataFrame, holidays: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Republish the table policy after each batch from the streamed context cells."""
     return start_derived(
-        context_price_state(stream, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], None, policy_from_state
+        stream, lambda batch: context_price_state(batch, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], None,
+        policy_from_state,
     )
 
 
@@ -281,7 +317,7 @@ def read_online_policy(spark: SparkSession, sink: str) -> DataFrame:
 def start_context_stats(stream: DataFrame, holidays: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Keep counts, propensities and mean costs current for every context a batch touched."""
     return start_derived(
-        context_price_state(stream, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], CONTEXT_COLS,
+        stream, lambda batch: context_price_state(batch, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], CONTEXT_COLS,
         context_price_view,
     )
 

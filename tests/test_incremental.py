@@ -141,8 +141,8 @@ def test_streams_lose_no_rows_when_files_come_in_any_order(spark, odd_dir):
     for i in (3, 0, 2, 1):
         log.where(F.col("log_id") % 4 == i).coalesce(1).write.parquet(f"{base}/in/part-{i}")
     files = f"{base}/in/part-*/*.parquet"
-    streams.run_to_end(streams.start_append(streams.dedupe(streams.read_log_stream(spark, files)), f"{base}/once", f"{base}/c1"))
+    streams.run_to_end(streams.start_append(streams.dedupe(streams.read_log_stream(spark, files, 1)), f"{base}/once", f"{base}/c1"))
     assert spark.read.parquet(f"{base}/once").count() == log.select("log_id").distinct().count()
-    streams.run_to_end(streams.start_changelog(streams.hourly_reward(streams.read_log_stream(spark, files)), f"{base}/hours", f"{base}/c2"))
+    streams.run_to_end(streams.start_changelog(streams.hourly_reward(streams.read_log_stream(spark, files, 1)), f"{base}/hours", f"{base}/c2"))
     got = streams.read_changelog(spark, f"{base}/hours", ["adunit", "event_start"])
     assert_same_rows(got.select("adunit", "event_start", "rows", "total_reward").collect(), streams.hourly_reward(log).collect())
