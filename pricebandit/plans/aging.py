@@ -31,21 +31,22 @@ def quarterly_models(monthly: DataFrame) -> DataFrame:
     """
     quarter = F.trunc("month", "quarter")
     starts = sorted(r["q"] for r in monthly.select(quarter.alias("q")).distinct().collect())[1:]
-    if not starts:
-        starts_after = F.array().cast("array<date>")
-    else:
-        starts_after = F.array(*[F.lit(q) for q in starts])
     sums = monthly.groupBy(*_CELL, "page_type", "ad_position", quarter.alias("quarter")).agg(F.sum("n_price").alias("n_price"), F.sum("sum_cost_e4").alias("sum_cost_e4"))
     # Dealt out by context, so that none of the windows needs another shuffle.
     sums = sums.repartition(*CONTEXT_COLS)
     in_time = Window.partitionBy(*_CELL).orderBy("quarter")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     running = sums.select(
-        *_CELL, "page_type", "ad_position", "quarter",
+        *_CELL, "page_type", "ad_position", "quarter", F.col("n_price").alias("_new"),
         F.sum("n_price").over(so_far).alias("n_price"), F.sum("sum_cost_e4").over(so_far).alias("sum_cost_e4"), F.lead("quarter").over(in_time).alias("next"),
     )
-    serves = F.filter(starts_after, lambda q: (q > F.col("quarter")) & (F.col("next").isNull() | (q <= F.col("next"))))
-    fitted = _with_contexts(running.withColumn("trained_until", F.explode(serves)), "trained_until")
+    # A context's rows before each start are counted here, while a sum is still one row and
+    # not one for each quarter it serves; so nothing has to be sorted after that.
+    in_context = Window.partitionBy(*CONTEXT_COLS)
+    before = [F.struct(F.lit(q).alias("trained_until"), F.sum(F.when(F.col("quarter") < F.lit(q), F.col("_new"))).over(in_context).alias("n_context")) for q in starts]
+    counted = running.withColumn("_starts", F.array(*before).cast("array<struct<trained_until:date,n_context:bigint>>"))
+    serves = F.filter("_starts", lambda s: (s["trained_until"] > F.col("quarter")) & (F.col("next").isNull() | (s["trained_until"] <= F.col("next"))))
+    fitted = counted.select(*_CELL, "page_type", "ad_position", "n_price", "sum_cost_e4", F.inline(serves))
     return table_policy(ips_cells(fitted, ["trained_until", *FEATURES]), FEATURES, ["trained_until"])
 
 
