@@ -128,7 +128,9 @@ def start_derived(
         if group_keys is not None and batch_id > 0:
             touched = cells.where(F.col("_batch") == batch_id).select(*group_keys).distinct()
             cells = cells.join(touched, group_keys, "left_semi")
-        _write_batch_partition(derive(total_sums(cells, cell_keys)), table_path, batch_id)
+        # The first batch has one row per cell already.
+        totals = total_sums(cells, cell_keys) if batch_id > 0 else cells.drop("_batch")
+        _write_batch_partition(derive(totals), table_path, batch_id)
 
     return _start_batches(stream, write, checkpoint)
 
