@@ -18,6 +18,9 @@ so a restart resumes exactly where the last committed micro-batch ended.
 Lateness is decided per row from its own arrival time (``loaded_at``) against its
 event hour, so results do not depend on how rows are cut into micro-batches;
 watermarks on the event time only bound how long state is kept.
+
+A micro-batch reaches its writer with every column of the stream, so the jobs name the
+columns they need before it starts; the files' other columns are never read.
 """
 
 from __future__ import annotations
@@ -29,9 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pricebandit.functions.reward import usable_rows
+from pricebandit.functions.adunit import add_placement
+from pricebandit.functions.reward import REQUIRED_COLUMNS, usable_rows
 from pricebandit.functions.calendar import add_calendar_features, weekday_of
 from pricebandit.operators.context import CONTEXT_COLS
+from pricebandit.operators.policy import FEATURES, ips_cells, table_policy
 from pricebandit.operators.profile import best_from_slot_cells, event_start, whole_hours_between
 from pricebandit.session import cut_lineage
 from pricebandit.sources.tables import FEEDBACK_LOG_SCHEMA
@@ -111,23 +116,28 @@ def total_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
 
 def start_derived(
     stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
-    cell_keys: list[str], group_keys: list[str] | None, derive: Callable[[DataFrame], DataFrame],
+    cell_keys: list[str], group_keys: list[str], derive: Callable[[DataFrame], DataFrame], touched_only: bool = True,
 ) -> StreamingQuery:
     """Record the cells of each micro-batch, then update the table derived from all cells.
 
-    With ``group_keys`` only the groups the batch touched are re-derived from
+    With ``touched_only`` only the groups the batch touched are re-derived from
     their current cells; without, the whole table is re-derived from the cells
     (never from the log).  Both writes replace the batch's own partition,
     so a replayed batch rewrites rather than duplicates.
+
+    ``group_keys`` are among the ``cell_keys``.  Whole tables of cells are shuffled by them
+    once, and what ``derive`` groups by these and further columns needs no other shuffle.
     """
     cells_path, table_path = f"{sink}/cells", f"{sink}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(summarise(batch), cells_path, batch_id)
         cells = batch.sparkSession.read.parquet(cells_path)
-        if group_keys is not None and batch_id > 0:
+        if touched_only and batch_id > 0:
             touched = cells.where(F.col("_batch") == batch_id).select(*group_keys).distinct()
             cells = cells.join(touched, group_keys, "left_semi")
+        else:
+            cells = cells.repartition(*group_keys)
         # The first batch has one row per cell already.
         totals = total_sums(cells, cell_keys) if batch_id > 0 else cells.drop("_batch")
         _write_batch_partition(derive(totals), table_path, batch_id)
@@ -266,26 +276,35 @@ def slot_schedule_view(state: DataFrame) -> DataFrame:
 # Online policy
 
 
+PLACED_CONTEXT_COLS = [*CONTEXT_COLS, "page_type", "ad_position"]
+
+
+def placed_context_state(stream: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The cells of ``context_price_state`` with placement columns, null where the path doesn't parse.
+
+    These cells are left out only once they are written down: a filter here would move
+    ahead of the counting and parse the path of every log row.
+    """
+    return add_placement(context_price_state(stream, holidays))
+
+
 def policy_from_state(state: DataFrame) -> DataFrame:
-    """The table policy derived from the streamed context cells.
+    """The table policy derived from the streamed context cells with their placement.
 
     Each micro-batch only adds counts and cost sums to the cells it touches; the
     policy is re-derived from the cells (bounded by contexts times prices), so
     the log is never re-read.
     """
-    from pricebandit.operators.policy import FEATURES, ips_cells, table_policy
-
-    cells = state.select(
-        *CONTEXT_COLS, "upr",
+    placed = state.where(F.col("page_type").isNotNull() & F.col("ad_position").isNotNull())
+    cells = placed.select(
+        *PLACED_CONTEXT_COLS, "upr",
         F.col("n").alias("n_price"),
         "sum_cost_e4",
-        F.sum("n").over(Window.partitionBy(*CONTEXT_COLS)).alias("n_context"),
+        # The placement follows from the ad unit; named here, it lets cells shuffled by feature stay where they are.
+        F.sum("n").over(Window.partitionBy(*PLACED_CONTEXT_COLS)).alias("n_context"),
     )
-    from pricebandit.functions.adunit import add_placement
-
-    placed = add_placement(cells).where(F.col("page_type").isNotNull() & F.col("ad_position").isNotNull())
     # Both the choices and the fallback need the price cells: written down, they are made once.
-    priced = cut_lineage(ips_cells(placed, FEATURES), "online_policy_cells")
+    priced = cut_lineage(ips_cells(cells, FEATURES), "online_policy_cells")
     return table_policy(priced, FEATURES).select(*FEATURES, "upr", "est_cost", "weight")
 
 
@@ -304,8 +323,8 @@ def read_slot_schedule(spark: SparkSession, sink: str) -> DataFrame:
 def start_online_policy(stream: DataFrame, holidays: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Republish the table policy after each batch from the streamed context cells."""
     return start_derived(
-        stream, lambda batch: context_price_state(batch, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], None,
-        policy_from_state,
+        stream.select(*REQUIRED_COLUMNS), lambda batch: placed_context_state(batch, holidays), sink, checkpoint,
+        [*PLACED_CONTEXT_COLS, "upr"], FEATURES, policy_from_state, touched_only=False,
     )
 
 
@@ -319,8 +338,8 @@ def read_online_policy(spark: SparkSession, sink: str) -> DataFrame:
 def start_context_stats(stream: DataFrame, holidays: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Keep counts, propensities and mean costs current for every context a batch touched."""
     return start_derived(
-        stream, lambda batch: context_price_state(batch, holidays), sink, checkpoint, [*CONTEXT_COLS, "upr"], CONTEXT_COLS,
-        context_price_view,
+        stream, lambda batch: context_price_state(batch, holidays), sink, checkpoint,
+        [*CONTEXT_COLS, "upr"], CONTEXT_COLS, context_price_view,
     )
 
 
