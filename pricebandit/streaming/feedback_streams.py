@@ -78,9 +78,12 @@ def start_changelog(agg: DataFrame, sink: str, checkpoint: str, available_now: b
 
 
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest row per key of a changelog (largest ``_batch``)."""
+    """The newest row per key of a changelog (largest ``_batch``).
+
+    A batch has one row per key, so there is nothing to combine before the shuffle.
+    """
     values = [c for c in changes.columns if c not in keys and c != "_batch"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("v"))
+    latest = changes.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("v"))
     return latest.select(*keys, "v.*")
 
 
@@ -313,7 +316,9 @@ SLOT_KEYS = ["adunit", "day", "hour"]
 
 def start_slot_schedule(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Keep the best price per slot, re-deriving only the slots each batch touched."""
-    return start_derived(stream, slot_price_state, sink, checkpoint, [*SLOT_KEYS, "upr"], SLOT_KEYS, best_from_slot_cells)
+    return start_derived(
+        stream.select(*REQUIRED_COLUMNS), slot_price_state, sink, checkpoint, [*SLOT_KEYS, "upr"], SLOT_KEYS, best_from_slot_cells
+    )
 
 
 def read_slot_schedule(spark: SparkSession, sink: str) -> DataFrame:
@@ -338,7 +343,7 @@ def read_online_policy(spark: SparkSession, sink: str) -> DataFrame:
 def start_context_stats(stream: DataFrame, holidays: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Keep counts, propensities and mean costs current for every context a batch touched."""
     return start_derived(
-        stream, lambda batch: context_price_state(batch, holidays), sink, checkpoint,
+        stream.select(*REQUIRED_COLUMNS), lambda batch: context_price_state(batch, holidays), sink, checkpoint,
         [*CONTEXT_COLS, "upr"], CONTEXT_COLS, context_price_view,
     )
 
